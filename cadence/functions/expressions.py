@@ -9,9 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unix epoch as a zone-less timestamp; all time arithmetic is done against it
-# so that results never depend on the session time zone.
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """The Unix epoch as a zone-less timestamp.
+
+    All time arithmetic is done against it, so results never depend on the
+    session time zone.
+    """
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # A decimal number as the metric values write it: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.
@@ -20,19 +26,19 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
     """Epoch seconds to a UTC wall-clock ``TIMESTAMP_NTZ``; null stays null."""
-    return F.timestamp_add("SECOND", seconds, EPOCH_NTZ)
+    return F.timestamp_add("SECOND", seconds, epoch_ntz())
 
 
 def micros_since_epoch(ts: Column) -> Column:
     """Microseconds between the epoch and a ``TIMESTAMP_NTZ``."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, ts)
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
 
 
 def round_to_second(ts: Column) -> Column:
     """Round a ``TIMESTAMP_NTZ`` to the nearest whole second, exact halves up."""
     shifted = micros_since_epoch(ts) + F.lit(500_000)
     seconds = ((shifted - F.pmod(shifted, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
-    return F.timestamp_add("SECOND", seconds, EPOCH_NTZ)
+    return F.timestamp_add("SECOND", seconds, epoch_ntz())
 
 
 def seconds_between(start: Column, end: Column) -> Column:
