@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.expressions import epoch_seconds_to_ntz, lead_time_days, rounded_quotient, round_to_second, seconds_between
+from cadence.functions.expressions import (epoch_ntz, epoch_seconds_to_ntz, lead_time_days, round_to_second,
+                                           rounded_quotient, seconds_between)
 from cadence.operators.environments import rank_environments
 from cadence.sources.tables import DeliveryTables
 
@@ -57,23 +58,44 @@ def deployment_history(t: DeliveryTables, appname: str | None = None) -> DataFra
     return history_rows(t, appname).select(*HISTORY_COLUMNS).distinct()
 
 
+def deployment_picks(history: DataFrame) -> DataFrame:
+    """Per scope, version and environment: the highest-id deployment and the lowest id.
+
+    The pick is ``max_by`` over epoch seconds keyed by the deployment id: all
+    buffers are fixed-width numbers, so Spark hash-aggregates them partially
+    on every partition and a version with a large share of deployments is no
+    hot spot. Every history row with a named environment falls in exactly one
+    group, so the groups also give each scope's environment axis and, through
+    ``first_id``, its first deployments.
+    """
+    named = history.where(F.col("application").isNotNull() & F.col("environment").isNotNull())
+    epoch = epoch_ntz()
+    return (named
+            .withColumn("created_s", F.timestamp_diff("SECOND", epoch, F.col("created")))
+            .withColumn("deployed_s", F.timestamp_diff("SECOND", epoch, F.col("deployed")))
+            .groupBy("scope", "application", "environment")
+            .agg(F.max("deploymentid").alias("deploymentid"),
+                 F.max_by("created_s", "deploymentid").alias("created_s"),
+                 F.max_by("deployed_s", "deploymentid").alias("deployed_s"),
+                 F.min("deploymentid").alias("first_id")))
+
+
+def latest_from_picks(picks: DataFrame) -> DataFrame:
+    created = epoch_seconds_to_ntz(F.col("created_s"))
+    deployed = epoch_seconds_to_ntz(F.col("deployed_s"))
+    return picks.select(
+        "scope", "application", "environment", "deploymentid",
+        created.alias("created"), deployed.alias("deployed"),
+        lead_time_days(created, deployed).alias("days"))
+
+
 def latest_deployment(history: DataFrame) -> DataFrame:
     """Per scope, version and environment, the deployment with the highest id.
 
     The highest id wins, not the latest time. ``days`` is the lead time in
-    days to two places (0 when a time is missing). The pick is a ``max`` over
-    a struct led by the id, which Spark aggregates partially on every
-    partition, so a version with a large share of deployments is no hot spot.
+    days to two places (0 when a time is missing).
     """
-    named = history.where(F.col("application").isNotNull() & F.col("environment").isNotNull())
-    best = (named.groupBy("scope", "application", "environment")
-            .agg(F.max(F.struct("deploymentid", "created", "deployed")).alias("pick")))
-    return best.select(
-        "scope", "application", "environment",
-        F.col("pick.deploymentid").alias("deploymentid"),
-        F.col("pick.created").alias("created"),
-        F.col("pick.deployed").alias("deployed"),
-        lead_time_days(F.col("pick.created"), F.col("pick.deployed")).alias("days"))
+    return latest_from_picks(deployment_picks(history))
 
 
 def inferred_environment_order(history: DataFrame) -> DataFrame:
@@ -89,17 +111,18 @@ def inferred_environment_order(history: DataFrame) -> DataFrame:
     return firsts.withColumn("env_rank", F.row_number().over(window).cast("int"))
 
 
-def scope_axis(t: DeliveryTables, history: DataFrame) -> DataFrame:
+def scope_axis(t: DeliveryTables, picks: DataFrame) -> DataFrame:
     """``(scope, environment, env_rank)``: each scope's environments in display order.
 
     Configured ``env_order`` names come first by lowest id, then the rest by
     name; when ``env_order`` has no rows at all, the order is inferred from
-    first deployments instead.
+    first deployments instead. ``picks`` comes from :func:`deployment_picks`.
     """
+    firsts = picks.groupBy("scope", "environment").agg(F.min("first_id").alias("first_deploymentid"))
     if t.env_order.limit(1).count() == 0:
-        return inferred_environment_order(history).select("scope", "environment", "env_rank")
-    envs = history.where(F.col("environment").isNotNull()).select("scope", "environment").distinct()
-    return rank_environments(envs, t.env_order, group=["scope"]).select(
+        window = Window.partitionBy("scope").orderBy("first_deploymentid", "environment")
+        return firsts.select("scope", "environment", F.row_number().over(window).cast("int").alias("env_rank"))
+    return rank_environments(firsts.select("scope", "environment"), t.env_order, group=["scope"]).select(
         "scope", "environment", F.col("env_rank").cast("int").alias("env_rank"))
 
 
@@ -112,9 +135,9 @@ def lead_time_cells(t: DeliveryTables, appname: str | None = None) -> tuple[Data
     its rounded lead times sum to more than 0; the sum is exact because it
     adds whole hundredths.
     """
-    history = history_rows(t, appname)
-    latest = latest_deployment(history)
-    axis = scope_axis(t, history)
+    picks = deployment_picks(history_rows(t, appname))
+    latest = latest_from_picks(picks)
+    axis = scope_axis(t, picks)
     hundredths = rounded_quotient(seconds_between(F.col("created"), F.col("deployed")), F.lit(864))
     per_version = (latest
                    .withColumn("hundredths", F.coalesce(hundredths, F.lit(0)).cast("long"))

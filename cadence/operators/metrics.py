@@ -1,9 +1,8 @@
 """Component metrics: name/value rows reduced to one row per component.
 
 Metric rows are pivoted once per component before they meet the (much larger)
-version-component links, and every reduction is an algebraic aggregate
-(``min``, ``max``, ``count``) that Spark combines on each partition before the
-shuffle.
+version-component links, and every reduction is an aggregate Spark combines
+on each partition before the shuffle.
 """
 
 from __future__ import annotations
@@ -34,6 +33,11 @@ def metric_name_catalog(component_metric: DataFrame) -> DataFrame:
                           "components", "rows")
 
 
+def named(metric: str):
+    """A one-argument predicate on (norm, value) pairs for ``metric``."""
+    return lambda pair: pair["norm"] == metric
+
+
 def component_metric_summary(component_metric: DataFrame) -> DataFrame:
     """One row per component id with any metric row.
 
@@ -41,29 +45,23 @@ def component_metric_summary(component_metric: DataFrame) -> DataFrame:
     conflicting), whether the component reports it at all (``<metric>_reported``),
     and the sorted list ``conflict`` of metrics carrying two or more distinct
     values (a null value counts as one). Repeated rows change nothing.
+
+    Each component's distinct (name, value) pairs are gathered with one
+    hash-based ``collect_set`` (partial on every partition; a component has a
+    bounded number of metric rows), and the metric columns are read from that
+    array with higher-order functions.
     """
-    rows = component_metric.select(F.col("id").alias("compid"), normalize_metric_name(F.col("name")).alias("norm"),
-                                   "value")
-    aggs = []
-    for metric in RECOGNISED_METRICS:
-        hit = F.col("norm") == metric
-        col = column_name(metric)
-        aggs += [
-            F.min(F.when(hit, F.col("value"))).alias(f"{col}__lo"),
-            F.max(F.when(hit, F.col("value"))).alias(f"{col}__hi"),
-            F.max(F.when(hit & F.col("value").isNull(), F.lit(True))).alias(f"{col}__null"),
-            F.max(F.when(hit, F.lit(True))).alias(f"{col}__any"),
-        ]
-    grouped = rows.groupBy("compid").agg(*aggs)
+    rows = component_metric.select(
+        F.col("id").alias("compid"),
+        F.struct(normalize_metric_name(F.col("name")).alias("norm"), F.col("value").alias("value")).alias("pair"))
+    grouped = rows.groupBy("compid").agg(F.collect_set("pair").alias("pairs"))
     values, reported, clashes = [], [], {}
     for metric in RECOGNISED_METRICS:
         col = column_name(metric)
-        lo, hi = F.col(f"{col}__lo"), F.col(f"{col}__hi")
-        has_null = F.coalesce(F.col(f"{col}__null"), F.lit(False))
-        clash = (lo != hi) | (has_null & lo.isNotNull())
-        clashes[metric] = F.coalesce(clash, F.lit(False))
-        values.append(F.when(~clashes[metric], lo).alias(col))
-        reported.append(F.coalesce(F.col(f"{col}__any"), F.lit(False)).alias(f"{col}_reported"))
+        mine = F.filter("pairs", named(metric))
+        clashes[metric] = F.size(mine) >= 2
+        values.append(F.when(F.size(mine) == 1, mine[0]["value"]).alias(col))
+        reported.append((F.size(mine) > 0).alias(f"{col}_reported"))
     conflict = F.filter(F.array(*[F.when(clashes[m], F.lit(m)) for m in sorted(RECOGNISED_METRICS)]),
                         lambda x: x.isNotNull())
     return grouped.select("compid", *values, conflict.alias("conflict"), *reported)

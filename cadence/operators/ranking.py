@@ -1,10 +1,14 @@
 """Numbering rows within groups when one group may hold a large share of rows.
 
-A plain ``row_number().over(Window.partitionBy(group))`` sends every row of a
-group to one task. Here the rows are range-partitioned on (group, order), so a
-hot group spreads over several partitions; each partition numbers its own rows
-and adds the count of the group's rows in earlier partitions. Equal sort keys
-always share a range partition, so ties are ranked correctly.
+A ``row_number().over(Window.partitionBy(group))`` sends every row of a group
+to one task. That is fine while groups are bounded, so the group sizes are
+measured first (one partially aggregated count). When the largest group is
+within ``max_group_rows``, the plain window is used. Otherwise the rows are
+range-partitioned on (group, order) and checkpointed once to the shared
+folder, so a hot group spreads over several partitions; each partition
+numbers its own rows and adds the count of the group's rows in earlier
+partitions. Equal sort keys always share a range partition, so ties are
+ranked correctly either way.
 """
 
 from __future__ import annotations
@@ -14,26 +18,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.session import shared_dir
+
 _PART = "_range_part"
 _LOCAL = "_local_rank"
 _OFFSET = "_rank_offset"
 
+# Largest group ranked inside a single task.
+MAX_GROUP_ROWS = 2_000_000
 
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str,
-                method: str = "row_number", partitions: int | None = None) -> DataFrame:
-    """Add column ``name``: 1, 2, ... within each ``group`` by ``order``.
 
-    ``method`` is ``row_number`` (no ties) or ``rank`` (ties share the lowest
-    rank and the next rank skips).
-    """
-    if method not in ("row_number", "rank"):
-        raise ValueError(f"unknown ranking method {method!r}")
+def _ranker(method: str) -> Column:
+    if method == "row_number":
+        return F.row_number()
+    if method == "rank":
+        return F.rank()
+    raise ValueError(f"unknown ranking method {method!r}")
+
+
+def largest_group(df: DataFrame, group: Sequence[str]) -> int:
+    """Rows in the largest group (0 for an empty frame)."""
+    row = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
+    return int(row[0] or 0) if row else 0
+
+
+def spread_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str,
+                method: str = "row_number") -> DataFrame:
+    """Rank within groups over range partitions, for groups too large for one task."""
+    shared_dir(df.sparkSession)
     keys = [F.col(g) for g in group]
-    spread = df.repartitionByRange(partitions, *keys, *order) if partitions else df.repartitionByRange(*keys, *order)
-    parted = spread.withColumn(_PART, F.spark_partition_id())
+    parted = df.repartitionByRange(*keys, *order).withColumn(_PART, F.spark_partition_id()).checkpoint()
     window = Window.partitionBy(*group, _PART).orderBy(*order)
-    ranker = F.row_number() if method == "row_number" else F.rank()
-    local = parted.withColumn(_LOCAL, ranker.over(window))
+    local = parted.withColumn(_LOCAL, _ranker(method).over(window))
     before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (parted.groupBy(*group, _PART).agg(F.count(F.lit(1)).alias("_n"))
                .withColumn(_OFFSET, F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -41,3 +57,17 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], na
     joined = local.join(offsets, [*group, _PART], "inner")
     return (joined.withColumn(name, (F.col(_LOCAL) + F.col(_OFFSET)).cast("int"))
             .drop(_PART, _LOCAL, _OFFSET))
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str,
+                method: str = "row_number", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Add column ``name``: 1, 2, ... within each ``group`` by ``order``.
+
+    ``method`` is ``row_number`` (no ties) or ``rank`` (ties share the lowest
+    rank and the next rank skips). Group columns must not be null.
+    """
+    _ranker(method)
+    if largest_group(df, group) <= max_group_rows:
+        window = Window.partitionBy(*group).orderBy(*order)
+        return df.withColumn(name, _ranker(method).over(window).cast("int"))
+    return spread_rank(df, group, order, name, method)
