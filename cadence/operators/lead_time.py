@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.expressions import (epoch_ntz, epoch_seconds_to_ntz, lead_time_days, round_to_second,
-                                           rounded_quotient, seconds_between)
+from cadence.functions.expressions import epoch_ntz, epoch_seconds_to_ntz, round_to_second, rounded_quotient
 from cadence.operators.environments import rank_environments
 from cadence.sources.tables import DeliveryTables
 
@@ -81,12 +80,17 @@ def deployment_picks(history: DataFrame) -> DataFrame:
 
 
 def latest_from_picks(picks: DataFrame) -> DataFrame:
-    created = epoch_seconds_to_ntz(F.col("created_s"))
-    deployed = epoch_seconds_to_ntz(F.col("deployed_s"))
+    """Latest deployments with times and ``hundredths``, the lead time in whole hundredths of a day.
+
+    A hundredth of a day is 864 seconds; a missing time gives 0.
+    """
+    hundredths = F.coalesce(rounded_quotient(F.col("deployed_s") - F.col("created_s"), F.lit(864)), F.lit(0))
     return picks.select(
         "scope", "application", "environment", "deploymentid",
-        created.alias("created"), deployed.alias("deployed"),
-        lead_time_days(created, deployed).alias("days"))
+        epoch_seconds_to_ntz(F.col("created_s")).alias("created"),
+        epoch_seconds_to_ntz(F.col("deployed_s")).alias("deployed"),
+        hundredths.cast("long").alias("hundredths"),
+        (hundredths.cast("double") / F.lit(100.0)).alias("days"))
 
 
 def latest_deployment(history: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def latest_deployment(history: DataFrame) -> DataFrame:
     The highest id wins, not the latest time. ``days`` is the lead time in
     days to two places (0 when a time is missing).
     """
-    return latest_from_picks(deployment_picks(history))
+    return latest_from_picks(deployment_picks(history)).drop("hundredths")
 
 
 def inferred_environment_order(history: DataFrame) -> DataFrame:
@@ -138,9 +142,7 @@ def lead_time_cells(t: DeliveryTables, appname: str | None = None) -> tuple[Data
     picks = deployment_picks(history_rows(t, appname))
     latest = latest_from_picks(picks)
     axis = scope_axis(t, picks)
-    hundredths = rounded_quotient(seconds_between(F.col("created"), F.col("deployed")), F.lit(864))
     per_version = (latest
-                   .withColumn("hundredths", F.coalesce(hundredths, F.lit(0)).cast("long"))
                    .groupBy("scope", "application")
                    .agg(F.map_from_entries(F.collect_list(F.struct("environment", "hundredths"))).alias("cells"),
                         F.sum("hundredths").alias("total")))

@@ -60,14 +60,19 @@ def spread_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column], na
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str,
-                method: str = "row_number", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                method: str = "row_number", max_group_rows: int = MAX_GROUP_ROWS,
+                sizes: DataFrame | None = None) -> DataFrame:
     """Add column ``name``: 1, 2, ... within each ``group`` by ``order``.
 
     ``method`` is ``row_number`` (no ties) or ``rank`` (ties share the lowest
     rank and the next rank skips). Group columns must not be null.
+    ``sizes`` may hold the same ``group`` columns and ``n``, an upper bound of
+    each group's rows that is cheaper to compute than ``df`` itself.
     """
     _ranker(method)
-    if largest_group(df, group) <= max_group_rows:
+    bound = (int((sizes.agg(F.max("n")).first() or [0])[0] or 0) if sizes is not None
+             else largest_group(df, group))
+    if bound <= max_group_rows:
         window = Window.partitionBy(*group).orderBy(*order)
         return df.withColumn(name, _ranker(method).over(window).cast("int"))
     return spread_rank(df, group, order, name, method)
