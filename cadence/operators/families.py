@@ -2,7 +2,8 @@
 
 A root is an application row with a null ``parentid``; a version is any
 application row; a family is a root with its children. Application rows that
-share an id are copies, so every operator starts from the distinct rows.
+share an id are copies, so every operator works on distinct projections of
+the rows, which lets the scans read only the columns each one needs.
 """
 
 from __future__ import annotations
@@ -15,11 +16,6 @@ from cadence.operators.ranking import rank_within
 from cadence.session import shared_dir
 
 
-def distinct_versions(application: DataFrame) -> DataFrame:
-    """One row per version: repeated identical application rows collapse."""
-    return application.distinct()
-
-
 def resolve_family(application: DataFrame) -> DataFrame:
     """``(appid, family)``: the family the frequency report uses for each id.
 
@@ -52,9 +48,10 @@ def sibling_versions(application: DataFrame) -> DataFrame:
     the parent; a root's scope is ``root:<id>`` and holds the root alone.
     Active means status exactly ``N``.
     """
-    versions = (distinct_versions(application)
+    versions = (application
                 .select(F.col("id").alias("appid"), scorecard_scope(F.col("id"), F.col("parentid")).alias("scope"),
-                        F.coalesce(F.col("status") == "N", F.lit(False)).alias("active")))
+                        F.coalesce(F.col("status") == "N", F.lit(False)).alias("active"))
+                .distinct())
     sizes = versions.groupBy("scope").agg(F.countDistinct("appid").alias("scope_size"))
     return versions.join(sizes, "scope").select("appid", "scope", "active", "scope_size")
 
@@ -64,7 +61,7 @@ def version_order(application: DataFrame) -> DataFrame:
 
     Names tying on the sort key share the lowest rank of their group.
     """
-    names = (distinct_versions(application)
+    names = (application
              .select(scorecard_scope(F.col("id"), F.col("parentid")).alias("scope"), F.col("name").alias("application"))
              .distinct()
              .withColumn("sort_key", natural_sort_key(F.col("application"))))
@@ -84,7 +81,7 @@ def family_root_closure(application: DataFrame, max_rounds: int = 64) -> DataFra
     """
     spark = application.sparkSession
     shared_dir(spark)
-    versions = distinct_versions(application).select("id", "name", "parentid")
+    versions = application.select("id", "name", "parentid").distinct()
     ids = versions.select(F.col("id").alias("known")).distinct()
     start = versions.join(ids, versions.parentid == ids.known, "left")
     is_root = F.col("parentid").isNull()

@@ -21,9 +21,9 @@ def derive_deployment_month(t: DeliveryTables) -> DataFrame:
     de-duplicated.
     """
     deployments = t.deployment.distinct()
-    versions = t.application.distinct().select(
+    versions = t.application.select(
         F.col("id").alias("app_key"), F.col("name").alias("application"),
-        family_of(F.col("id"), F.col("parentid")).alias("parentid"))
+        family_of(F.col("id"), F.col("parentid")).alias("parentid")).distinct()
     envs = t.environment.select(F.col("id").alias("env_key"), F.col("name").alias("environment"))
     return (deployments.join(versions, deployments.appid == versions.app_key)
             .join(envs, deployments.envid == envs.env_key)

@@ -22,7 +22,7 @@ def scope_versions(application: DataFrame, appname: str | None = None) -> DataFr
     With ``appname``, only that scope is built, and the name filter reaches
     the application scan.
     """
-    versions = application.distinct()
+    versions = application.select("id", "name", "parentid", "created").distinct()
     parents = versions.select(F.col("id").alias("parent_key"), F.col("name").alias("scope"))
     roots = versions.where(F.col("parentid").isNull())
     if appname is not None:

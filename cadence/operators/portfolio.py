@@ -49,7 +49,7 @@ def never_deployed_versions(t: DeliveryTables) -> DataFrame:
     join, so only one small row per deployed version is shuffled.
     """
     deployed = t.deployment.select(F.col("appid").alias("app_key")).where(F.col("app_key").isNotNull()).distinct()
-    versions = t.application.distinct()
+    versions = t.application.select("id", "name", "parentid", "status", "created").distinct()
     missing = versions.join(deployed, versions.id == deployed.app_key, "left_anti")
     return missing.select(F.col("id").alias("appid"), "name", "status", "created",
                           family_of(F.col("id"), F.col("parentid")).alias("family"))
@@ -61,9 +61,9 @@ def component_reach(t: DeliveryTables) -> DataFrame:
     Counts cover active versions (status exactly ``N``) linked to the
     component; a component no active version uses has zeros.
     """
-    versions = (t.application.where(F.col("status") == "N").distinct()
+    versions = (t.application.where(F.col("status") == "N")
                 .select(F.col("id").alias("appid"), family_of(F.col("id"), F.col("parentid")).alias("family"),
-                        "domainid"))
+                        "domainid").distinct())
     links = t.application_component.select("appid", "compid").distinct().join(versions, "appid")
     counts = links.groupBy("compid").agg(
         F.countDistinct("appid").alias("versions"),

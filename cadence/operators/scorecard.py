@@ -33,9 +33,9 @@ RATING_COLUMNS = ([f"{m}_rating" for m in SONAR_MEASURES + SCORE_MEASURES]
 
 def active_versions(application: DataFrame) -> DataFrame:
     """``(appid, scope, domainid, application)`` of versions with status exactly ``N``."""
-    return (application.where(F.col("status") == "N").distinct()
+    return (application.where(F.col("status") == "N")
             .select(F.col("id").alias("appid"), scorecard_scope(F.col("id"), F.col("parentid")).alias("scope"),
-                    "domainid", F.col("name").alias("application")))
+                    "domainid", F.col("name").alias("application")).distinct())
 
 
 def active_components(component: DataFrame) -> DataFrame:
