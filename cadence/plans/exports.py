@@ -3,7 +3,7 @@
 Each document is assembled from JSON fragments built row by row on the
 executors; only the final per-scope concatenation gathers a scope's rows, and
 that is the size of the document itself. Environment labels (a bounded list,
-at most one per environment) are the only values brought to the driver.
+at most one per environment) are the only values brought to the Spark driver.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 The long reports are the source of truth; these pivots run last. The column
 list is always given explicitly (months observed, or environment names in
 display order), so Spark plans one aggregation without a separate job to
-discover the values. Only that bounded list of labels reaches the driver.
+discover the values. Only that bounded list of labels reaches the Spark driver.
 """
 
 from __future__ import annotations

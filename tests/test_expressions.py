@@ -1,4 +1,4 @@
-"""Column expressions checked against plain-Python reference rules."""
+"""Column expressions checked against the same rules written in plain Python."""
 
 import re
 from datetime import datetime
