@@ -45,9 +45,22 @@ def _append_versions(output: str):
     return write
 
 
+LOG_SCHEMAS = {
+    "counts": "scope bigint, application string, environment string, month date, frequency bigint, batch_id bigint",
+    "latest": "appid bigint, envid bigint, deploymentid bigint, startts timestamp_ntz, batch_id bigint",
+}
+
+
+def read_log(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """Rows appended to a version log so far; none yet when nothing has been written."""
+    if output.startswith("/") and not os.path.exists(output):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(output)
+
+
 def read_latest_versions(spark: SparkSession, output: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The current rows of an append-only version log: per key, the newest batch's row."""
-    log = spark.read.parquet(output)
+    """The current rows of the counts log: per key, the newest batch's row."""
+    log = read_log(spark, output, LOG_SCHEMAS["counts"])
     newest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *[c for c in columns if c not in keys])).alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in columns if c not in keys])
 
@@ -135,7 +148,7 @@ def run_monthly_counts(spark: SparkSession, deployments_path: str, application:
 
 def read_latest_deployments(spark: SparkSession, output: str) -> DataFrame:
     """Current latest deployment per ``(appid, envid)`` from the stream's log."""
-    log = spark.read.parquet(output)
+    log = read_log(spark, output, LOG_SCHEMAS["latest"])
     best = log.groupBy("appid", "envid").agg(F.max(F.struct("deploymentid", "startts")).alias("pick"))
     return best.select("appid", "envid", F.col("pick.deploymentid").alias("deploymentid"),
                        F.col("pick.startts").alias("startts"))
@@ -156,5 +169,5 @@ def run_environment_presence(spark: SparkSession, deployments_path: str, applica
     output, checkpoint = _locations(spark, "environment_presence_stream", output, checkpoint)
     start_environment_presence(deployment_stream(spark, deployments_path), application, environment,
                                output, checkpoint).awaitTermination()
-    return spark.read.schema("appid bigint, environment string").parquet(output)
+    return read_log(spark, output, "appid bigint, environment string")
 
