@@ -98,7 +98,7 @@ def _value_json(column: str) -> F.Column:
     col = F.col(column)
     if column in NUMERIC_KEYS:
         return F.coalesce(col.cast("string"), F.lit('""'))
-    return F.coalesce(json_string(col), F.lit('""'))
+    return F.when(col.isNull(), F.lit('""')).otherwise(json_string(col))
 
 
 def scorecard_record_export(report: DataFrame, environment_names: list[str]) -> DataFrame:
