@@ -11,9 +11,10 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence import load_tables
-from cadence.operators import environments, frequency, lead_time, portfolio, scorecard
+from cadence.operators import environments, families, frequency, lead_time, portfolio, scorecard
 from cadence.plans import exports, jobs
 from cadence.sources.maintenance import ingest_delivery_tables
 from cadence.sources.schemas import TABLE_NAMES
@@ -159,3 +160,27 @@ def test_report_request_picks_report_by_present_parameter(spark, data_dir):
     card = jobs.report_request(spark, source, appid="-12345").first()
     assert card.report == "scorecard"
     assert json.loads(card.document) == {"domain": "", "columns": [], "data": []}
+
+
+def same_rows(left, right):
+    return Counter(map(repr, left.collect())) == Counter(map(repr, right.collect()))
+
+
+@pytest.mark.parametrize("appid", [6, 1])
+def test_frequency_for_one_version_is_its_family_slice(spark, sf_dir, tables, appid):
+    family = families.resolve_family(tables.application).where(f"appid = {appid}").first().family
+    full = frequency.deployment_frequency(tables.deployment_month).where(f"scope = {family}")
+    assert same_rows(jobs.deployment_frequency_for_app(spark, sf_dir, appid), full)
+
+
+def test_lead_time_for_one_name_is_its_slice(spark, sf_dir, tables):
+    name = "Realm.Platform.Shared.runtime-lib"
+    full = lead_time.lead_time(tables).where(F.col("scope") == name)
+    assert same_rows(jobs.lead_time_for_name(spark, sf_dir, name), full)
+
+
+def test_scorecard_for_one_version_is_its_slice(spark, sf_dir, tables):
+    full = scorecard.compliance_scorecard(tables)
+    root = tables.application.where("parentid IS NULL AND status = 'N'").agg({"id": "min"}).first()[0]
+    for appid, scope in ((6, "siblings:1"), (root, f"root:{root}")):
+        assert same_rows(jobs.compliance_scorecard_for_app(spark, sf_dir, appid), full.where(f"scope = '{scope}'"))
