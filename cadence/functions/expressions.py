@@ -139,6 +139,23 @@ def natural_sort_key(name: Column, width: int = 3) -> Column:
     return F.array_join(padded, "")
 
 
+def exact_version_key(name: Column) -> Column:
+    """A sort key that orders version names with their numbers read exactly.
+
+    Each run of ASCII digits loses its leading zeros and gains its length,
+    written in six digits, in front: ``;999`` sorts below ``;1000`` and
+    ``;4;1`` between ``;4`` and ``;5``. Text between the numbers compares as
+    it is.
+    """
+    tokens = F.regexp_extract_all(name, F.lit("([0-9]+|[^0-9]+)"), 1)
+
+    def token_key(t: Column) -> Column:
+        digits = F.regexp_replace(t, "^0+([0-9])", "$1")
+        return F.when(t.rlike("^[0-9]+$"), F.concat(F.lpad(F.length(digits).cast("string"), 6, "0"), digits)).otherwise(t)
+
+    return F.array_join(F.transform(tokens, token_key), "")
+
+
 def scorecard_scope(appid: Column, parentid: Column) -> Column:
     """Scorecard scope of a version: its parent's children, or a root alone."""
     return (F.when(parentid.isNotNull(), F.concat(F.lit("siblings:"), parentid.cast("string")))

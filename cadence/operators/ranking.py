@@ -59,6 +59,12 @@ def spread_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column], na
             .drop(_PART, _LOCAL, _OFFSET))
 
 
+def _group_bound(df: DataFrame, group: Sequence[str], sizes: DataFrame | None) -> int:
+    if sizes is None:
+        return largest_group(df, group)
+    return int((sizes.agg(F.max("n")).first() or [0])[0] or 0)
+
+
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str,
                 method: str = "row_number", max_group_rows: int = MAX_GROUP_ROWS,
                 sizes: DataFrame | None = None) -> DataFrame:
@@ -70,9 +76,51 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], na
     each group's rows that is cheaper to compute than ``df`` itself.
     """
     _ranker(method)
-    bound = (int((sizes.agg(F.max("n")).first() or [0])[0] or 0) if sizes is not None
-             else largest_group(df, group))
+    bound = _group_bound(df, group, sizes)
     if bound <= max_group_rows:
         window = Window.partitionBy(*group).orderBy(*order)
         return df.withColumn(name, _ranker(method).over(window).cast("int"))
     return spread_rank(df, group, order, name, method)
+
+
+def spread_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str],
+                    prefix: str = "previous_") -> DataFrame:
+    """Previous-row values within groups over range partitions, for groups too large for one task.
+
+    Each range partition takes its values from its own earlier rows; the first
+    row of a group in a partition takes the last row of that group in the
+    nearest earlier partition holding it. Those last rows are one per group and
+    partition, so carrying them across is a small aggregate, not a shuffle of
+    the group.
+    """
+    shared_dir(df.sparkSession)
+    parted = (df.repartitionByRange(*[F.col(c) for c in (*group, *order)])
+              .withColumn(_PART, F.spark_partition_id()).checkpoint())
+    window = Window.partitionBy(*group, _PART).orderBy(*order)
+    local = parted.select("*", F.row_number().over(window).alias(_LOCAL),
+                          *[F.lag(c).over(window).alias(prefix + c) for c in columns])
+    tails = (parted.groupBy(*group, _PART)
+             .agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_tail")))
+    carried = tails.select(*group, _PART,
+                           F.lag("_tail").over(Window.partitionBy(*group).orderBy(_PART)).alias("_carry"))
+    joined = local.join(carried, [*group, _PART], "inner")
+    return joined.select(
+        *df.columns,
+        *[F.when(F.col(_LOCAL) == 1, F.col("_carry")[c]).otherwise(F.col(prefix + c)).alias(prefix + c)
+          for c in columns])
+
+
+def previous_within(df: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str],
+                    prefix: str = "previous_", max_group_rows: int = MAX_GROUP_ROWS,
+                    sizes: DataFrame | None = None) -> DataFrame:
+    """Add ``prefix + c`` for each of ``columns``: its value in the row before, within ``group``.
+
+    ``order`` names columns, ascending, that order each group totally (the
+    first row of a group gets nulls). Group columns must not be null. As in
+    :func:`rank_within`, a plain window is used while the largest group (or
+    the bound in ``sizes``) is within ``max_group_rows``.
+    """
+    if _group_bound(df, group, sizes) <= max_group_rows:
+        window = Window.partitionBy(*group).orderBy(*order)
+        return df.select("*", *[F.lag(c).over(window).alias(prefix + c) for c in columns])
+    return spread_previous(df, group, order, columns, prefix)

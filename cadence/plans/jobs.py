@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.expressions import scorecard_scope
-from cadence.operators import environments, families, frequency, lead_time, metrics, portfolio, scorecard
+from cadence.operators import environments, families, frequency, lead_time, metrics, portfolio, scorecard, sequences
 from cadence.plans import exports, wide
 from cadence.plans.refresh import ChangeBatch, refresh_scorecard
 from cadence.session import new_table_path, write_table
@@ -266,6 +266,18 @@ def component_reach(spark: SparkSession, source: str) -> DataFrame:
     return portfolio.component_reach(_tables(spark, source))
 
 
+# Deployment sequences
+
+def deployment_gap_days(spark: SparkSession, source: str) -> DataFrame:
+    """Days between consecutive deployments of each version to each environment."""
+    return sequences.deployment_gaps(sequences.sequenced_deployments(_tables(spark, source)))
+
+
+def rollback_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Deployments per family, environment and month, and how many went back to an older version."""
+    return sequences.rollback_counts(sequences.sequenced_deployments(_tables(spark, source)))
+
+
 # Maintenance of the relations
 
 def ingest_delivery_tables(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:

@@ -41,3 +41,13 @@ def test_rank_within_chooses_either_path(spark):
     small_bound = sorted(map(tuple, rank_within(df, ["grp"], order, "r", max_group_rows=10).collect()))
     large_bound = sorted(map(tuple, rank_within(df, ["grp"], order, "r").collect()))
     assert small_bound == large_bound == expected(df, "row_number")
+
+
+def test_previous_within_paths_agree(spark):
+    from cadence.operators.ranking import previous_within
+    df = sample(spark).withColumn("v", F.col("v") * 10 + F.col("k"))
+    window = Window.partitionBy("grp").orderBy("k", "v")
+    want = sorted(map(tuple, df.select("*", F.lag("v").over(window).alias("previous_v")).collect()))
+    spread = previous_within(df, ["grp"], ["k", "v"], ["v"], max_group_rows=10)
+    plain = previous_within(df, ["grp"], ["k", "v"], ["v"])
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect())) == want
