@@ -142,7 +142,10 @@ def compliance_scorecard(t: DeliveryTables, scopes: DataFrame | None = None) ->
           for f in ("swagger", "readme", "license")],
         F.coalesce(F.col("environments"), F.array().cast("array<string>")).alias("environments"),
         natural_sort_key(F.col("application")).alias("sort_key"))
-    links_per_scope = (t.application_component.select("appid").join(active_versions(t.application), "appid")
+    sized = active_versions(t.application)
+    if scopes is not None:
+        sized = sized.join(scopes.select("scope").distinct(), "scope", "left_semi")
+    links_per_scope = (t.application_component.select("appid").join(sized, "appid")
                        .groupBy("scope").agg(F.count(F.lit(1)).alias("n")))
     numbered = rank_within(shaped, ["scope"], [F.col("sort_key").desc(), F.col("component").desc()], "row_no",
                            sizes=links_per_scope)

@@ -5,7 +5,8 @@ sequence, ordered by start time with ties broken by deployment id. Two
 measures compare each deployment with its predecessor in such a sequence:
 the gap in days between consecutive deployments of a version, and whether a
 deployment put an environment back on an older version of the family than
-the one deployed before it (a rollback).
+the one deployed before it (a rollback), with the time the undone deployment
+ran before it was rolled back.
 
 One version or family may hold a large share of all deployments, so the
 sequences are formed with :func:`cadence.operators.ranking.previous_within`,
@@ -25,8 +26,9 @@ from cadence.sources.tables import DeliveryTables
 
 SEQUENCE_ORDER = ["startts", "deploymentid"]
 
-# Microseconds in a hundredth of a day.
+# Microseconds in a hundredth of a day, and in a hundredth of an hour.
 HUNDREDTH_DAY_MICROS = 864_000_000
+HUNDREDTH_HOUR_MICROS = 36_000_000
 
 
 def sequenced_deployments(t: DeliveryTables) -> DataFrame:
@@ -73,6 +75,26 @@ def deployment_gaps(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
         (hundredths.cast("double") / F.lit(100.0)).alias("gap_days"))
 
 
+def family_sequences(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Each deployment with the one before it in its family's sequence on its environment id.
+
+    Adds ``version_key`` (:func:`exact_version_key` of the version name) and,
+    from the preceding deployment, ``previous_deploymentid``,
+    ``previous_appid``, ``previous_application``, ``previous_startts`` and
+    ``previous_version_key`` (null for the first deployment).
+    """
+    group = ["family", "envid"]
+    keyed = deployments.withColumn("version_key", exact_version_key(F.col("application")))
+    return previous_within(keyed, group, SEQUENCE_ORDER,
+                           ["deploymentid", "appid", "application", "startts", "version_key"],
+                           max_group_rows=max_group_rows, sizes=_sizes(deployments, group))
+
+
+def is_rollback() -> F.Column:
+    """A deployment whose version sorts below the version deployed just before it."""
+    return F.col("previous_version_key").isNotNull() & (F.col("version_key") < F.col("previous_version_key"))
+
+
 def rollback_counts(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Deployments and rollbacks per family, environment and month.
 
@@ -82,10 +104,25 @@ def rollback_counts(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
     are ``(family, envid, environment, month, deployments, rollbacks)``, the
     month being that of the deployment's start.
     """
-    group = ["family", "envid"]
-    keyed = deployments.withColumn("version_key", exact_version_key(F.col("application")))
-    seq = previous_within(keyed, group, SEQUENCE_ORDER, ["version_key"],
-                          max_group_rows=max_group_rows, sizes=_sizes(deployments, group))
-    rollback = F.col("previous_version_key").isNotNull() & (F.col("version_key") < F.col("previous_version_key"))
+    seq = family_sequences(deployments, max_group_rows)
     return (seq.groupBy("family", "envid", "environment", month_start(F.col("startts")).alias("month"))
-            .agg(F.count(F.lit(1)).alias("deployments"), F.count_if(rollback).alias("rollbacks")))
+            .agg(F.count(F.lit(1)).alias("deployments"), F.count_if(is_rollback()).alias("rollbacks")))
+
+
+def rollback_events(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Every rollback, with the deployment it undid and how long that one ran.
+
+    ``(family, envid, environment, deploymentid, appid, application, deployed,
+    previous_deploymentid, previous_appid, previous_application,
+    previous_deployed, hours_to_rollback)``; ``hours_to_rollback`` is the
+    exact time from the undone deployment's start to the rollback's start,
+    rounded half to even to hundredths of an hour.
+    """
+    seq = family_sequences(deployments, max_group_rows).where(is_rollback())
+    micros = micros_since_epoch(F.col("startts")) - micros_since_epoch(F.col("previous_startts"))
+    hundredths = rounded_quotient(micros, F.lit(HUNDREDTH_HOUR_MICROS))
+    return seq.select(
+        "family", "envid", "environment", "deploymentid", "appid", "application",
+        F.col("startts").alias("deployed"), "previous_deploymentid", "previous_appid", "previous_application",
+        F.col("previous_startts").alias("previous_deployed"),
+        (hundredths.cast("double") / F.lit(100.0)).alias("hours_to_rollback"))

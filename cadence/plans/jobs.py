@@ -278,6 +278,11 @@ def rollback_counts(spark: SparkSession, source: str) -> DataFrame:
     return sequences.rollback_counts(sequences.sequenced_deployments(_tables(spark, source)))
 
 
+def rollback_events(spark: SparkSession, source: str) -> DataFrame:
+    """Every rollback with the deployment it undid and the hours that deployment ran."""
+    return sequences.rollback_events(sequences.sequenced_deployments(_tables(spark, source)))
+
+
 # Maintenance of the relations
 
 def ingest_delivery_tables(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:

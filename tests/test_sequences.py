@@ -24,6 +24,12 @@ def deployments(spark, data_dir):
 def test_spread_sequences_equal_plain_windows(deployments):
     assert rows(sequences.deployment_gaps(deployments, max_group_rows=50)) == rows(sequences.deployment_gaps(deployments))
     assert rows(sequences.rollback_counts(deployments, max_group_rows=50)) == rows(sequences.rollback_counts(deployments))
+    assert rows(sequences.rollback_events(deployments, max_group_rows=50)) == rows(sequences.rollback_events(deployments))
+
+
+def test_rollback_events_match_counts(deployments):
+    counted = sequences.rollback_counts(deployments).agg(F.sum("rollbacks")).first()[0]
+    assert sequences.rollback_events(deployments).count() == counted
 
 
 def test_every_deployment_is_counted_once(deployments):
@@ -62,3 +68,6 @@ def test_rollbacks_and_gaps_by_hand(spark):
     assert counts == {(1, 3, 0), (2, 3, 2)}
     gaps = {r.deploymentid: (r.previous_deploymentid, r.gap_days) for r in sequences.deployment_gaps(deployments).collect()}
     assert gaps == {5: (4, 0.0), 6: (2, 29.75)}
+    events = {r.deploymentid: (r.previous_deploymentid, r.previous_application, r.hours_to_rollback)
+              for r in sequences.rollback_events(deployments).collect()}
+    assert events == {4: (3, "svc;10", 684.0), 6: (5, "svc;3", 6.0)}
