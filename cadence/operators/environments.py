@@ -64,6 +64,19 @@ def environment_order(t: DeliveryTables) -> DataFrame:
     return rank_environments(names, t.env_order).select("environment", "env_rank", "configured")
 
 
+def display_ranks(environment: DataFrame, env_order: DataFrame) -> DataFrame:
+    """``(environment, env_rank)`` for every named environment, in display order.
+
+    Any set of names sorted by these ranks is in the same order as by
+    :func:`environment_order`, which ranks only the names deployments reach:
+    both sort by the same rule. Ranking the small environment table instead
+    of the names found in deployments saves a second pass over the
+    deployments wherever only the order matters.
+    """
+    names = named_environments(environment).select("environment").distinct()
+    return rank_environments(names, env_order).select("environment", "env_rank")
+
+
 def environment_flags(t: DeliveryTables, presence: DataFrame | None = None,
                       order: DataFrame | None = None) -> DataFrame:
     """``(appid, environments, deployed_count)`` for every distinct version id.
@@ -72,7 +85,7 @@ def environment_flags(t: DeliveryTables, presence: DataFrame | None = None,
     left out, in display order; a version never deployed has an empty list.
     """
     presence = presence if presence is not None else environment_presence(t)
-    order = order if order is not None else environment_order(t)
+    order = order if order is not None else display_ranks(t.environment, t.env_order)
     shown = presence.where(strip_white(F.col("environment")) != "")
     ranked = shown.join(order.select("environment", "env_rank"), "environment")
     lists = (ranked.groupBy("appid")

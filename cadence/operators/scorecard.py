@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.expressions import lenient_number, natural_sort_key, scorecard_scope, strip_white
 from cadence.functions.metric_names import FLAG_METRICS, column_name
-from cadence.operators.environments import deployed_pairs, named_environments, rank_environments
+from cadence.operators.environments import deployed_pairs, display_ranks, named_environments
 from cadence.operators.metrics import QUALITY_COLUMNS, component_metric_summary, quality_values
 from cadence.operators.ranking import rank_within
 from cadence.sources.tables import DeliveryTables
@@ -85,15 +85,14 @@ def scope_flag_defaults(t: DeliveryTables) -> DataFrame:
                           F.when(~F.col("f.reported"), F.lit("N")).alias("default_value"))
 
 
-def environment_lists(presence: DataFrame, env_order: DataFrame) -> DataFrame:
+def environment_lists(presence: DataFrame, ranks: DataFrame) -> DataFrame:
     """``(appid, environments)`` for versions in ``presence``, names in display order.
 
-    Blank names are left out. Ranking only the names present gives the same
-    relative order as ranking every name, so ``presence`` may be restricted
-    to the versions of interest.
+    Blank names are left out. ``ranks`` (``environment``, ``env_rank``) may
+    rank more names than are present; only the relative order is used, so
+    ``presence`` may be restricted to the versions of interest.
     """
     shown = presence.where(strip_white(F.col("environment")) != "")
-    ranks = rank_environments(shown.select("environment").distinct(), env_order)
     ranked = shown.join(ranks.select("environment", "env_rank"), "environment")
     return (ranked.groupBy("appid")
             .agg(F.array_sort(F.collect_list(F.struct("env_rank", "environment"))).alias("entries"))
@@ -133,8 +132,11 @@ def compliance_scorecard(t: DeliveryTables, scopes: DataFrame | None = None) ->
     checked = conflict_guard(members)
     defaults = scope_flag_reports(checked).select(
         "scope", *[F.col(f"{f}_reported").alias(f"{f}_in_scope") for f in FLAGS])
-    versions = checked.select("appid") if scopes is not None else None
-    lists = environment_lists(presence_of(t, versions), t.env_order)
+    in_scope_versions = active_versions(t.application)
+    if scopes is not None:
+        in_scope_versions = in_scope_versions.join(scopes.select("scope").distinct(), "scope", "left_semi")
+    versions = in_scope_versions.select("appid") if scopes is not None else None
+    lists = environment_lists(presence_of(t, versions), display_ranks(t.environment, t.env_order))
     flagged = checked.join(defaults, "scope").join(lists, "appid", "left")
     shaped = flagged.select(
         "scope", "appid", "compid", "domainid", "application", "component", *QUALITY_COLUMNS,
@@ -142,10 +144,7 @@ def compliance_scorecard(t: DeliveryTables, scopes: DataFrame | None = None) ->
           for f in ("swagger", "readme", "license")],
         F.coalesce(F.col("environments"), F.array().cast("array<string>")).alias("environments"),
         natural_sort_key(F.col("application")).alias("sort_key"))
-    sized = active_versions(t.application)
-    if scopes is not None:
-        sized = sized.join(scopes.select("scope").distinct(), "scope", "left_semi")
-    links_per_scope = (t.application_component.select("appid").join(sized, "appid")
+    links_per_scope = (t.application_component.select("appid").join(in_scope_versions, "appid")
                        .groupBy("scope").agg(F.count(F.lit(1)).alias("n")))
     numbered = rank_within(shaped, ["scope"], [F.col("sort_key").desc(), F.col("component").desc()], "row_no",
                            sizes=links_per_scope)
