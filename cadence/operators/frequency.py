@@ -52,11 +52,13 @@ def frequency_matrix(counts: DataFrame) -> DataFrame:
     not filled. Each pair's counts are gathered into a small month-to-count
     map (bounded by the number of months) and each scope's axis into a sorted
     array, so the grid is produced by exploding per pair instead of a
-    pair-by-month join.
+    pair-by-month join. The axis is read from the pairs' maps, so both sides
+    share one aggregation (and one read of the input).
     """
-    axis = counts.groupBy("scope").agg(F.array_sort(F.collect_set("month")).alias("months"))
     pairs = (counts.groupBy("scope", "application", "environment")
              .agg(F.map_from_entries(F.collect_list(F.struct("month", "frequency"))).alias("by_month")))
+    axis = (pairs.select("scope", F.explode(F.map_keys("by_month")).alias("month"))
+            .groupBy("scope").agg(F.array_sort(F.collect_set("month")).alias("months")))
     grid = pairs.join(axis, "scope").select(
         "scope", "application", "environment", "by_month", F.explode("months").alias("month"))
     return grid.select(

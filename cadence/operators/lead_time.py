@@ -57,26 +57,67 @@ def deployment_history(t: DeliveryTables, appname: str | None = None) -> DataFra
     return history_rows(t, appname).select(*HISTORY_COLUMNS).distinct()
 
 
+def _pick(rows: DataFrame) -> DataFrame:
+    """Reduce rows carrying ``deploymentid``, ``created_s``, ``deployed_s`` and ``first_id`` to one per group.
+
+    Groups are (scope, version name, environment name) with both names
+    present. ``max``, ``min`` and ``max_by`` (keyed by the deployment id) give
+    the same result whether a row is one deployment or an earlier pick over
+    several, so this works on raw history and on pre-aggregated pairs alike.
+    """
+    named = rows.where(F.col("application").isNotNull() & F.col("environment").isNotNull())
+    return (named.groupBy("scope", "application", "environment")
+            .agg(F.max("deploymentid").alias("deploymentid"),
+                 F.max_by("created_s", "deploymentid").alias("created_s"),
+                 F.max_by("deployed_s", "deploymentid").alias("deployed_s"),
+                 F.min("first_id").alias("first_id")))
+
+
 def deployment_picks(history: DataFrame) -> DataFrame:
     """Per scope, version and environment: the highest-id deployment and the lowest id.
 
     The pick is ``max_by`` over epoch seconds keyed by the deployment id: all
     buffers are fixed-width numbers, so Spark hash-aggregates them partially
-    on every partition and a version with a large share of deployments is no
-    hot spot. Every history row with a named environment falls in exactly one
-    group, so the groups also give each scope's environment axis and, through
-    ``first_id``, its first deployments.
+    on every partition. Every history row with a named environment falls in
+    exactly one group, so the groups also give each scope's environment axis
+    and, through ``first_id``, its first deployments.
     """
-    named = history.where(F.col("application").isNotNull() & F.col("environment").isNotNull())
     epoch = epoch_ntz()
-    return (named
-            .withColumn("created_s", F.timestamp_diff("SECOND", epoch, F.col("created")))
-            .withColumn("deployed_s", F.timestamp_diff("SECOND", epoch, F.col("deployed")))
-            .groupBy("scope", "application", "environment")
-            .agg(F.max("deploymentid").alias("deploymentid"),
-                 F.max_by("created_s", "deploymentid").alias("created_s"),
-                 F.max_by("deployed_s", "deploymentid").alias("deployed_s"),
-                 F.min("deploymentid").alias("first_id")))
+    return _pick(history.select(
+        "scope", "application", "environment", "deploymentid",
+        F.timestamp_diff("SECOND", epoch, F.col("created")).alias("created_s"),
+        F.timestamp_diff("SECOND", epoch, F.col("deployed")).alias("deployed_s"),
+        F.col("deploymentid").alias("first_id")))
+
+
+def pair_rows(t: DeliveryTables, appname: str | None = None) -> DataFrame:
+    """Deployments of each scope's versions, reduced to one row per version and environment id.
+
+    ``(scope, application, environment, deploymentid, created_s, deployed_s,
+    first_id)``: the highest positive deployment id, the start of that
+    deployment rounded to whole seconds (as epoch seconds), and the lowest
+    id. The reduction runs on the deployment scan, before any join, so a
+    version holding a large share of all deployments arrives at the joins as
+    one row per environment, and only those rows are shuffled.
+    """
+    epoch = epoch_ntz()
+    per_pair = (t.deployment.where(F.col("deploymentid") > 0)
+                .withColumn("deployed_s", F.timestamp_diff("SECOND", epoch, round_to_second(F.col("startts"))))
+                .groupBy("appid", "envid")
+                .agg(F.max("deploymentid").alias("deploymentid"),
+                     F.max_by("deployed_s", "deploymentid").alias("deployed_s"),
+                     F.min("deploymentid").alias("first_id")))
+    versions = scope_versions(t.application, appname)
+    envs = t.environment.select(F.col("id").alias("env_key"), F.col("name").alias("environment"))
+    joined = (per_pair.join(versions, per_pair.appid == versions.app_key)
+              .join(envs, per_pair.envid == envs.env_key))
+    return joined.select("scope", "application", "environment", "deploymentid",
+                         F.col("created").alias("created_s"), "deployed_s", "first_id")
+
+
+def pair_picks(t: DeliveryTables, appname: str | None = None) -> DataFrame:
+    """:func:`deployment_picks` of every scope (or of ``appname``), from :func:`pair_rows`."""
+    return _pick(pair_rows(t, appname))
 
 
 def latest_from_picks(picks: DataFrame) -> DataFrame:
@@ -102,6 +143,11 @@ def latest_deployment(history: DataFrame) -> DataFrame:
     return latest_from_picks(deployment_picks(history)).drop("hundredths")
 
 
+def latest_deployments(t: DeliveryTables, appname: str | None = None) -> DataFrame:
+    """:func:`latest_deployment` of every scope (or of ``appname``), read from the relations."""
+    return latest_from_picks(pair_picks(t, appname)).drop("hundredths")
+
+
 def inferred_environment_order(history: DataFrame) -> DataFrame:
     """``(scope, environment, first_deploymentid, env_rank)`` from first deployments.
 
@@ -120,7 +166,8 @@ def scope_axis(t: DeliveryTables, picks: DataFrame) -> DataFrame:
 
     Configured ``env_order`` names come first by lowest id, then the rest by
     name; when ``env_order`` has no rows at all, the order is inferred from
-    first deployments instead. ``picks`` comes from :func:`deployment_picks`.
+    first deployments instead. ``picks`` comes from :func:`deployment_picks`
+    or :func:`pair_picks`.
     """
     firsts = picks.groupBy("scope", "environment").agg(F.min("first_id").alias("first_deploymentid"))
     if t.env_order.limit(1).count() == 0:
@@ -139,7 +186,7 @@ def lead_time_cells(t: DeliveryTables, appname: str | None = None) -> tuple[Data
     its rounded lead times sum to more than 0; the sum is exact because it
     adds whole hundredths.
     """
-    picks = deployment_picks(history_rows(t, appname))
+    picks = pair_picks(t, appname)
     latest = latest_from_picks(picks)
     axis = scope_axis(t, picks)
     per_version = (latest

@@ -130,11 +130,13 @@ def deployment_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def latest_deployment(spark: SparkSession, source: str) -> DataFrame:
-    return lead_time.latest_deployment(lead_time.history_rows(_tables(spark, source)))
+    return lead_time.latest_deployments(_tables(spark, source))
 
 
 def inferred_environment_order(spark: SparkSession, source: str) -> DataFrame:
-    return lead_time.inferred_environment_order(lead_time.history_rows(_tables(spark, source)))
+    firsts = lead_time.pair_rows(_tables(spark, source)).select(
+        "scope", "environment", F.col("first_id").alias("deploymentid"))
+    return lead_time.inferred_environment_order(firsts)
 
 
 def lead_time_report(spark: SparkSession, source: str) -> DataFrame:
@@ -153,7 +155,7 @@ def lead_time_environment_summary(spark: SparkSession, source: str) -> DataFrame
 
 
 def lead_time_percentiles_approx(spark: SparkSession, source: str) -> DataFrame:
-    return lead_time.lead_time_percentiles(lead_time.latest_deployment(lead_time.history_rows(_tables(spark, source))))
+    return lead_time.lead_time_percentiles(lead_time.latest_deployments(_tables(spark, source)))
 
 
 def lead_time_wide_matrix(spark: SparkSession, source: str) -> DataFrame:
@@ -165,7 +167,7 @@ def lead_time_series_export(spark: SparkSession, source: str, destination: str |
     """One chart document per lead-time scope, also written as JSON lines."""
     t = _tables(spark, source)
     cells, axis = lead_time.lead_time_cells(t)
-    scopes = lead_time.history_rows(t).select("scope").distinct()
+    scopes = lead_time.pair_rows(t).select("scope").distinct()
     docs = _stored(exports.lead_time_series_export(cells, axis, scopes), "lead_time_series_docs")
     exports.write_documents(docs, destination or new_table_path(spark, "lead_time_series_json"))
     return docs
@@ -356,7 +358,7 @@ def report_request(spark: SparkSession, source: str, frequency_param: str | None
             docs = None
         else:
             cells, axis = lead_time.lead_time_cells(t, appname)
-            scopes = lead_time.history_rows(t, appname).select("scope").distinct()
+            scopes = lead_time.pair_rows(t, appname).select("scope").distinct()
             docs = exports.lead_time_series_export(cells, axis, scopes)
     else:
         kind, empty = "scorecard", exports.EMPTY_SCORECARD

@@ -62,3 +62,14 @@ def test_every_scope_numbers_rows_from_one(tables):
     per_scope = report.groupBy("scope").agg(F.count(F.lit(1)).alias("n"), F.min("row_no").alias("lo"),
                                             F.max("row_no").alias("hi"), F.countDistinct("row_no").alias("d"))
     assert per_scope.where("lo != 1 OR hi != n OR d != n").count() == 0
+
+
+def test_pair_picks_equal_history_picks(spark, data_dir):
+    odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    t = load_tables(spark, odd)
+    assert multiset(lead_time.pair_picks(t)) == multiset(lead_time.deployment_picks(lead_time.history_rows(t)))
+    name = "Realm.Platform.Shared.runtime-lib"
+    assert multiset(lead_time.pair_picks(t, name)) == \
+        multiset(lead_time.deployment_picks(lead_time.history_rows(t, name)))
