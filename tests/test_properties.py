@@ -65,9 +65,10 @@ def test_every_scope_numbers_rows_from_one(tables):
 
 
 def test_pair_picks_equal_history_picks(spark, data_dir):
-    odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd tables next to the scale folders")
+    candidates = [os.path.join(data_dir, "odd"), os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")]
+    odd = next((c for c in candidates if os.path.isdir(c)), None)
+    if odd is None:
+        pytest.skip("no odd tables beside the scale folders")
     t = load_tables(spark, odd)
     assert multiset(lead_time.pair_picks(t)) == multiset(lead_time.deployment_picks(lead_time.history_rows(t)))
     name = "Realm.Platform.Shared.runtime-lib"
