@@ -45,20 +45,29 @@ def monthly_counts(deployment_month: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("frequency")))
 
 
-def frequency_matrix(counts: DataFrame) -> DataFrame:
-    """Zero-filled long matrix of ``counts``: every pair against its scope's months.
-
-    The month axis of a scope is the months it has rows in; calendar gaps are
-    not filled. Each pair's counts are gathered into a small month-to-count
-    map (bounded by the number of months) and each scope's axis into a sorted
-    array, so the grid is produced by exploding per pair instead of a
-    pair-by-month join. The axis is read from the pairs' maps, so both sides
-    share one aggregation (and one read of the input).
+def pair_months(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(pairs, axis)``: each pair's month-to-count map, and each scope's sorted months.
+
+    ``pairs`` is ``(scope, application, environment, by_month)``; a map holds
+    at most one entry per month the pair has rows in. ``axis`` is ``(scope,
+    months)``, the months the scope has rows in, ascending; calendar gaps are
+    not filled. The axis is read from the pairs' maps, so both share one
+    aggregation (and one read of the input).
     """
     pairs = (counts.groupBy("scope", "application", "environment")
              .agg(F.map_from_entries(F.collect_list(F.struct("month", "frequency"))).alias("by_month")))
     axis = (pairs.select("scope", F.explode(F.map_keys("by_month")).alias("month"))
             .groupBy("scope").agg(F.array_sort(F.collect_set("month")).alias("months")))
+    return pairs, axis
+
+
+def frequency_matrix(counts: DataFrame) -> DataFrame:
+    """Zero-filled long matrix of ``counts``: every pair against its scope's months.
+
+    The grid is produced by exploding each pair against its scope's axis
+    (:func:`pair_months`) instead of a pair-by-month join.
+    """
+    pairs, axis = pair_months(counts)
     grid = pairs.join(axis, "scope").select(
         "scope", "application", "environment", "by_month", F.explode("months").alias("month"))
     return grid.select(
@@ -67,17 +76,25 @@ def frequency_matrix(counts: DataFrame) -> DataFrame:
         F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0)).cast("long").alias("frequency"))
 
 
-def deployment_frequency(deployment_month: DataFrame, families: DataFrame | None = None) -> DataFrame:
-    """The frequency report for every family, or only those in ``families``.
+def family_rows(deployment_month: DataFrame, families: DataFrame | None = None) -> DataFrame:
+    """Monthly rows of the families in ``families`` (a ``family`` column), or all of them.
 
-    ``families`` is a frame with one column ``family``; it is applied as a
-    semi join before counting, so a single-family request reads and counts
-    only that family's rows.
+    The selection is a semi join, so a single-family request reads and
+    counts only that family's rows.
     """
-    if families is not None:
-        deployment_month = deployment_month.join(
-            families, deployment_month.parentid == families.family, "left_semi")
-    return frequency_matrix(monthly_counts(deployment_month))
+    if families is None:
+        return deployment_month
+    return deployment_month.join(families, deployment_month.parentid == families.family, "left_semi")
+
+
+def deployment_frequency(deployment_month: DataFrame, families: DataFrame | None = None) -> DataFrame:
+    """The frequency report for every family, or only those in ``families``."""
+    return frequency_matrix(monthly_counts(family_rows(deployment_month, families)))
+
+
+def frequency_series(deployment_month: DataFrame, families: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The report as :func:`pair_months` gives it, for charts: no zero-filled grid is built."""
+    return pair_months(monthly_counts(family_rows(deployment_month, families)))
 
 
 def reconcile_months(supplied: DataFrame, derived: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.expressions import json_string, lenient_number
+from cadence.functions.expressions import json_string, lenient_number, month_label
 from cadence.operators.scorecard import rating_number, score_rating, sonar_rating
 
 # Documents returned when a request selects nothing, per report.
@@ -36,25 +36,24 @@ def _ordered_join(entries: F.Column, field: str) -> F.Column:
     return F.array_join(F.transform(F.array_sort(entries), lambda e: e[field]), ",")
 
 
-def frequency_series_export(report: DataFrame) -> DataFrame:
+def frequency_series_export(pairs: DataFrame, axis: DataFrame) -> DataFrame:
     """``(scope, document)``: month labels and one count series per version and environment.
 
-    ``report`` is the long frequency report. Series are ordered by
-    application then environment; each starts with the environment name.
+    ``pairs`` and ``axis`` come from :func:`cadence.operators.frequency.pair_months`.
+    Each series reads its counts from the pair's month map along the scope's
+    axis (0 where the pair has none), so the zero-filled grid is never built.
+    Series are ordered by application then environment; each starts with the
+    environment name.
     """
-    series = (report.groupBy("scope", "application", "environment")
-              .agg(F.array_sort(F.collect_list(F.struct("month", "frequency"))).alias("points")))
-    series = series.select(
+    counts = F.transform("months", lambda m: F.coalesce(F.try_element_at("by_month", m), F.lit(0)).cast("string"))
+    series = pairs.join(axis, "scope").select(
         "scope", "application", "environment",
-        F.concat(F.lit("["), json_string(F.col("environment")), F.lit(","),
-                 F.array_join(F.transform("points", lambda p: p["frequency"].cast("string")), ","),
+        F.concat(F.lit("["), json_string(F.col("environment")), F.lit(","), F.array_join(counts, ","),
                  F.lit("]")).alias("fragment"))
     rows = series.groupBy("scope").agg(
         _ordered_join(F.collect_list(F.struct("application", "environment", "fragment")), "fragment").alias("rows"))
-    axis = (report.select("scope", "month", "month_label").distinct().groupBy("scope")
-            .agg(F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("month", "month_label"))),
-                                       lambda m: m["month_label"])).alias("columns")))
-    return rows.join(axis, "scope").select("scope", _document(F.col("columns"), F.col("rows")).alias("document"))
+    labels = axis.select("scope", F.to_json(F.transform("months", month_label)).alias("columns"))
+    return rows.join(labels, "scope").select("scope", _document(F.col("columns"), F.col("rows")).alias("document"))
 
 
 def lead_time_series_export(cells: DataFrame, axis: DataFrame, scopes: DataFrame) -> DataFrame:

@@ -98,8 +98,8 @@ def frequency_wide_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 def frequency_series_export(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """One chart document per family, also written as JSON lines."""
-    report = frequency.deployment_frequency(_tables(spark, source).deployment_month)
-    docs = _stored(exports.frequency_series_export(report), "frequency_series_docs")
+    pairs, axis = frequency.frequency_series(_tables(spark, source).deployment_month)
+    docs = _stored(exports.frequency_series_export(pairs, axis), "frequency_series_docs")
     exports.write_documents(docs, destination or new_table_path(spark, "frequency_series_json"))
     return docs
 
@@ -350,8 +350,8 @@ def report_request(spark: SparkSession, source: str, frequency_param: str | None
         if version is None:
             docs = None
         else:
-            report = frequency.deployment_frequency(t.deployment_month, families.family_for(t.application, version))
-            docs = exports.frequency_series_export(report)
+            pairs, axis = frequency.frequency_series(t.deployment_month, families.family_for(t.application, version))
+            docs = exports.frequency_series_export(pairs, axis)
     elif lag is not None:
         kind, empty = "lag", exports.EMPTY_LEAD_TIME
         if appname is None:

@@ -36,7 +36,7 @@ def parsed(docs):
 
 def test_frequency_documents_rebuilt_from_long_report(tables):
     report = frequency.deployment_frequency(tables.deployment_month).collect()
-    docs = parsed(exports.frequency_series_export(frequency.deployment_frequency(tables.deployment_month)))
+    docs = parsed(exports.frequency_series_export(*frequency.frequency_series(tables.deployment_month)))
     months, series = defaultdict(dict), defaultdict(lambda: defaultdict(dict))
     for r in report:
         months[r.scope][r.month] = r.month_label

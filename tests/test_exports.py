@@ -16,8 +16,8 @@ def golden(spark):
 
 
 def test_frequency_document(golden):
-    report = frequency.deployment_frequency(golden.deployment_month, families.family_for(golden.application, 2))
-    doc = json.loads(exports.frequency_series_export(report).first().document)
+    pairs, axis = frequency.frequency_series(golden.deployment_month, families.family_for(golden.application, 2))
+    doc = json.loads(exports.frequency_series_export(pairs, axis).first().document)
     assert doc["domain"] == "" and doc["columns"] == ["Jan 2024", "Mar 2024"]
     assert doc["data"] == [["dev", 1, 0], ["dev", 0, 1], ["edge", 0, 1], ["test", 0, 1], ["dev", 0, 1],
                            ["dev", 2, 0], ["prod", 0, 1], ["test", 1, 0]]
