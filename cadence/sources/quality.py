@@ -1,8 +1,9 @@
 """Checking the delivery relations: rule counts and a quarantine for deployments.
 
-Inputs are only read. Each relation is scanned once for all of its per-row
-rules (with left joins to the id lists it refers to) and once more for the
-rules that need its rows grouped; no rule sends a whole group to one task.
+Inputs are only read. Each relation is scanned for all of its per-row rules
+at once, for the rules that need its rows grouped, and for the rules that
+look up the ids it refers to; lookups run on the distinct references, and no
+rule sends a whole group to one task.
 """
 
 from __future__ import annotations
@@ -31,16 +32,36 @@ def _flag_join(df: DataFrame, ids: DataFrame, on: str, flag: str) -> DataFrame:
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def _count_rules(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
-    """One row per rule: rows of ``df`` matching it, plus the table's row count."""
-    counted = df.agg(F.count(F.lit(1)).alias("rows"),
-                     *[F.count(F.when(cond, F.lit(1))).alias(rule) for rule, cond in rules.items()])
+def _count_rules(df: DataFrame, table: str, rules: dict[str, Column], weight: Column | None = None) -> DataFrame:
+    """One row per rule: rows of ``df`` matching it, plus the table's row count.
+
+    With ``weight``, each row of ``df`` stands for that many rows of the table.
+    """
+    w = F.lit(1).cast("long") if weight is None else weight
+    counted = df.agg(F.coalesce(F.sum(w), F.lit(0)).alias("rows"),
+                     *[F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).alias(rule) for rule, cond in rules.items()])
     stacked = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations"))
                                   for r in rules]))
     return counted.select(F.lit(table).alias("table_name"), stacked.alias("r"), "rows").select(
         "table_name", "r.rule", "r.violations", F.col("rows").cast("long").alias("rows"))
 
 
+def _reference_rules(df: DataFrame, table: str, lookups: dict[str, tuple[DataFrame, str]],
+                     rules: dict[str, Column]) -> DataFrame:
+    """Rule counts that look up referenced ids, computed on the distinct references.
+
+    Rows are first counted per combination of the referencing columns (the
+    keys of ``lookups``; partially aggregated on the scan), and each
+    combination is looked up once: a value shared by a large share of the
+    rows reaches the joins as one row, so no key is hot and only the distinct
+    references are shuffled. ``lookups`` maps a column to ``(ids, flag)``.
+    """
+    per_key = df.groupBy(*lookups).agg(F.count(F.lit(1)).alias("n"))
+    for column, (ids, flag) in lookups.items():
+        per_key = _flag_join(per_key, ids, column, flag)
+    return _count_rules(per_key, table, rules, weight=F.col("n"))
+
+
 def _grouped_rule(df: DataFrame, table: str, rule: str, keys: list[str], breaks: Column) -> DataFrame:
     """Rows belonging to groups (by ``keys``) for which ``breaks`` holds."""
     groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *_group_extras(df, keys))
@@ -67,44 +88,47 @@ def validate_delivery_tables(t: DeliveryTables) -> DataFrame:
     comp_ids = t.component.select("id")
     repeated = F.col("n") > 1
 
-    application = _flag_join(t.application, app_ids, "parentid", "parent_known")
-    deployment = _flag_join(_flag_join(t.deployment, app_ids, "appid", "app_known"), env_ids, "envid", "env_known")
-    links = _flag_join(_flag_join(t.application_component, app_ids, "appid", "app_known"),
-                       comp_ids, "compid", "comp_known")
-    metrics = _flag_join(t.component_metric, comp_ids, "id", "comp_known")
     env_names = t.environment.select("name")
-    months = _flag_join(t.deployment_month, env_names, "environment", "env_known")
     bad_status = ~F.coalesce(F.col("status").isin("N", "D"), F.lit(False))
     clash = (F.col("lo") != F.col("hi")) | (F.col("has_null") & F.col("lo").isNotNull())
 
     parts = [
         _grouped_rule(t.application, "application", "repeated_id", ["id"], repeated),
-        _count_rules(application, "application", {
-            "unknown_parent": F.col("parentid").isNotNull() & ~F.col("parent_known"),
+        _count_rules(t.application, "application", {
             "null_created": F.col("created").isNull(),
             "bad_status": bad_status,
         }),
+        _reference_rules(t.application, "application", {"parentid": (app_ids, "parent_known")}, {
+            "unknown_parent": F.col("parentid").isNotNull() & ~F.col("parent_known"),
+        }),
         _grouped_rule(t.deployment, "deployment", "repeated_id", ["deploymentid"], repeated),
-        _count_rules(deployment, "deployment", {
+        _count_rules(t.deployment, "deployment", {
             "nonpositive_id": F.col("deploymentid") <= 0,
             "null_appid": F.col("appid").isNull(),
+            "null_startts": F.col("startts").isNull(),
+        }),
+        _reference_rules(t.deployment, "deployment",
+                         {"appid": (app_ids, "app_known"), "envid": (env_ids, "env_known")}, {
             "unknown_app": F.col("appid").isNotNull() & ~F.col("app_known"),
             "unknown_env": F.col("envid").isNull() | ~F.col("env_known"),
-            "null_startts": F.col("startts").isNull(),
         }),
         _grouped_rule(t.component, "component", "repeated_id", ["id"], repeated),
         _count_rules(t.component, "component", {"bad_status": bad_status}),
         _grouped_rule(t.application_component, "application_component", "repeated_link", ["appid", "compid"], repeated),
-        _count_rules(links, "application_component", {
+        _reference_rules(t.application_component, "application_component",
+                         {"appid": (app_ids, "app_known"), "compid": (comp_ids, "comp_known")}, {
             "unknown_app": ~F.col("app_known"),
             "unknown_component": ~F.col("comp_known"),
         }),
         _grouped_rule(t.component_metric, "component_metric", "repeated_row", ["id", "name", "value"], repeated),
         _grouped_rule(t.component_metric, "component_metric", "conflict", ["id", "name"], F.coalesce(clash, F.lit(False))),
-        _count_rules(metrics, "component_metric", {"unknown_component": ~F.col("comp_known")}),
-        _count_rules(months, "deployment_month", {
+        _reference_rules(t.component_metric, "component_metric", {"id": (comp_ids, "comp_known")},
+                         {"unknown_component": ~F.col("comp_known")}),
+        _count_rules(t.deployment_month, "deployment_month", {
             "null_key": (F.col("parentid").isNull() | F.col("application").isNull()
                          | F.col("environment").isNull() | F.col("monthly").isNull()),
+        }),
+        _reference_rules(t.deployment_month, "deployment_month", {"environment": (env_names, "env_known")}, {
             "unknown_environment": F.col("environment").isNotNull() & ~F.col("env_known"),
         }),
     ]
