@@ -9,24 +9,30 @@ from cadence.functions.expressions import family_of, month_start
 from cadence.sources.tables import DeliveryTables
 
 
-def dated_deployments(t: DeliveryTables) -> DataFrame:
-    """Distinct deployment rows with a start time, a known version and a known environment.
-
-    Carries ``domainid``, ``environment`` (the name, possibly null) and
-    ``month``. Repeated deployment or application rows count once.
+def monthly_version_deployments(t: DeliveryTables) -> DataFrame:
+    """``(appid, domainid, environment, month, deployments)`` over distinct dated deployments.
+
+    Deployment rows with a start time, a known version and a known
+    environment; repeated rows count once. Rows are counted per version,
+    environment id and month before the joins, so a version holding a large
+    share of all deployments reaches them as one row per environment and
+    month, and the joins shuffle only those counts. ``environment`` is the
+    name and may be null.
     """
     deployments = t.deployment.where(F.col("startts").isNotNull()).distinct()
+    counted = (deployments.groupBy("appid", "envid", month_start(F.col("startts")).alias("month"))
+               .agg(F.count(F.lit(1)).alias("deployments")))
     versions = t.application.select(F.col("id").alias("app_key"), "domainid").distinct()
     envs = t.environment.select(F.col("id").alias("env_key"), F.col("name").alias("environment"))
-    return (deployments.join(versions, deployments.appid == versions.app_key)
-            .join(envs, deployments.envid == envs.env_key)
-            .select("deploymentid", "appid", "domainid", "environment", month_start(F.col("startts")).alias("month")))
+    return (counted.join(versions, counted.appid == versions.app_key)
+            .join(envs, counted.envid == envs.env_key)
+            .select("appid", "domainid", "environment", "month", "deployments"))
 
 
 def domain_monthly_deployments(t: DeliveryTables) -> DataFrame:
     """``(domainid, environment, month, deployments, versions)`` over the whole portfolio."""
-    return (dated_deployments(t).groupBy("domainid", "environment", "month")
-            .agg(F.count(F.lit(1)).alias("deployments"), F.countDistinct("appid").alias("versions")))
+    return (monthly_version_deployments(t).groupBy("domainid", "environment", "month")
+            .agg(F.sum("deployments").cast("long").alias("deployments"), F.countDistinct("appid").alias("versions")))
 
 
 def distinct_versions_deployed_approx(t: DeliveryTables, lg_config_k: int = 14) -> DataFrame:
@@ -37,7 +43,7 @@ def distinct_versions_deployed_approx(t: DeliveryTables, lg_config_k: int = 14)
     it holds. Small groups stay in the sketch's exact list mode; at 14 the
     relative standard error of large groups is about 0.8%.
     """
-    rows = dated_deployments(t).where(F.col("environment").isNotNull())
+    rows = monthly_version_deployments(t).where(F.col("environment").isNotNull())
     return (rows.groupBy("environment", "month")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("appid", lg_config_k)).alias("versions_approx")))
 
