@@ -97,10 +97,35 @@ def frequency_series(deployment_month: DataFrame, families: DataFrame | None = N
     return pair_months(monthly_counts(family_rows(deployment_month, families)))
 
 
-def reconcile_months(supplied: DataFrame, derived: DataFrame) -> DataFrame:
-    """Keys whose supplied and derived monthly counts differ (a missing side is 0)."""
+def derived_monthly_counts(t: DeliveryTables) -> DataFrame:
+    """:func:`monthly_counts` of :func:`derive_deployment_month`, without building the extract.
+
+    Distinct deployment rows are counted per version, environment id and
+    month first, and only those counts are joined to versions and
+    environments, so a version with a large share of the deployments is one
+    row per environment and month by the time it meets a join.
+    """
+    counted = (t.deployment.distinct()
+               .groupBy("appid", "envid", month_start(F.col("startts")).alias("month"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    versions = t.application.select(
+        F.col("id").alias("app_key"), F.col("name").alias("application"),
+        family_of(F.col("id"), F.col("parentid")).alias("scope")).distinct()
+    envs = t.environment.select(F.col("id").alias("env_key"), F.col("name").alias("environment"))
+    keyed = (counted.join(versions, counted.appid == versions.app_key)
+             .join(envs, counted.envid == envs.env_key)
+             .where(F.col("scope").isNotNull() & F.col("environment").isNotNull() & F.col("month").isNotNull()))
+    return keyed.groupBy(*COUNT_KEYS).agg(F.sum("n").cast("long").alias("frequency"))
+
+
+def reconcile_months(supplied: DataFrame, derived_counts: DataFrame) -> DataFrame:
+    """Keys whose supplied and derived monthly counts differ (a missing side is 0).
+
+    ``derived_counts`` are counts keyed like :func:`monthly_counts`, such as
+    :func:`derived_monthly_counts`.
+    """
     left = monthly_counts(supplied).withColumnRenamed("frequency", "supplied")
-    right = monthly_counts(derived).withColumnRenamed("frequency", "derived")
+    right = derived_counts.withColumnRenamed("frequency", "derived")
     both = left.join(right, COUNT_KEYS, "full_outer").select(
         *COUNT_KEYS,
         F.coalesce(F.col("supplied"), F.lit(0)).alias("supplied"),

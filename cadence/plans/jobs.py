@@ -89,7 +89,7 @@ def deployment_frequency_for_app(spark: SparkSession, source: str, appid: int) -
 
 def deployment_month_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
-    return frequency.reconcile_months(t.deployment_month, frequency.derive_deployment_month(t))
+    return frequency.reconcile_months(t.deployment_month, frequency.derived_monthly_counts(t))
 
 
 def frequency_wide_matrix(spark: SparkSession, source: str) -> DataFrame:

@@ -64,12 +64,22 @@ def test_every_scope_numbers_rows_from_one(tables):
     assert per_scope.where("lo != 1 OR hi != n OR d != n").count() == 0
 
 
-def test_pair_picks_equal_history_picks(spark, data_dir):
+@pytest.fixture(scope="module")
+def odd(spark, data_dir):
     candidates = [os.path.join(data_dir, "odd"), os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")]
-    odd = next((c for c in candidates if os.path.isdir(c)), None)
-    if odd is None:
+    folder = next((c for c in candidates if os.path.isdir(c)), None)
+    if folder is None:
         pytest.skip("no odd tables beside the scale folders")
-    t = load_tables(spark, odd)
+    return load_tables(spark, folder)
+
+
+def test_derived_counts_equal_counts_of_the_extract(odd):
+    assert multiset(frequency.derived_monthly_counts(odd)) == \
+        multiset(frequency.monthly_counts(frequency.derive_deployment_month(odd)))
+
+
+def test_pair_picks_equal_history_picks(odd):
+    t = odd
     assert multiset(lead_time.pair_picks(t)) == multiset(lead_time.deployment_picks(lead_time.history_rows(t)))
     name = "Realm.Platform.Shared.runtime-lib"
     assert multiset(lead_time.pair_picks(t, name)) == \
