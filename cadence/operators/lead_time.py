@@ -177,35 +177,51 @@ def scope_axis(t: DeliveryTables, picks: DataFrame) -> DataFrame:
         "scope", "environment", F.col("env_rank").cast("int").alias("env_rank"))
 
 
-def lead_time_cells(t: DeliveryTables, appname: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """The report before its last projection, and each scope's environment axis.
-
-    Returns ``(cells, axis)``. ``cells`` has one row per scope, kept version
-    and axis environment, with ``days`` zero-filled and ``observed`` telling
-    whether the version has a latest deployment there. A version is kept when
-    its rounded lead times sum to more than 0; the sum is exact because it
-    adds whole hundredths.
+def lead_time_rows(t: DeliveryTables, appname: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(versions, axes)``: the kept versions and each scope's environment axis.
+
+    ``versions`` is ``(scope, application, cells)``, one row per kept version
+    with a map from environment name to lead time in whole hundredths of a
+    day. A version is kept when its rounded lead times sum to more than 0;
+    the sum is exact because it adds whole hundredths. ``axes`` is ``(scope,
+    axis)``, the scope's ``(env_rank, environment)`` entries in display order,
+    including environments whose versions were all removed.
     """
     picks = pair_picks(t, appname)
     latest = latest_from_picks(picks)
-    axis = scope_axis(t, picks)
     per_version = (latest
                    .groupBy("scope", "application")
                    .agg(F.map_from_entries(F.collect_list(F.struct("environment", "hundredths"))).alias("cells"),
                         F.sum("hundredths").alias("total")))
-    kept = per_version.where(F.col("total") > 0)
-    axis_lists = axis.groupBy("scope").agg(
+    versions = per_version.where(F.col("total") > 0).select("scope", "application", "cells")
+    axes = scope_axis(t, picks).groupBy("scope").agg(
         F.array_sort(F.collect_list(F.struct("env_rank", "environment"))).alias("axis"))
-    grid = kept.join(axis_lists, "scope").select(
+    return versions, axes
+
+
+def version_days(cells: F.Column, environment: F.Column) -> F.Column:
+    """Days in a version's ``cells`` map for ``environment``; 0 where it has none."""
+    return F.coalesce(F.try_element_at(cells, environment), F.lit(0)).cast("double") / F.lit(100.0)
+
+
+def lead_time_cells(t: DeliveryTables, appname: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The report before its last projection, and each scope's environment axis.
+
+    Returns ``(cells, axes)`` (see :func:`lead_time_rows`). ``cells`` has one
+    row per scope, kept version and axis environment, with ``days``
+    zero-filled and ``observed`` telling whether the version has a latest
+    deployment there.
+    """
+    versions, axes = lead_time_rows(t, appname)
+    grid = versions.join(axes, "scope").select(
         "scope", "application", "cells", F.explode("axis").alias("slot"))
-    found = F.try_element_at("cells", F.col("slot.environment"))
     cells = grid.select(
         "scope", "application",
         F.col("slot.environment").alias("environment"),
         F.col("slot.env_rank").alias("env_rank"),
-        (F.coalesce(found, F.lit(0)).cast("double") / F.lit(100.0)).alias("days"),
-        found.isNotNull().alias("observed"))
-    return cells, axis
+        version_days(F.col("cells"), F.col("slot.environment")).alias("days"),
+        F.try_element_at("cells", F.col("slot.environment")).isNotNull().alias("observed"))
+    return cells, axes
 
 
 def lead_time(t: DeliveryTables, appname: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.expressions import json_string, lenient_number, month_label
+from cadence.operators.lead_time import version_days
 from cadence.operators.scorecard import rating_number, score_rating, sonar_rating
 
 # Documents returned when a request selects nothing, per report.
@@ -56,23 +57,21 @@ def frequency_series_export(pairs: DataFrame, axis: DataFrame) -> DataFrame:
     return rows.join(labels, "scope").select("scope", _document(F.col("columns"), F.col("rows")).alias("document"))
 
 
-def lead_time_series_export(cells: DataFrame, axis: DataFrame, scopes: DataFrame) -> DataFrame:
+def lead_time_series_export(versions: DataFrame, axes: DataFrame, scopes: DataFrame) -> DataFrame:
     """``(scope, document)``: environment labels and one days series per kept version.
 
-    ``cells`` and ``axis`` come from the lead-time report and ``scopes`` lists
-    every scope with history; a scope whose versions were all removed keeps
-    its labels and has no series.
+    ``versions`` and ``axes`` come from :func:`cadence.operators.lead_time.lead_time_rows`
+    and ``scopes`` lists every scope with history; a scope whose versions
+    were all removed keeps its labels and has no series. Each series reads a
+    version's map along its scope's axis, so the zero-filled grid is never
+    built.
     """
-    labels = axis.groupBy("scope").agg(
-        F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("env_rank", "environment"))),
-                              lambda e: e["environment"])).alias("columns"))
-    series = (cells.groupBy("scope", "application")
-              .agg(F.array_sort(F.collect_list(F.struct("env_rank", "days"))).alias("points")))
-    series = series.select(
+    labels = axes.select("scope", F.to_json(F.transform("axis", lambda e: e["environment"])).alias("columns"))
+    days = F.transform("axis", lambda e: F.concat(F.lit(","), version_days(F.col("cells"), e["environment"])
+                                                  .cast("string")))
+    series = versions.join(axes, "scope").select(
         "scope", "application",
-        F.concat(F.lit("["), json_string(F.col("application")),
-                 F.concat_ws("", F.transform("points", lambda p: F.concat(F.lit(","), p["days"].cast("string")))),
-                 F.lit("]")).alias("fragment"))
+        F.concat(F.lit("["), json_string(F.col("application")), F.concat_ws("", days), F.lit("]")).alias("fragment"))
     rows = series.groupBy("scope").agg(
         _ordered_join(F.collect_list(F.struct("application", "fragment")), "fragment").alias("rows"))
     docs = scopes.select("scope").distinct().join(labels, "scope", "left").join(rows, "scope", "left")

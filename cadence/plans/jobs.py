@@ -166,9 +166,9 @@ def lead_time_wide_matrix(spark: SparkSession, source: str) -> DataFrame:
 def lead_time_series_export(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """One chart document per lead-time scope, also written as JSON lines."""
     t = _tables(spark, source)
-    cells, axis = lead_time.lead_time_cells(t)
+    versions, axes = lead_time.lead_time_rows(t)
     scopes = lead_time.pair_rows(t).select("scope").distinct()
-    docs = _stored(exports.lead_time_series_export(cells, axis, scopes), "lead_time_series_docs")
+    docs = _stored(exports.lead_time_series_export(versions, axes, scopes), "lead_time_series_docs")
     exports.write_documents(docs, destination or new_table_path(spark, "lead_time_series_json"))
     return docs
 
@@ -357,9 +357,9 @@ def report_request(spark: SparkSession, source: str, frequency_param: str | None
         if appname is None:
             docs = None
         else:
-            cells, axis = lead_time.lead_time_cells(t, appname)
+            versions, axes = lead_time.lead_time_rows(t, appname)
             scopes = lead_time.pair_rows(t, appname).select("scope").distinct()
-            docs = exports.lead_time_series_export(cells, axis, scopes)
+            docs = exports.lead_time_series_export(versions, axes, scopes)
     else:
         kind, empty = "scorecard", exports.EMPTY_SCORECARD
         if version is None:

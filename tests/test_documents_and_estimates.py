@@ -51,9 +51,9 @@ def test_frequency_documents_rebuilt_from_long_report(tables):
 
 
 def test_lead_time_documents_rebuilt_from_long_report(tables):
-    cells, axis = lead_time.lead_time_cells(tables)
+    versions, axes = lead_time.lead_time_rows(tables)
     scopes = lead_time.history_rows(tables).select("scope").distinct()
-    docs = parsed(exports.lead_time_series_export(cells, axis, scopes))
+    docs = parsed(exports.lead_time_series_export(versions, axes, scopes))
     report = lead_time.lead_time(tables).collect()
     labels, days = defaultdict(dict), defaultdict(lambda: defaultdict(dict))
     for r in report:

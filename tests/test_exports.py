@@ -24,9 +24,9 @@ def test_frequency_document(golden):
 
 
 def test_lead_time_documents(golden):
-    cells, axis = lead_time.lead_time_cells(golden)
+    versions, axes = lead_time.lead_time_rows(golden)
     scopes = lead_time.history_rows(golden).select("scope").distinct()
-    docs = {r.scope: json.loads(r.document) for r in exports.lead_time_series_export(cells, axis, scopes).collect()}
+    docs = {r.scope: json.loads(r.document) for r in exports.lead_time_series_export(versions, axes, scopes).collect()}
     assert docs["shop"]["columns"] == ["dev", "test", "prod"]
     assert docs["shop"]["data"] == [["shop", 1.5, 0.0, 0.0], ["shop;10", 0.12, 0.13, 0.0], ["shop;2", 2.0, 3.0, 60.0]]
     assert docs["blog"] == {"domain": "", "columns": ["edge"], "data": [["blog", 31.0]]}
