@@ -93,7 +93,7 @@ def deployment_month_reconciliation(spark: SparkSession, source: str) -> DataFra
 
 
 def frequency_wide_matrix(spark: SparkSession, source: str) -> DataFrame:
-    return wide.frequency_wide(frequency.deployment_frequency(_tables(spark, source).deployment_month))
+    return wide.frequency_wide(*frequency.frequency_series(_tables(spark, source).deployment_month))
 
 
 def frequency_series_export(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
@@ -160,7 +160,7 @@ def lead_time_percentiles_approx(spark: SparkSession, source: str) -> DataFrame:
 
 def lead_time_wide_matrix(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
-    return wide.lead_time_wide(lead_time.lead_time(t), environment_names(t))
+    return wide.lead_time_wide(*lead_time.lead_time_rows(t), environment_names(t))
 
 
 def lead_time_series_export(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:

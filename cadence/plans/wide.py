@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.operators.lead_time import version_days
+
 
 def unique_labels(names: list[str], prefix: str = "") -> list[str]:
     """Column labels for ``names``, unique even where Spark ignores case.
@@ -28,32 +30,39 @@ def unique_labels(names: list[str], prefix: str = "") -> list[str]:
     return labels
 
 
-def frequency_wide(report: DataFrame) -> DataFrame:
+def frequency_wide(pairs: DataFrame, axis: DataFrame) -> DataFrame:
     """``(scope, application, environment, <yyyy-MM>...)``: one count column per month.
 
+    ``pairs`` and ``axis`` come from :func:`cadence.operators.frequency.pair_months`.
     A month on the family's axis holds a count (0 when none); a month outside
-    that family's axis is null.
+    that family's axis is null. Each column reads the pair's month map, so no
+    zero-filled grid is built or regrouped.
     """
-    months = [r["month"] for r in report.select("month").distinct().orderBy("month").collect()]
-    keyed = report.withColumn("month_key", F.date_format("month", "yyyy-MM"))
-    labels = [m.strftime("%Y-%m") for m in months]
-    return (keyed.groupBy("scope", "application", "environment")
-            .pivot("month_key", labels).agg(F.first("frequency")))
+    months = [r["month"] for r in axis.select(F.explode("months").alias("month")).distinct().orderBy("month").collect()]
+    joined = pairs.join(axis, "scope")
+    columns = [F.when(F.array_contains("months", F.lit(m)),
+                      F.coalesce(F.try_element_at("by_month", F.lit(m)), F.lit(0)).cast("long")).alias(m.strftime("%Y-%m"))
+               for m in months]
+    return joined.select("scope", "application", "environment", *columns)
+
+
+def _on_axis(name: str) -> F.Column:
+    """Whether environment ``name`` is on the row's scope axis."""
+    return F.exists("axis", lambda e: e["environment"] == F.lit(name))
 
 
-def lead_time_wide(report: DataFrame, environment_names: list[str]) -> DataFrame:
+def lead_time_wide(versions: DataFrame, axes: DataFrame, environment_names: list[str]) -> DataFrame:
     """``(scope, application, <environment>...)``: one days column per environment.
 
+    ``versions`` and ``axes`` come from :func:`cadence.operators.lead_time.lead_time_rows`;
     ``environment_names`` are in display order. An environment on the scope's
     axis holds days (0.0 when the version was not deployed there); one outside
     it is null.
     """
-    labels = unique_labels(environment_names)
-    ranked = report.join(
-        report.sparkSession.createDataFrame(list(enumerate(environment_names)), "slot int, environment string"),
-        "environment")
-    wide = ranked.groupBy("scope", "application").pivot("slot", list(range(len(labels)))).agg(F.first("days"))
-    return wide.select("scope", "application", *[F.col(f"`{i}`").alias(label) for i, label in enumerate(labels)])
+    joined = versions.join(axes, "scope")
+    columns = [F.when(_on_axis(name), version_days(F.col("cells"), F.lit(name))).alias(label)
+               for name, label in zip(environment_names, unique_labels(environment_names))]
+    return joined.select("scope", "application", *columns)
 
 
 def environment_flag_columns(flags: DataFrame, environment_names: list[str]) -> DataFrame:

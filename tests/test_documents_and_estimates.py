@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadence import load_tables
 from cadence.operators import environments, families, frequency, lead_time, portfolio, scorecard
-from cadence.plans import exports, jobs
+from cadence.plans import exports, jobs, wide
 from cadence.sources.maintenance import ingest_delivery_tables
 from cadence.sources.schemas import TABLE_NAMES
 
@@ -184,3 +184,24 @@ def test_scorecard_for_one_version_is_its_slice(spark, sf_dir, tables):
     root = tables.application.where("parentid IS NULL AND status = 'N'").agg({"id": "min"}).first()[0]
     for appid, scope in ((6, "siblings:1"), (root, f"root:{root}")):
         assert same_rows(jobs.compliance_scorecard_for_app(spark, sf_dir, appid), full.where(f"scope = '{scope}'"))
+
+
+def test_wide_forms_hold_the_long_reports(tables):
+    long_frequency = {(r.scope, r.application, r.environment, r.month.strftime("%Y-%m")): r.frequency
+                      for r in frequency.deployment_frequency(tables.deployment_month).collect()}
+    matrix = wide.frequency_wide(*frequency.frequency_series(tables.deployment_month))
+    months = matrix.columns[3:]
+    assert months == sorted({k[3] for k in long_frequency})
+    rows = matrix.collect()
+    assert len(rows) == len({k[:3] for k in long_frequency})
+    for r in rows:
+        for m in months:
+            assert r[m] == long_frequency.get((r.scope, r.application, r.environment, m)), (r.scope, m)
+    names = [r.environment for r in environments.environment_order(tables).orderBy("env_rank").collect()]
+    long_days = {(r.scope, r.application, r.environment): r.days for r in lead_time.lead_time(tables).collect()}
+    lead = wide.lead_time_wide(*lead_time.lead_time_rows(tables), names).collect()
+    assert len(lead) == len({k[:2] for k in long_days})
+    labels = wide.unique_labels(names)
+    for r in lead:
+        for name, label in zip(names, labels):
+            assert r[label] == long_days.get((r.scope, r.application, name)), (r.scope, name)

@@ -65,10 +65,10 @@ def test_display_cells(golden):
 
 
 def test_wide_forms(golden):
-    report = frequency.deployment_frequency(golden.deployment_month)
-    matrix = wide.frequency_wide(report).where("scope = 1 AND application = 'shop;2' AND environment = 'dev'").first()
+    pairs, axis = frequency.frequency_series(golden.deployment_month)
+    matrix = wide.frequency_wide(pairs, axis).where("scope = 1 AND application = 'shop;2' AND environment = 'dev'").first()
     assert (matrix["2024-01"], matrix["2024-02"], matrix["2024-03"]) == (2, None, 0)
-    lead = wide.lead_time_wide(lead_time.lead_time(golden), ["dev", "test", "prod", "edge"])
+    lead = wide.lead_time_wide(*lead_time.lead_time_rows(golden), ["dev", "test", "prod", "edge"])
     row = lead.where("application = 'shop;2'").first()
     assert (row["dev"], row["test"], row["prod"], row["edge"]) == (2.0, 3.0, 60.0, None)
     assert wide.unique_labels(["Prod", "prod", "qa"]) == ["Prod", "prod#2", "qa"]
