@@ -1,4 +1,8 @@
-"""Each query with SQL stating its result, compared with that SQL run in DuckDB."""
+"""Each query with SQL stating its result, compared with that SQL run in DuckDB.
+
+The comparison runs at sf0.01 and on the odd tables (nulls, repeated rows and keys,
+dangling references).
+"""
 
 import datetime
 import math
@@ -56,3 +60,37 @@ def test_query_matches_its_sql(spark, duck, sf_dir, name):
     got = rows_of(result.collect())
     assert len(got) == len(expected_rows)
     assert got == expected_rows
+
+
+# Reports built on the scorecard: the odd tables hold an active, in-scope component
+# with two values for recognised metrics, which must stop them.
+STOPPED_BY_CONFLICT = {"compliance_scorecard_report", "domain_compliance_summary", "rating_summary",
+                       "scorecard_ratings"}
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_dir):
+    candidates = [os.path.join(data_dir, "odd"), os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")]
+    folder = next((c for c in candidates if os.path.isdir(c)), None)
+    if folder is None:
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(odd_dir, name + '.parquet')}')")
+    return con
+
+
+@pytest.mark.parametrize("name", ORACLES)
+def test_query_matches_its_sql_on_odd_tables(spark, odd_duck, odd_dir, name):
+    job = getattr(jobs, name)
+    if name in STOPPED_BY_CONFLICT:
+        with pytest.raises(Exception, match="conflicting values"):
+            job(spark, odd_dir).collect()
+        return
+    sql = resources.files("cadence.operators").joinpath(f"{name}.sql").read_text()
+    assert rows_of(job(spark, odd_dir).collect()) == rows_of(odd_duck.execute(sql).fetchall())
