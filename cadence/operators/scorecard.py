@@ -125,9 +125,14 @@ def compliance_scorecard(t: DeliveryTables, scopes: DataFrame | None = None) ->
     """The compliance scorecard of every scope, or of the scopes in ``scopes``.
 
     Rows are numbered within each scope (``row_no``) by natural version order
-    descending, then component name descending.
+    descending, then component name descending. With ``scopes``, only the
+    metric rows of those scopes' components are read into the summary.
     """
-    summary = quality_values(component_metric_summary(t.component_metric))
+    metric_rows = t.component_metric
+    if scopes is not None:
+        wanted = scope_members(t, scopes).select(F.col("compid").alias("id")).distinct()
+        metric_rows = metric_rows.join(wanted, "id", "left_semi")
+    summary = quality_values(component_metric_summary(metric_rows))
     members = scope_members(t, scopes).join(summary, "compid")
     checked = conflict_guard(members)
     defaults = scope_flag_reports(checked).select(
