@@ -1,4 +1,4 @@
-"""Numbering rows within groups when one group may hold a large share of rows.
+"""Numbering rows, and reading the previous row, within groups when one group may hold a large share of rows.
 
 A ``row_number().over(Window.partitionBy(group))`` sends every row of a group
 to one task. That is fine while groups are bounded, so the group sizes are
@@ -8,7 +8,8 @@ range-partitioned on (group, order) and checkpointed once to the shared
 folder, so a hot group spreads over several partitions; each partition
 numbers its own rows and adds the count of the group's rows in earlier
 partitions. Equal sort keys always share a range partition, so ties are
-ranked correctly either way.
+ranked correctly either way. Previous-row values work the same way, with
+the last row of each group and partition carried to the next partition.
 """
 
 from __future__ import annotations
