@@ -5,6 +5,8 @@ import os
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cadence import load_tables
@@ -71,3 +73,17 @@ def test_rollbacks_and_gaps_by_hand(spark):
     events = {r.deploymentid: (r.previous_deploymentid, r.previous_application, r.hours_to_rollback)
               for r in sequences.rollback_events(deployments).collect()}
     assert events == {4: (3, "svc;10", 684.0), 6: (5, "svc;3", 6.0)}
+
+
+@settings(max_examples=60, deadline=None)
+@given(prefix=st.text(alphabet="ab.;-", max_size=6),
+       numbers=st.tuples(st.integers(0, 10**30), st.integers(0, 10**30)),
+       zeros=st.tuples(st.integers(0, 3), st.integers(0, 3)),
+       suffix=st.text(alphabet="ab;-", max_size=4))
+def test_exact_version_key_compares_numbers_as_integers(spark, prefix, numbers, zeros, suffix):
+    left, right = (f"{prefix}{'0' * z}{n}{suffix}" for n, z in zip(numbers, zeros))
+    keys = spark.createDataFrame([(left, right)], "a string, b string").select(
+        exact_version_key(F.col("a")).alias("a"), exact_version_key(F.col("b")).alias("b")).first()
+    a, b = numbers
+    assert (keys.a < keys.b) == (a < b)
+    assert (keys.a == keys.b) == (a == b)
