@@ -70,8 +70,8 @@ def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes of distinct texts linked by similarity: ``key`` and ``class``, for those with any link.
 
     ``sketches`` holds ``key``, ``size`` and ``sketch`` of each distinct text, ``texts`` their ``key`` and ``text``.
-    Groups whose texts are all in one class are done; the others go on without their leader, each
-    time split by one more sketch, until no group is left.
+    Groups whose texts are all in one class are done; the others go on without their leader, split by
+    one more sketch, then by two more, and so on, until no group is left or all sketches are used.
     """
     spread = sketches.select("key", "size", F.posexplode("sketch").alias("slot", "value"))
     spread = spread.select("key", "size", "slot", F.xxhash64("slot", "value").alias("bucket"))
@@ -80,7 +80,9 @@ def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     members = (spread.drop("n").join(spread.groupBy("key").agg(F.sum("n").alias("weight")), "key")
                .withColumn("class", F.col("key")))
     classes = spread.select("key", F.col("key").alias("class")).distinct()
-    for level in range(1, SKETCHES + 1):
+    level, used = 0, 1
+    while used <= SKETCHES:
+        level += 1
         members = stored(_led(members), "sketch_groups")
         if members.isEmpty():
             break
@@ -96,10 +98,11 @@ def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
             return found.withColumn("class", F.coalesce("component", "class")).drop("component")
 
         classes = renamed(classes)
-        next_value = F.get("sketch", (F.col("slot") + level) % SKETCHES)
+        more = [F.get("sketch", (F.col("slot") + used + i) % SKETCHES) for i in range(level)]
+        used += level
         members = (renamed(members.where(F.col("key") != F.col("leader.key")).drop("leader"))
                    .join(sketches.select("key", "sketch"), "key")
-                   .withColumn("bucket", F.xxhash64("bucket", next_value)).drop("sketch"))
+                   .withColumn("bucket", F.xxhash64("bucket", *more)).drop("sketch"))
     return classes
 
 
