@@ -22,7 +22,7 @@ from cadence.llm.tables import with_fields
 UNDETERMINED = "und"
 LONGEST_PIECE = 6
 LONGEST_WORD = 32  # longer runs of letters are read in stretches of this many
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 2_500
 _LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -117,15 +117,18 @@ class LanguageModel:
 
     def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and posterior probability of each text, over all its words."""
-        found = [_LETTERS.findall(t.lower()) if t else [] for t in texts]
-        index = {w: i for i, w in enumerate(set().union(*found))} if found else {}
+        index: dict[str, int] = {}
+        found = []
+        for text in texts:
+            words = _LETTERS.findall(text.lower()) if text else []
+            found.append(np.fromiter([index.setdefault(w, len(index)) for w in words], np.int32, len(words)))
         labels, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         if not index or not self.languages:
             return labels, scores
         table = self.word_scores(list(index))
         for i, words in enumerate(found):
-            if words:
-                log = table[np.fromiter(map(index.__getitem__, words), np.int64, len(words))].sum(0) + self.priors
+            if len(words):
+                log = table[words].sum(0) + self.priors
                 best = int(log.argmax())
                 labels[i], scores[i] = self.languages[best], 1.0 / np.exp(log - log[best]).sum()
         return labels, scores

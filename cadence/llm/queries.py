@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Toxicity of every document and its offending sentences; a fifth of the labels is held out."""
     docs = read(spark, source, "documents").select("doc_id", "text")
     labels = read(spark, source, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.join(labels, "doc_id").where(fold("doc_id", 5) != 0))
+    model = toxicity.fit(toxicity.labelled_sample(docs, labels.where(fold("doc_id", 5) != 0)))
     return toxicity.assess(docs, model).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "offending")

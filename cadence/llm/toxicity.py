@@ -16,20 +16,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.tables import with_fields
+from cadence.llm.tables import stored, with_fields
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def telling_words(docs: DataFrame, most: int = 300, least_texts: int = 5, lift: float = 3.0) -> list[str]:
+def telling_words(texts: DataFrame, most: int = 300, least_texts: int = 5, lift: float = 3.0) -> list[str]:
     """Words that toxic texts hold at least ``lift`` times as often as all texts do.
 
-    ``docs`` has ``text`` and ``toxic`` (0 or 1). Every distinct text counts once, so repeated documents
+    ``texts`` has ``text`` and ``toxic`` (0 or 1), each text once, so that repeated documents
     lend their words no weight. The ``most`` with the strongest association are kept.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    texts = docs.withColumn("key", F.xxhash64("text")).dropDuplicates(["key"])
     size = texts.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
     if not size["n"] or not size["toxic"]:
         return []
@@ -92,13 +91,24 @@ def _train(bags: list[list[list[int]]], labels: np.ndarray, words: int, steps: i
     return theta[:-1], float(theta[-1]), leak
 
 
-def fit(docs: DataFrame, most_bags: int = 20_000) -> ToxicityModel:
-    """Learn from ``text`` and the document label ``toxic`` (0 or 1); rows without either are left out.
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``most`` labelled documents, chosen by a hash of their ``doc_id``.
 
-    The telling words come from all rows. The sentence model is fitted to a bounded sample of at most
-    ``most_bags`` distinct texts, chosen by hash. Without labelled rows every text scores near 0.
+    ``labels`` has ``doc_id`` and ``toxic``. The chosen ids are few enough to send to every task, so
+    the documents are read where they lie.
     """
-    rows = docs.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
+    chosen = (labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().distinct()
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
+def fit(sample: DataFrame) -> ToxicityModel:
+    """Learn from ``text`` and the document label ``toxic`` (0 or 1) of a bounded sample.
+
+    Rows without either are left out; without labelled rows every text scores near 0.
+    """
+    rows = stored(sample.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
+                  .withColumn("key", F.xxhash64("text")).dropDuplicates(["key"]), "toxicity_sample")
     words = telling_words(rows)
     blank = ToxicityModel({w: i for i, w in enumerate(words)}, np.zeros(len(words)), -10.0, 1e-3)
     if not words:
@@ -108,9 +118,8 @@ def fit(docs: DataFrame, most_bags: int = 20_000) -> ToxicityModel:
         return pd.Series([[s for *_, s in blank.sentences(t)] for t in texts], dtype=object)
 
     known = F.pandas_udf(bags, "array<array<int>>")
-    sample = (rows.select(known("text").alias("bag"), "toxic", F.xxhash64("text").alias("key"))
-              .dropDuplicates(["key"]).orderBy("key").limit(most_bags).toArrow())
-    weights, intercept, leak = _train(sample["bag"].to_pylist(), np.array(sample["toxic"].to_pylist()), len(words))
+    found = rows.select(known("text").alias("bag"), "toxic").toArrow()
+    weights, intercept, leak = _train(found["bag"].to_pylist(), np.array(found["toxic"].to_pylist()), len(words))
     return ToxicityModel(blank.words, weights, intercept, leak)
 
 

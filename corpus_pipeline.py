@@ -18,8 +18,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Texts that are null or have no letter, and those that no language clearly explains best, go.
     """
-    found = language.identify(docs.withColumnRenamed("score", "_score") if "score" in docs.columns else docs,
-                              language.fit(docs, vocabulary()))
+    found = language.identify(docs, language.fit(docs, vocabulary()))
     kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
@@ -27,7 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the model of the labelled ones doesn't find toxic."""
     labels = read(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(toxicity.labelled_sample(docs, labels))
     return toxicity.assess(docs, model).where(F.col("score") < 0.5).select(*docs.columns)
 
 
