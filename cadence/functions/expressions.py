@@ -46,32 +46,37 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("SECOND", start, end)
 
 
-def rounded_quotient(num: Column, den: Column) -> Column:
+def rounded_quotient(num: Column, den: Column, kind: str = "long") -> Column:
     """``num / den`` rounded half to even to a whole number, exactly.
 
     Both sides are integers; the rounding works on the integer remainder, so
     no floating-point error can move a value across a half. Null if ``den``
-    is 0 or either side is null.
+    is 0 or either side is null. ``kind`` is the integer type to work in.
     """
-    n = num.cast("long")
-    d = den.cast("long")
+    n = num.cast(kind)
+    d = den.cast(kind)
     an = F.abs(n)
     ad = F.abs(d)
     rem = F.pmod(an, ad)
-    quot = ((an - rem) / ad).cast("long")
+    quot = ((an - rem) / ad).cast(kind)
     twice = rem * F.lit(2)
     bump = F.when((twice > ad) | ((twice == ad) & (F.pmod(quot, F.lit(2)) == 1)), 1).otherwise(0)
     sign = F.when((n < 0) != (d < 0), -1).otherwise(1)
     return F.when(d != 0, sign * (quot + bump))
 
 
+# Holds a hundred times the sum of any two counts.
+WIDE_COUNT = "decimal(25,0)"
+
+
 def percent(num: Column, den: Column) -> Column:
     """``100 * num / den`` as a whole-number double, rounded half to even.
 
     A zero divisor gives 0 when the numerator is not 0, and null when both are
     0. There is no cap, and negative values are kept.
     """
-    return (F.when(den != 0, rounded_quotient(num * F.lit(100), den).cast("double"))
+    hundredfold = num.cast(WIDE_COUNT) * F.lit(100)
+    return (F.when(den != 0, rounded_quotient(hundredfold, den, WIDE_COUNT).cast("double"))
             .when(num != 0, F.lit(0.0)))
 
 

@@ -68,7 +68,7 @@ def version_order(application: DataFrame) -> DataFrame:
     return rank_within(names, ["scope"], [F.col("sort_key").desc()], "version_rank", method="rank")
 
 
-def family_root_closure(application: DataFrame, max_rounds: int = 64) -> DataFrame:
+def family_root_closure(application: DataFrame) -> DataFrame:
     """``(appid, root_id, root_name, depth, state)``: each version's ultimate root.
 
     Parent links of any depth are followed by pointer jumping: every round
@@ -95,9 +95,7 @@ def family_root_closure(application: DataFrame, max_rounds: int = 64) -> DataFra
         F.when(is_root, F.lit(0)).alias("depth"),
     ).checkpoint()
     open_count = state.where(F.col("state") == "open").count()
-    rounds = 0
-    while open_count > 0 and rounds < max_rounds:
-        rounds += 1
+    while open_count > 0:
         ahead = state.select(*[F.col(c).alias(f"a_{c}") for c in ("id", "state", "anc", "dist", "root_id", "depth")])
         pending = state.where(F.col("state") == "open")
         settled = state.where(F.col("state") != "open")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.expressions import lenient_count, normalize_metric_name, percent
+from cadence.functions.expressions import WIDE_COUNT, lenient_count, normalize_metric_name, percent
 from cadence.functions.metric_names import FLAG_METRICS, RECOGNISED_METRICS, column_name
 
 METRIC_COLUMNS = [column_name(m) for m in RECOGNISED_METRICS]
@@ -46,14 +46,15 @@ def component_metric_summary(component_metric: DataFrame) -> DataFrame:
     and the sorted list ``conflict`` of metrics carrying two or more distinct
     values (a null value counts as one). Repeated rows change nothing.
 
-    Each component's distinct (name, value) pairs are gathered with one
-    hash-based ``collect_set`` (partial on every partition; a component has a
-    bounded number of metric rows), and the metric columns are read from that
+    Each component's distinct recognised (name, value) pairs are gathered with one
+    hash-based ``collect_set`` (partial on every partition; other names only mark the
+    component as present), and the metric columns are read from that
     array with higher-order functions.
     """
+    norm = normalize_metric_name(F.col("name"))
     rows = component_metric.select(
         F.col("id").alias("compid"),
-        F.struct(normalize_metric_name(F.col("name")).alias("norm"), F.col("value").alias("value")).alias("pair"))
+        F.when(is_recognised(norm), F.struct(norm.alias("norm"), F.col("value").alias("value"))).alias("pair"))
     grouped = rows.groupBy("compid").agg(F.collect_set("pair").alias("pairs"))
     values, reported, clashes = [], [], {}
     for metric in RECOGNISED_METRICS:
@@ -89,7 +90,7 @@ def quality_values(summary: DataFrame) -> DataFrame:
         F.when(F.col("job_triggered_by").contains("SCM"), "Y").otherwise("N").alias("git_trigger"),
         percent(committers, total_committers).alias("contributing_committers"),
         total_committers.alias("total_committers"),
-        percent(added + deleted, total_lines).alias("lines_changed"),
+        percent(added.cast(WIDE_COUNT) + deleted.cast(WIDE_COUNT), total_lines).alias("lines_changed"),
     )
 
 

@@ -1,15 +1,11 @@
 """Numbering rows, and reading the previous row, within groups when one group may hold a large share of rows.
 
-A ``row_number().over(Window.partitionBy(group))`` sends every row of a group
-to one task. That is fine while groups are bounded, so the group sizes are
-measured first (one partially aggregated count). When the largest group is
-within ``max_group_rows``, the plain window is used. Otherwise the rows are
-range-partitioned on (group, order) and checkpointed once to the shared
-folder, so a hot group spreads over several partitions; each partition
-numbers its own rows and adds the count of the group's rows in earlier
-partitions. Equal sort keys always share a range partition, so ties are
-ranked correctly either way. Previous-row values work the same way, with
-the last row of each group and partition carried to the next partition.
+A ``row_number().over(Window.partitionBy(group))`` sends every row of a group to one task. Here
+the rows are range-partitioned on (group, order) and checkpointed once to the shared folder, so a hot
+group spreads over several partitions; each partition numbers its own rows and adds the count of
+the group's rows in earlier partitions. Equal sort keys always share a range partition, so ties
+are ranked correctly. Previous-row values work the same way, with the last row of each group and
+partition carried to the next partition.
 """
 
 from __future__ import annotations
@@ -25,9 +21,6 @@ _PART = "_range_part"
 _LOCAL = "_local_rank"
 _OFFSET = "_rank_offset"
 
-# Largest group ranked inside a single task.
-MAX_GROUP_ROWS = 2_000_000
-
 
 def _ranker(method: str) -> Column:
     if method == "row_number":
@@ -37,15 +30,13 @@ def _ranker(method: str) -> Column:
     raise ValueError(f"unknown ranking method {method!r}")
 
 
-def largest_group(df: DataFrame, group: Sequence[str]) -> int:
-    """Rows in the largest group (0 for an empty frame)."""
-    row = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
-    return int(row[0] or 0) if row else 0
-
-
-def spread_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str,
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str,
                 method: str = "row_number") -> DataFrame:
-    """Rank within groups over range partitions, for groups too large for one task."""
+    """Add column ``name``: 1, 2, ... within each ``group`` by ``order``.
+
+    ``method`` is ``row_number`` (no ties) or ``rank`` (ties share the lowest
+    rank and the next rank skips). Group columns must not be null.
+    """
     shared_dir(df.sparkSession)
     keys = [F.col(g) for g in group]
     parted = df.repartitionByRange(*keys, *order).withColumn(_PART, F.spark_partition_id()).checkpoint()
@@ -60,33 +51,12 @@ def spread_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column], na
             .drop(_PART, _LOCAL, _OFFSET))
 
 
-def _group_bound(df: DataFrame, group: Sequence[str], sizes: DataFrame | None) -> int:
-    if sizes is None:
-        return largest_group(df, group)
-    return int((sizes.agg(F.max("n")).first() or [0])[0] or 0)
-
-
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str,
-                method: str = "row_number", max_group_rows: int = MAX_GROUP_ROWS,
-                sizes: DataFrame | None = None) -> DataFrame:
-    """Add column ``name``: 1, 2, ... within each ``group`` by ``order``.
-
-    ``method`` is ``row_number`` (no ties) or ``rank`` (ties share the lowest
-    rank and the next rank skips). Group columns must not be null.
-    ``sizes`` may hold the same ``group`` columns and ``n``, an upper bound of
-    each group's rows that is cheaper to compute than ``df`` itself.
-    """
-    _ranker(method)
-    bound = _group_bound(df, group, sizes)
-    if bound <= max_group_rows:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumn(name, _ranker(method).over(window).cast("int"))
-    return spread_rank(df, group, order, name, method)
-
-
-def spread_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str],
+def previous_within(df: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str],
                     prefix: str = "previous_") -> DataFrame:
-    """Previous-row values within groups over range partitions, for groups too large for one task.
+    """Add ``prefix + c`` for each of ``columns``: its value in the row before, within ``group``.
+
+    ``order`` names columns, ascending, that order each group totally (the first row of a group gets
+    nulls). Group columns must not be null.
 
     Each range partition takes its values from its own earlier rows; the first
     row of a group in a partition takes the last row of that group in the
@@ -109,19 +79,3 @@ def spread_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], c
         *df.columns,
         *[F.when(F.col(_LOCAL) == 1, F.col("_carry")[c]).otherwise(F.col(prefix + c)).alias(prefix + c)
           for c in columns])
-
-
-def previous_within(df: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str],
-                    prefix: str = "previous_", max_group_rows: int = MAX_GROUP_ROWS,
-                    sizes: DataFrame | None = None) -> DataFrame:
-    """Add ``prefix + c`` for each of ``columns``: its value in the row before, within ``group``.
-
-    ``order`` names columns, ascending, that order each group totally (the
-    first row of a group gets nulls). Group columns must not be null. As in
-    :func:`rank_within`, a plain window is used while the largest group (or
-    the bound in ``sizes``) is within ``max_group_rows``.
-    """
-    if _group_bound(df, group, sizes) <= max_group_rows:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return df.select("*", *[F.lag(c).over(window).alias(prefix + c) for c in columns])
-    return spread_previous(df, group, order, columns, prefix)

@@ -121,12 +121,13 @@ def conflict_guard(rows: DataFrame) -> DataFrame:
     return rows.where(F.when(F.size("conflict") > 0, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
 
 
-def compliance_scorecard(t: DeliveryTables, scopes: DataFrame | None = None) -> DataFrame:
+def compliance_scorecard(t: DeliveryTables, scopes: DataFrame | None = None, numbered: bool = True) -> DataFrame:
     """The compliance scorecard of every scope, or of the scopes in ``scopes``.
 
     Rows are numbered within each scope (``row_no``) by natural version order
     descending, then component name descending. With ``scopes``, only the
-    metric rows of those scopes' components are read into the summary.
+    metric rows of those scopes' components are read into the summary. Summaries that need no
+    ``row_no`` pass ``numbered=False``, which leaves the sort out.
     """
     metric_rows = t.component_metric
     if scopes is not None:
@@ -137,10 +138,10 @@ def compliance_scorecard(t: DeliveryTables, scopes: DataFrame | None = None) ->
     checked = conflict_guard(members)
     defaults = scope_flag_reports(checked).select(
         "scope", *[F.col(f"{f}_reported").alias(f"{f}_in_scope") for f in FLAGS])
-    in_scope_versions = active_versions(t.application)
+    versions = None
     if scopes is not None:
-        in_scope_versions = in_scope_versions.join(scopes.select("scope").distinct(), "scope", "left_semi")
-    versions = in_scope_versions.select("appid") if scopes is not None else None
+        versions = (active_versions(t.application).join(scopes.select("scope").distinct(), "scope", "left_semi")
+                    .select("appid"))
     lists = environment_lists(presence_of(t, versions), display_ranks(t.environment, t.env_order))
     flagged = checked.join(defaults, "scope").join(lists, "appid", "left")
     shaped = flagged.select(
@@ -149,11 +150,10 @@ def compliance_scorecard(t: DeliveryTables, scopes: DataFrame | None = None) ->
           for f in ("swagger", "readme", "license")],
         F.coalesce(F.col("environments"), F.array().cast("array<string>")).alias("environments"),
         natural_sort_key(F.col("application")).alias("sort_key"))
-    links_per_scope = (t.application_component.select("appid").join(in_scope_versions, "appid")
-                       .groupBy("scope").agg(F.count(F.lit(1)).alias("n")))
-    numbered = rank_within(shaped, ["scope"], [F.col("sort_key").desc(), F.col("component").desc()], "row_no",
-                           sizes=links_per_scope)
-    return numbered.select(*REPORT_COLUMNS)
+    if not numbered:
+        return shaped.drop("sort_key")
+    ranked = rank_within(shaped, ["scope"], [F.col("sort_key").desc(), F.col("component").desc()], "row_no")
+    return ranked.select(*REPORT_COLUMNS)
 
 
 def rating_number(value: F.Column) -> F.Column:

@@ -10,7 +10,7 @@ ran before it was rolled back.
 
 One version or family may hold a large share of all deployments, so the
 sequences are formed with :func:`cadence.operators.ranking.previous_within`,
-which spreads a very large sequence over range partitions instead of one
+which spreads a large sequence over range partitions instead of one
 task.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.expressions import (exact_version_key, family_of, micros_since_epoch, month_start,
                                            rounded_quotient)
-from cadence.operators.ranking import MAX_GROUP_ROWS, previous_within
+from cadence.operators.ranking import previous_within
 from cadence.sources.tables import DeliveryTables
 
 SEQUENCE_ORDER = ["startts", "deploymentid"]
@@ -49,11 +49,7 @@ def sequenced_deployments(t: DeliveryTables) -> DataFrame:
             .select("deploymentid", "appid", "application", "family", "envid", "environment", "startts"))
 
 
-def _sizes(deployments: DataFrame, group: list[str]) -> DataFrame:
-    return deployments.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-
-
-def deployment_gaps(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def deployment_gaps(deployments: DataFrame) -> DataFrame:
     """Days between consecutive deployments of each version to each environment.
 
     One row per deployment that has a predecessor in its (version,
@@ -63,8 +59,7 @@ def deployment_gaps(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
     hundredths of a day.
     """
     group = ["appid", "envid"]
-    seq = previous_within(deployments, group, SEQUENCE_ORDER, ["deploymentid", "startts"],
-                          max_group_rows=max_group_rows, sizes=_sizes(deployments, group))
+    seq = previous_within(deployments, group, SEQUENCE_ORDER, ["deploymentid", "startts"])
     gaps = seq.where(F.col("previous_deploymentid").isNotNull())
     micros = micros_since_epoch(F.col("startts")) - micros_since_epoch(F.col("previous_startts"))
     hundredths = rounded_quotient(micros, F.lit(HUNDREDTH_DAY_MICROS))
@@ -75,7 +70,7 @@ def deployment_gaps(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
         (hundredths.cast("double") / F.lit(100.0)).alias("gap_days"))
 
 
-def family_sequences(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def family_sequences(deployments: DataFrame) -> DataFrame:
     """Each deployment with the one before it in its family's sequence on its environment id.
 
     Adds ``version_key`` (:func:`exact_version_key` of the version name) and,
@@ -86,8 +81,7 @@ def family_sequences(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROW
     group = ["family", "envid"]
     keyed = deployments.withColumn("version_key", exact_version_key(F.col("application")))
     return previous_within(keyed, group, SEQUENCE_ORDER,
-                           ["deploymentid", "appid", "application", "startts", "version_key"],
-                           max_group_rows=max_group_rows, sizes=_sizes(deployments, group))
+                           ["deploymentid", "appid", "application", "startts", "version_key"])
 
 
 def is_rollback() -> F.Column:
@@ -95,7 +89,7 @@ def is_rollback() -> F.Column:
     return F.col("previous_version_key").isNotNull() & (F.col("version_key") < F.col("previous_version_key"))
 
 
-def rollback_counts(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def rollback_counts(deployments: DataFrame) -> DataFrame:
     """Deployments and rollbacks per family, environment and month.
 
     Within a family's sequence on one environment id, a deployment is a
@@ -104,12 +98,12 @@ def rollback_counts(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
     are ``(family, envid, environment, month, deployments, rollbacks)``, the
     month being that of the deployment's start.
     """
-    seq = family_sequences(deployments, max_group_rows)
+    seq = family_sequences(deployments)
     return (seq.groupBy("family", "envid", "environment", month_start(F.col("startts")).alias("month"))
             .agg(F.count(F.lit(1)).alias("deployments"), F.count_if(is_rollback()).alias("rollbacks")))
 
 
-def rollback_events(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def rollback_events(deployments: DataFrame) -> DataFrame:
     """Every rollback, with the deployment it undid and how long that one ran.
 
     ``(family, envid, environment, deploymentid, appid, application, deployed,
@@ -118,7 +112,7 @@ def rollback_events(deployments: DataFrame, max_group_rows: int = MAX_GROUP_ROWS
     exact time from the undone deployment's start to the rollback's start,
     rounded half to even to hundredths of an hour.
     """
-    seq = family_sequences(deployments, max_group_rows).where(is_rollback())
+    seq = family_sequences(deployments).where(is_rollback())
     micros = micros_since_epoch(F.col("startts")) - micros_since_epoch(F.col("previous_startts"))
     hundredths = rounded_quotient(micros, F.lit(HUNDREDTH_HOUR_MICROS))
     return seq.select(

@@ -8,8 +8,6 @@ return the written table; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from cadence.plans import exports, wide
 from cadence.plans.refresh import ChangeBatch, refresh_scorecard
 from cadence.session import new_table_path, write_table
 from cadence.sources import maintenance, quality
-from cadence.sources.tables import DeliveryTables, load_tables
+from cadence.sources.tables import DeliveryTables, has_table, load_tables, relation_path
 from cadence.streaming import deployments as streams
 
 
@@ -31,10 +29,9 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_table_path(df.sparkSession, name))
 
 
-def relation_path(source: str, name: str) -> str:
-    """Path of one relation's Parquet data under a source folder."""
-    path = os.path.join(source, f"{name}.parquet")
-    return path if os.path.exists(path) else os.path.join(source, name)
+def monthly_extract(spark: SparkSession, source: str, t: DeliveryTables) -> DataFrame:
+    """The supplied monthly extract, or the one derived from raw deployments where the source has none."""
+    return t.deployment_month if has_table(spark, source, "deployment_month") else frequency.derive_deployment_month(t)
 
 
 def environment_names(t: DeliveryTables) -> list[str]:
@@ -78,7 +75,13 @@ def derive_deployment_month(spark: SparkSession, source: str) -> DataFrame:
 
 def deployment_frequency_report(spark: SparkSession, source: str) -> DataFrame:
     """Zero-filled monthly counts of every family, stored as a long table."""
-    return _stored(frequency.deployment_frequency(_tables(spark, source).deployment_month), "deployment_frequency")
+    extract = monthly_extract(spark, source, _tables(spark, source))
+    return _stored(frequency.deployment_frequency(extract), "deployment_frequency")
+
+
+def deployment_frequency_without_extract(spark: SparkSession, source: str) -> DataFrame:
+    """The frequency report computed from raw deployments alone, whether or not there is an extract."""
+    return frequency.deployment_frequency(frequency.derive_deployment_month(_tables(spark, source)))
 
 
 def deployment_frequency_for_app(spark: SparkSession, source: str, appid: int) -> DataFrame:
@@ -218,16 +221,16 @@ def compliance_scorecard_for_app(spark: SparkSession, source: str, appid: int) -
 
 
 def scorecard_ratings(spark: SparkSession, source: str) -> DataFrame:
-    return scorecard.scorecard_ratings(scorecard.compliance_scorecard(_tables(spark, source)))
+    return scorecard.scorecard_ratings(scorecard.compliance_scorecard(_tables(spark, source), numbered=False))
 
 
 def rating_summary(spark: SparkSession, source: str) -> DataFrame:
-    report = scorecard.compliance_scorecard(_tables(spark, source))
+    report = scorecard.compliance_scorecard(_tables(spark, source), numbered=False)
     return scorecard.rating_summary(scorecard.scorecard_ratings(report))
 
 
 def domain_compliance_summary(spark: SparkSession, source: str) -> DataFrame:
-    return scorecard.domain_compliance_summary(scorecard.compliance_scorecard(_tables(spark, source)))
+    return scorecard.domain_compliance_summary(scorecard.compliance_scorecard(_tables(spark, source), numbered=False))
 
 
 def scorecard_record_export(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
@@ -313,16 +316,16 @@ def merge_deployments(spark: SparkSession, target: DataFrame, batch: DataFrame)
 def deployment_frequency_stream(spark: SparkSession, source: str) -> DataFrame:
     """Stream the deployments at ``source`` into running monthly counts; return the counts."""
     t = _tables(spark, source)
-    return streams.run_monthly_counts(spark, relation_path(source, "deployment"), t.application, t.environment)
+    return streams.run_monthly_counts(spark, relation_path(spark, source, "deployment"), t.application, t.environment)
 
 
 def latest_deployment_stream(spark: SparkSession, source: str) -> DataFrame:
-    return streams.run_latest_deployment(spark, relation_path(source, "deployment"))
+    return streams.run_latest_deployment(spark, relation_path(spark, source, "deployment"))
 
 
 def environment_presence_stream(spark: SparkSession, source: str) -> DataFrame:
     t = _tables(spark, source)
-    return streams.run_environment_presence(spark, relation_path(source, "deployment"), t.application, t.environment)
+    return streams.run_environment_presence(spark, relation_path(spark, source, "deployment"), t.application, t.environment)
 
 
 # The service's single request

@@ -2,7 +2,7 @@
 
 Only scopes the batch can affect are recomputed: a changed version's old and
 new scope; the scopes of versions linked (before or after) to a changed
-component, metric or link; and the scopes of versions with new deployments.
+component or metric; and the scopes of versions with new links or deployments.
 Rows of every other scope are carried over from the stored table. A change
 to the environments or their configured order affects every scope, and
 recomputes the whole scorecard.
@@ -50,7 +50,6 @@ def touched_scopes(before: DeliveryTables, after: DeliveryTables, changes: Chang
         appid_sets.append(changes.application.select(F.col("id").alias("appid")))
     if changes.application_component is not None:
         appid_sets.append(changes.application_component.select("appid"))
-        comp_sets.append(changes.application_component.select("compid"))
     if changes.deployment is not None:
         appid_sets.append(changes.deployment.select("appid"))
     if changes.component is not None:

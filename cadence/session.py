@@ -58,6 +58,15 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"file"`` or ``"folder"`` if ``path`` exists, else None, on whichever file system it names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(location):
+        return None
+    return "file" if system.getFileStatus(location).isFile() else "folder"
+
+
 def output_root(spark: SparkSession) -> str:
     """Where job tables go: ``cadence.output.dir`` if set, else the shared folder."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)

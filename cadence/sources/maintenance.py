@@ -7,10 +7,11 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.session import new_table_path, write_table
 from cadence.sources.schemas import TABLE_NAMES
-from cadence.sources.tables import read_jdbc_table, read_parquet_table
+from cadence.sources.tables import load_tables
 
 # Java exception names that mark a source error worth retrying.
 TRANSIENT_ERRORS = ("SQLTransientException", "SQLTransientConnectionException", "SQLRecoverableException",
@@ -35,8 +36,8 @@ def with_retries(action: Callable[[int], int], attempts: int = 3, pause: float =
 
 
 def ingest_delivery_tables(spark: SparkSession, source: str, destination: str | None = None, *,
-                           schema_prefix: str = "", slices: int = 16, properties: dict[str, str] | None = None,
-                           attempts: int = 3) -> DataFrame:
+                           schema_prefix: str = "", slices: int = 16, table_names: dict[str, str] | None = None,
+                           properties: dict[str, str] | None = None, attempts: int = 3) -> DataFrame:
     """Copy the eight relations into typed Parquet tables; ``(table_name, rows)`` per relation.
 
     Each relation is read with its declared schema (JDBC sources in parallel
@@ -48,11 +49,9 @@ def ingest_delivery_tables(spark: SparkSession, source: str, destination: str |
     counts = []
     for name in TABLE_NAMES:
         def copy(attempt: int, name: str = name) -> int:
-            if source.startswith("jdbc:"):
-                df = read_jdbc_table(spark, source, name, schema_prefix, slices, properties)
-            else:
-                df = read_parquet_table(spark, source, name)
-            written = write_table(df, os.path.join(root, name, f"attempt-{attempt}"))
+            tables = load_tables(spark, source, schema_prefix=schema_prefix, slices=slices, table_names=table_names,
+                                 properties=properties)
+            written = write_table(getattr(tables, name), os.path.join(root, name, f"attempt-{attempt}"))
             return written.count()
         counts.append((name, with_retries(copy, attempts)))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
@@ -63,20 +62,14 @@ def merge_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
 
     Target rows whose key is absent from the batch are kept, the rest come
     from the batch. Applying the same batch again gives the same rows, since
-    the result already holds every batch row. Batch keys are expected to be
-    unique. The anti join shuffles only the batch's keys against the target.
+    the result already holds every batch row. Repeated batch rows count once; two different rows of
+    one key fail the job. The anti join shuffles only the batch's keys against the target.
     """
     keys = list(keys)
     kept = target.join(batch.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
-
-
-def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str],
-                     destination: str | None = None) -> DataFrame:
-    """Merge ``batch`` into the Parquet table at ``table`` and write the new version.
-
-    The new version goes to ``destination`` (or a fresh folder), leaving the
-    previous version intact for readers still using it.
-    """
-    merged = merge_by_key(spark.read.parquet(table), batch, keys)
-    return write_table(merged, destination or new_table_path(spark, "merged"))
+    values = F.struct(*[c for c in target.columns if c not in keys])
+    rows = (batch.select(*target.columns).distinct().groupBy(*keys)
+            .agg(F.any_value(values).alias("row"), F.count(F.lit(1)).alias("n")))
+    message = F.concat(F.lit("the batch holds different rows for key "), F.to_json(F.struct(*keys)))
+    single = rows.where(F.when(F.col("n") > 1, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+    return kept.unionByName(single.select(*keys, "row.*"))

@@ -2,41 +2,43 @@
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.session import path_kind
 from cadence.sources.schemas import SLICE_COLUMN, TABLE_DDL, TABLE_NAMES, schema_of
 
 
-@dataclass(frozen=True)
 class DeliveryTables:
     """The eight input relations, each a lazy DataFrame with its declared schema.
 
-    Rows are kept exactly as stored: repeats, nulls and dangling keys included.
+    A relation is opened when it is first asked for, so a source only needs those
+    that a report reads. Rows are kept exactly as stored: repeats, nulls and dangling keys included.
     """
 
-    application: DataFrame
-    environment: DataFrame
-    env_order: DataFrame
-    deployment: DataFrame
-    component: DataFrame
-    application_component: DataFrame
-    component_metric: DataFrame
-    deployment_month: DataFrame
+    def __init__(self, load: Callable[[str], DataFrame] | None = None, **tables: DataFrame) -> None:
+        self._load = load
+        self._held = dict(tables)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_NAMES or (name not in self._held and self._load is None):
+            raise AttributeError(name)
+        if name not in self._held:
+            self._held[name] = self._load(name)
+        return self._held[name]
 
     @property
     def spark(self) -> SparkSession:
         return self.application.sparkSession
 
-    def with_tables(self, **tables: DataFrame) -> "DeliveryTables":
+    def with_tables(self, **tables: DataFrame) -> DeliveryTables:
         """A copy with some relations replaced."""
-        return replace(self, **tables)
+        return DeliveryTables(self._load, **{**self._held, **tables})
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in TABLE_NAMES}
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -45,12 +47,20 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def relation_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a source folder keeps a relation: ``<name>.parquet``, or else ``<name>``."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return path if path_kind(spark, path) else path.removesuffix(".parquet")
+
+
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` (a file or a folder of part files)."""
-    path = os.path.join(folder, f"{name}.parquet")
-    if not os.path.exists(path) and os.path.isdir(os.path.join(folder, name)):
-        path = os.path.join(folder, name)
-    return conform(spark.read.parquet(path), name)
+    """Read a relation (a file or a folder of part files) with its declared schema."""
+    return spark.read.schema(schema_of(name)).parquet(relation_path(spark, folder, name))
+
+
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether a source folder holds relation ``name``; databases are expected to."""
+    return source.startswith("jdbc:") or path_kind(spark, relation_path(spark, source, name)) is not None
 
 
 def jdbc_slices(spark: SparkSession, url: str, table: str, column: str, slices: int,
@@ -69,32 +79,34 @@ def jdbc_slices(spark: SparkSession, url: str, table: str, column: str, slices:
             "numPartitions": str(slices)}
 
 
-def read_jdbc_table(spark: SparkSession, url: str, name: str, schema_prefix: str = "",
-                    slices: int = 16, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read relation ``name`` over JDBC, in parallel slices for the large ones.
+def jdbc_options(url: str, name: str, schema_prefix: str = "", table_names: dict[str, str] | None = None,
+                 properties: dict[str, str] | None = None) -> dict[str, str]:
+    """Options that read relation ``name`` over JDBC.
 
-    Column types are forced with ``customSchema`` so the result does not depend
-    on the database's own type mapping.
+    ``table_names`` gives the database's own name of a relation where it is not ``schema_prefix`` plus
+    ours. Column types are forced with ``customSchema`` so the result does not depend on the
+    database's type mapping.
     """
-    props = dict(properties or {})
-    table = f"{schema_prefix}{name}"
-    options = {"url": url, "dbtable": table, "customSchema": TABLE_DDL[name], **props}
-    if name in SLICE_COLUMN and slices > 1:
-        options.update(jdbc_slices(spark, url, table, SLICE_COLUMN[name], slices, props))
-    return conform(spark.read.format("jdbc").options(**options).load(), name)
+    table = (table_names or {}).get(name, f"{schema_prefix}{name}")
+    return {"url": url, "dbtable": table, "customSchema": TABLE_DDL[name], **(properties or {})}
 
 
 def load_tables(spark: SparkSession, source: str, *, schema_prefix: str = "", slices: int = 16,
+                table_names: dict[str, str] | None = None,
                 properties: dict[str, str] | None = None) -> DeliveryTables:
-    """Load the eight relations from ``source``.
+    """The eight relations of ``source``, each opened on first use.
 
-    ``source`` is either a folder holding one Parquet file (or folder) per
-    relation, or a ``jdbc:`` URL; for a database, ``schema_prefix`` (such as
-    ``"dm.dm_"``) is put before each relation name and ``properties`` carries
-    the driver, user and password.
+    ``source`` is either a folder holding one Parquet file (or folder) per relation, or a ``jdbc:``
+    URL; for a database, ``schema_prefix`` (such as ``"dm.dm_"``) is put before each relation name
+    that ``table_names`` does not map, ``properties`` carries the driver, user and password, and
+    large relations are read in ``slices``.
     """
-    if source.startswith("jdbc:"):
-        tables = {n: read_jdbc_table(spark, source, n, schema_prefix, slices, properties) for n in TABLE_NAMES}
-    else:
-        tables = {n: read_parquet_table(spark, source, n) for n in TABLE_NAMES}
-    return DeliveryTables(**tables)
+    def load(name: str) -> DataFrame:
+        if not source.startswith("jdbc:"):
+            return read_parquet_table(spark, source, name)
+        options = jdbc_options(source, name, schema_prefix, table_names, properties)
+        if name in SLICE_COLUMN and slices > 1:
+            options |= jdbc_slices(spark, source, options["dbtable"], SLICE_COLUMN[name], slices, properties or {})
+        return conform(spark.read.format("jdbc").options(**options).load(), name)
+
+    return DeliveryTables(load)

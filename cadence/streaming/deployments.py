@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadence.functions.expressions import family_of, month_start
-from cadence.session import new_table_path, shared_dir
+from cadence.session import new_table_path, path_kind, shared_dir
 from cadence.sources.schemas import schema_of
 
 
@@ -32,7 +32,7 @@ def deployment_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(schema_of("deployment"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if path_kind(spark, path) == "file":
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
@@ -53,7 +53,7 @@ LOG_SCHEMAS = {
 
 def read_log(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """Rows appended to a version log so far; none yet when nothing has been written."""
-    if output.startswith("/") and not os.path.exists(output):
+    if path_kind(spark, output) is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(output)
 

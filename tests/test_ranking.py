@@ -1,9 +1,9 @@
-"""Ranking inside groups: the range-partitioned path agrees with a plain window."""
+"""Ranking inside groups: range partitions agree with a plain window."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cadence.operators.ranking import rank_within, spread_rank
+from cadence.operators.ranking import previous_within, rank_within
 
 
 def sample(spark):
@@ -19,35 +19,24 @@ def expected(df, method):
     return sorted(map(tuple, df.withColumn("r", fn.over(window).cast("int")).collect()))
 
 
-def test_spread_rank_matches_window(spark):
+def test_rank_within_matches_window(spark):
     df = sample(spark)
     spark.conf.set("spark.sql.shuffle.partitions", "8")
-    got = sorted(map(tuple, spread_rank(df, ["grp"], [F.col("k").desc(), F.col("v")], "r").collect()))
+    got = sorted(map(tuple, rank_within(df, ["grp"], [F.col("k").desc(), F.col("v")], "r").collect()))
     assert got == expected(df, "row_number")
 
 
-def test_spread_rank_with_ties(spark):
+def test_rank_within_with_ties(spark):
     df = sample(spark).drop("v").withColumn("v", F.lit(0))
-    got = sorted(map(tuple, spread_rank(df, ["grp"], [F.col("k").desc()], "r", method="rank")
+    got = sorted(map(tuple, rank_within(df, ["grp"], [F.col("k").desc()], "r", method="rank")
                      .select("grp", "k", "v", "r").collect()))
     window = Window.partitionBy("grp").orderBy(F.col("k").desc())
     want = sorted(map(tuple, df.withColumn("r", F.rank().over(window).cast("int")).select("grp", "k", "v", "r").collect()))
     assert got == want
 
 
-def test_rank_within_chooses_either_path(spark):
-    df = sample(spark)
-    order = [F.col("k").desc(), F.col("v")]
-    small_bound = sorted(map(tuple, rank_within(df, ["grp"], order, "r", max_group_rows=10).collect()))
-    large_bound = sorted(map(tuple, rank_within(df, ["grp"], order, "r").collect()))
-    assert small_bound == large_bound == expected(df, "row_number")
-
-
-def test_previous_within_paths_agree(spark):
-    from cadence.operators.ranking import previous_within
+def test_previous_within_matches_window(spark):
     df = sample(spark).withColumn("v", F.col("v") * 10 + F.col("k"))
     window = Window.partitionBy("grp").orderBy("k", "v")
     want = sorted(map(tuple, df.select("*", F.lag("v").over(window).alias("previous_v")).collect()))
-    spread = previous_within(df, ["grp"], ["k", "v"], ["v"], max_group_rows=10)
-    plain = previous_within(df, ["grp"], ["k", "v"], ["v"])
-    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect())) == want
+    assert sorted(map(tuple, previous_within(df, ["grp"], ["k", "v"], ["v"]).collect())) == want

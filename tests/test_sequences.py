@@ -23,12 +23,6 @@ def deployments(spark, data_dir):
     return sequences.sequenced_deployments(load_tables(spark, os.path.join(data_dir, "sf0.01")))
 
 
-def test_spread_sequences_equal_plain_windows(deployments):
-    assert rows(sequences.deployment_gaps(deployments, max_group_rows=50)) == rows(sequences.deployment_gaps(deployments))
-    assert rows(sequences.rollback_counts(deployments, max_group_rows=50)) == rows(sequences.rollback_counts(deployments))
-    assert rows(sequences.rollback_events(deployments, max_group_rows=50)) == rows(sequences.rollback_events(deployments))
-
-
 def test_rollback_events_match_counts(deployments):
     counted = sequences.rollback_counts(deployments).agg(F.sum("rollbacks")).first()[0]
     assert sequences.rollback_events(deployments).count() == counted
