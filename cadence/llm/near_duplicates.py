@@ -50,10 +50,8 @@ def _aligned(left: pd.Series, right: pd.Series) -> pd.Series:
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` (``key`` and ``leader``, with any other columns) with the ``similarity`` of their texts."""
-    wanted = pairs.select("key").unionByName(pairs.select(F.col("leader").alias("key"))).distinct()
-    held = stored(texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]), "candidate_texts")
-    both = (pairs.join(held.withColumnRenamed("text", "left"), "key")
-            .join(held.select(F.col("key").alias("leader"), F.col("text").alias("right")), "leader"))
+    both = (pairs.join(texts.withColumnRenamed("text", "left"), "key")
+            .join(texts.select(F.col("key").alias("leader"), F.col("text").alias("right")), "leader"))
     return stored(both.select(*pairs.columns, F.pandas_udf(_aligned, "double")("left", "right").alias("similarity")), "aligned")
 
 
@@ -69,15 +67,19 @@ def _led(members: DataFrame) -> DataFrame:
 def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes of distinct texts linked by similarity: ``key`` and ``class``, for those with any link.
 
-    ``sketches`` holds ``key``, ``size`` and ``sketch`` of each distinct text, ``texts`` their ``key`` and ``text``.
+    ``sketches`` holds ``key``, ``size`` and ``sketch`` of each distinct text, and the ``row`` of ``texts`` that
+    has it; ``texts`` holds ``row``, ``key`` and ``text``. Only texts that share a sketch with another are fetched,
+    once, by ``row``: copies of one text have different rows, so they spread over all tasks.
     Groups whose texts are all in one class are done; the others go on without their leader, split by
     one more sketch, then by two more, and so on, until no group is left or all sketches are used.
     """
-    spread = sketches.select("key", "size", F.posexplode("sketch").alias("slot", "value"))
-    spread = spread.select("key", "size", "slot", F.xxhash64("slot", "value").alias("bucket"))
+    spread = sketches.select("key", "row", "size", F.posexplode("sketch").alias("slot", "value"))
+    spread = spread.select("key", "row", "size", "slot", F.xxhash64("slot", "value").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     spread = stored(spread.join(shared, "bucket"), "sketch_members")
-    members = (spread.drop("n").join(spread.groupBy("key").agg(F.sum("n").alias("weight")), "key")
+    texts = stored(texts.join(spread.select("row").distinct(), "row", "left_semi").select("key", "text")
+                   .dropDuplicates(["key"]), "candidate_texts")
+    members = (spread.drop("n", "row").join(spread.groupBy("key").agg(F.sum("n").alias("weight")), "key")
                .withColumn("class", F.col("key")))
     classes = spread.select("key", F.col("key").alias("class")).distinct()
     level, used = 0, 1
@@ -117,12 +119,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", order: str = "doc_id")
     key, rank = fresh(docs, "_text_key"), fresh(docs, "_row")
     keyed = docs.withColumn(key, F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
     plain = keyed.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                         F.col(order).alias("first"))
+                         F.col(order).alias("first"), F.xxhash64(order, key).alias("row"))
     sketch = F.pandas_udf(_sketch, "size int, sketch array<bigint>")
     sketched = plain.select("key", "first", sketch("text").alias("s"))
     distinct = stored(sketched.groupBy("key").agg(F.min("first").alias("first"), F.any_value("s").alias("s"))
                       .select("key", "first", "s.size", "s.sketch"), "distinct_texts")
-    similar = similar_classes(distinct.select("key", "size", "sketch"), plain.select("key", "text"))
+    similar = similar_classes(distinct.select("key", F.xxhash64("first", "key").alias("row"), "size", "sketch"),
+                              plain.select("row", "key", "text"))
     classes = (distinct.select("key", "first").join(similar, "key", "left")
                .withColumn("class", F.coalesce("class", "key")))
     firsts = classes.groupBy("class").agg(F.min("first").alias("class_id"),

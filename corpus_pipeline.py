@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm import language, near_duplicates, packing, personal_data, toxicity
 from cadence.llm.queries import vocabulary
-from cadence.llm.tables import read, stored
+from cadence.llm.tables import fresh, read, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +31,14 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of copies and near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("is_first")
-    return kept.dropDuplicates(["class_id"]).select(*docs.columns)
+    """The document with the smallest id of each class of copies and near copies.
+
+    Classes are found without the other columns; each document then moves once, to meet the list of those kept.
+    """
+    row = fresh(docs, "_row")
+    marked = docs.withColumn(row, F.concat_ws(":", "doc_id", F.md5(F.coalesce("text", F.lit("")))))
+    kept = near_duplicates.near_duplicates(marked.select("doc_id", "text", row)).where("is_first").select(row).distinct()
+    return marked.join(kept, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
