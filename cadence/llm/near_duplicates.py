@@ -50,8 +50,11 @@ def _aligned(left: pd.Series, right: pd.Series) -> pd.Series:
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` (``key`` and ``leader``, with any other columns) with the ``similarity`` of their texts."""
-    both = (pairs.join(texts.withColumnRenamed("text", "left"), "key")
-            .join(texts.select(F.col("key").alias("leader"), F.col("text").alias("right")), "leader"))
+    pairs = stored(pairs, "candidate_pairs")  # its size is known then, so that a short list goes to the texts
+    wanted = pairs.select("key").unionByName(pairs.select(F.col("leader").alias("key"))).distinct()
+    held = texts.join(wanted, "key", "left_semi")
+    both = (pairs.join(held.withColumnRenamed("text", "left"), "key")
+            .join(held.select(F.col("key").alias("leader"), F.col("text").alias("right")), "leader"))
     return stored(both.select(*pairs.columns, F.pandas_udf(_aligned, "double")("left", "right").alias("similarity")), "aligned")
 
 
