@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ from cadence.llm.tables import with_fields
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-WORDS_KEPT = 200_000
+WORDS_KEPT = 400_000
 TEXTS_AT_ONCE = 500
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -55,7 +56,7 @@ class Codec:
         else:
             raise ValueError("only unigram and BPE models are supported")
         self.tokenizer = Tokenizer(inner)
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}  # piece numbers of each encoded word, four bytes each
         self.bytes_of = [bytes([int(p.piece[3:-1], 16)]) if p.type == BYTE
                          else b"" if p.type in (CONTROL, UNUSED)
                          else trainer.unk_surface.encode() if p.type == UNKNOWN
@@ -82,12 +83,12 @@ class Codec:
             self.words = {}
         new = list(set().union(*split) - self.words.keys()) if split else []
         for word, done in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[word] = done.ids
-        return [np.array([i for w in words for i in self.words[w]], np.int32) for words in split]
+            self.words[word] = array("i", done.ids).tobytes()
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, numbers: np.ndarray) -> str:
         """The text of piece numbers; bytes that form no character become replacement characters."""
-        text = b"".join([self.bytes_of[i] for i in numbers]).decode("utf-8", "replace")
+        text = b"".join(map(self.bytes_of.__getitem__, numbers.tolist())).decode("utf-8", "replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
