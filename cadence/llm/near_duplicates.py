@@ -23,6 +23,7 @@ from cadence.llm.tables import fresh, stored
 SKETCHES = 12
 MINIMA = 2
 SIMILARITY = 0.8
+FILTER_BITS = 1 << 26  # 8 MB at any corpus size
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -67,6 +68,24 @@ def _led(members: DataFrame) -> DataFrame:
     return members.join(led, "bucket")
 
 
+def _likely_in(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``row`` may be in ``rows``; none that is gets lost.
+
+    A bitmap of fixed size, marked at the hash of each wanted row, goes to the texts, so that most others are
+    dropped where they are read. With far more rows than bits it lets everything pass, and the exact join decides.
+    """
+    def place(df: DataFrame) -> DataFrame:
+        return df.withColumn("place", F.pmod("row", F.lit(FILTER_BITS)) + 1)
+
+    marks = (place(rows).groupBy(F.bitmap_bucket_number("place").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks")))
+    placed = place(texts).withColumn("part", F.bitmap_bucket_number("place"))
+    bit = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.expr("substring(marks, cast(bitmap_bit_position(place) div 8 as int) + 1, 1)")), 16, 10)
+    return (placed.join(F.broadcast(marks), "part")
+            .where(F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1).select(*texts.columns))
+
+
 def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Classes of distinct texts linked by similarity: ``key`` and ``class``, for those with any link.
 
@@ -80,7 +99,8 @@ def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     spread = spread.select("key", "row", "size", "slot", F.xxhash64("slot", "value").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     spread = stored(spread.join(shared, "bucket"), "sketch_members")
-    texts = stored(texts.join(spread.select("row").distinct(), "row", "left_semi").select("key", "text")
+    wanted = spread.select("row").distinct()
+    texts = stored(_likely_in(texts, wanted).join(wanted, "row", "left_semi").select("key", "text")
                    .dropDuplicates(["key"]), "candidate_texts")
     members = (spread.drop("n", "row").join(spread.groupBy("key").agg(F.sum("n").alias("weight")), "key")
                .withColumn("class", F.col("key")))
