@@ -35,10 +35,11 @@ def resolve_family(application: DataFrame) -> DataFrame:
                        .otherwise(F.col("pick.family")).alias("family"))
 
 
-def family_for(application: DataFrame, appid: int) -> DataFrame:
-    """A one-row (or empty) frame holding the family of one requested id."""
+def family_for(application: DataFrame, appid: int) -> int | None:
+    """The family of one requested id, looked up so that later scans can filter by it; None if it has none."""
     resolved = resolve_family(application.where((F.col("id") == appid) | (F.col("parentid") == appid)))
-    return resolved.where((F.col("appid") == appid) & (F.col("family") != -1)).select("family")
+    found = resolved.where((F.col("appid") == appid) & (F.col("family") != -1)).first()
+    return found["family"] if found else None
 
 
 def sibling_versions(application: DataFrame) -> DataFrame:

@@ -76,25 +76,19 @@ def frequency_matrix(counts: DataFrame) -> DataFrame:
         F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0)).cast("long").alias("frequency"))
 
 
-def family_rows(deployment_month: DataFrame, families: DataFrame | None = None) -> DataFrame:
-    """Monthly rows of the families in ``families`` (a ``family`` column), or all of them.
-
-    The selection is a semi join, so a single-family request reads and
-    counts only that family's rows.
-    """
-    if families is None:
-        return deployment_month
-    return deployment_month.join(families, deployment_month.parentid == families.family, "left_semi")
+def family_months(deployment_month: DataFrame, family: int | None) -> DataFrame:
+    """Monthly rows of one family, filtered by its id in the scan; none where ``family`` is None."""
+    return deployment_month.where(F.col("parentid") == F.lit(family))
 
 
-def deployment_frequency(deployment_month: DataFrame, families: DataFrame | None = None) -> DataFrame:
-    """The frequency report for every family, or only those in ``families``."""
-    return frequency_matrix(monthly_counts(family_rows(deployment_month, families)))
+def deployment_frequency(deployment_month: DataFrame) -> DataFrame:
+    """The frequency report of every family in ``deployment_month``."""
+    return frequency_matrix(monthly_counts(deployment_month))
 
 
-def frequency_series(deployment_month: DataFrame, families: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def frequency_series(deployment_month: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The report as :func:`pair_months` gives it, for charts: no zero-filled grid is built."""
-    return pair_months(monthly_counts(family_rows(deployment_month, families)))
+    return pair_months(monthly_counts(deployment_month))
 
 
 def derived_monthly_counts(t: DeliveryTables) -> DataFrame:

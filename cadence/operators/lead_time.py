@@ -98,16 +98,20 @@ def pair_rows(t: DeliveryTables, appname: str | None = None) -> DataFrame:
     deployment rounded to whole seconds (as epoch seconds), and the lowest
     id. The reduction runs on the deployment scan, before any join, so a
     version holding a large share of all deployments arrives at the joins as
-    one row per environment, and only those rows are shuffled.
+    one row per environment, and only those rows are shuffled. For one scope, only the
+    deployments of its versions are reduced.
     """
     epoch = epoch_ntz()
-    per_pair = (t.deployment.where(F.col("deploymentid") > 0)
+    versions = scope_versions(t.application, appname)
+    deployments = t.deployment.where(F.col("deploymentid") > 0)
+    if appname is not None:
+        deployments = deployments.join(versions, deployments.appid == versions.app_key, "left_semi")
+    per_pair = (deployments
                 .withColumn("deployed_s", F.timestamp_diff("SECOND", epoch, round_to_second(F.col("startts"))))
                 .groupBy("appid", "envid")
                 .agg(F.max("deploymentid").alias("deploymentid"),
                      F.max_by("deployed_s", "deploymentid").alias("deployed_s"),
                      F.min("deploymentid").alias("first_id")))
-    versions = scope_versions(t.application, appname)
     envs = t.environment.select(F.col("id").alias("env_key"), F.col("name").alias("environment"))
     joined = (per_pair.join(versions, per_pair.appid == versions.app_key)
               .join(envs, per_pair.envid == envs.env_key))

@@ -1,7 +1,8 @@
 """One job per report or maintenance task: ``job(spark, source, ...) -> DataFrame``.
 
-``source`` is a folder holding one Parquet file per relation (or a ``jdbc:``
-URL, see :func:`cadence.load_tables`). Jobs whose result is a stored table
+``source`` is a folder holding one Parquet file per relation, or a ``jdbc:`` URL. Where a database
+needs table names, a driver or a password, pass what :func:`cadence.load_tables` returns for it
+instead (the streams and the ingest need a folder or URL). Jobs whose result is a stored table
 write it (to ``cadence.output.dir``, or the session's checkpoint folder) and
 return the written table; the others return a lazy DataFrame.
 """
@@ -21,17 +22,23 @@ from cadence.sources.tables import DeliveryTables, has_table, load_tables, relat
 from cadence.streaming import deployments as streams
 
 
-def _tables(spark: SparkSession, source: str) -> DeliveryTables:
-    return load_tables(spark, source)
+def _tables(spark: SparkSession, source: str | DeliveryTables) -> DeliveryTables:
+    return source if isinstance(source, DeliveryTables) else load_tables(spark, source)
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_table_path(df.sparkSession, name))
 
 
-def monthly_extract(spark: SparkSession, source: str, t: DeliveryTables) -> DataFrame:
-    """The supplied monthly extract, or the one derived from raw deployments where the source has none."""
-    return t.deployment_month if has_table(spark, source, "deployment_month") else frequency.derive_deployment_month(t)
+def monthly_extract(spark: SparkSession, source: str | DeliveryTables, t: DeliveryTables) -> DataFrame:
+    """The supplied monthly extract, or the one derived from raw deployments where the source folder has none."""
+    supplied = isinstance(source, DeliveryTables) or has_table(spark, source, "deployment_month")
+    return t.deployment_month if supplied else frequency.derive_deployment_month(t)
+
+
+def family_extract(t: DeliveryTables, appid: int) -> DataFrame:
+    """The monthly extract's rows of the family of version ``appid``."""
+    return frequency.family_months(t.deployment_month, families.family_for(t.application, appid))
 
 
 def environment_names(t: DeliveryTables) -> list[str]:
@@ -86,8 +93,7 @@ def deployment_frequency_without_extract(spark: SparkSession, source: str) -> Da
 
 def deployment_frequency_for_app(spark: SparkSession, source: str, appid: int) -> DataFrame:
     """The frequency report of the family of version ``appid``."""
-    t = _tables(spark, source)
-    return frequency.deployment_frequency(t.deployment_month, families.family_for(t.application, appid))
+    return frequency.deployment_frequency(family_extract(_tables(spark, source), appid))
 
 
 def deployment_month_reconciliation(spark: SparkSession, source: str) -> DataFrame:
@@ -301,7 +307,8 @@ def validate_delivery_tables(spark: SparkSession, source: str) -> DataFrame:
 
 def quarantine_deployments(spark: SparkSession, source: str) -> DataFrame:
     """Store clean and quarantined deployments; return the quarantined rows with their reason."""
-    clean, quarantined = quality.quarantine_split(_tables(spark, source))
+    judged = _stored(quality.judge_deployments(_tables(spark, source)), "deployment_judged")
+    clean, quarantined = quality.quarantine_split(judged)
     _stored(clean, "deployment_clean")
     return _stored(quarantined, "deployment_quarantine")
 
@@ -353,7 +360,7 @@ def report_request(spark: SparkSession, source: str, frequency_param: str | None
         if version is None:
             docs = None
         else:
-            pairs, axis = frequency.frequency_series(t.deployment_month, families.family_for(t.application, version))
+            pairs, axis = frequency.frequency_series(family_extract(t, version))
             docs = exports.frequency_series_export(pairs, axis)
     elif lag is not None:
         kind, empty = "lag", exports.EMPTY_LEAD_TIME

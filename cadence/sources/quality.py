@@ -135,14 +135,12 @@ def validate_delivery_tables(t: DeliveryTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def quarantine_split(t: DeliveryTables) -> tuple[DataFrame, DataFrame]:
-    """Split deployments into ``(clean, quarantined)``.
-
-    Identical rows are first counted per distinct row (a partial aggregation,
-    so even a very common row is reduced before the shuffle). One copy of each
-    is judged; the other copies are quarantined as ``repeat`` by expanding the
-    count. A judged row takes the first reason that applies, in the order of
-    ``QUARANTINE_REASONS``; a row with none is clean.
+def judge_deployments(t: DeliveryTables) -> DataFrame:
+    """Each distinct deployment row with its number of ``copies`` and the ``reason`` to quarantine it, if any.
+
+    Identical rows are counted per distinct row (a partial aggregation, so even a very common
+    row is reduced before the shuffle). A row takes the first reason that applies, in the order
+    of ``QUARANTINE_REASONS``.
     """
     copies = t.deployment.groupBy(*DEPLOYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     judged = _flag_join(_flag_join(copies, t.application.select("id"), "appid", "app_known"),
@@ -152,9 +150,16 @@ def quarantine_split(t: DeliveryTables) -> tuple[DataFrame, DataFrame]:
               .when(~F.col("app_known"), "unknown_app")
               .when(F.col("envid").isNull() | ~F.col("env_known"), "unknown_env")
               .when(F.col("startts").isNull(), "null_start"))
-    judged = judged.withColumn("reason", reason)
+    return judged.select(*DEPLOYMENT_COLUMNS, "copies", reason.alias("reason"))
+
+
+def quarantine_split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the rows of :func:`judge_deployments` into ``(clean, quarantined)``.
+
+    One copy of a row without a reason is clean; further copies of any row are quarantined as ``repeat``.
+    """
     clean = judged.where(F.col("reason").isNull()).select(*DEPLOYMENT_COLUMNS)
-    repeats = (copies.where(F.col("copies") > 1)
+    repeats = (judged.where(F.col("copies") > 1)
                .select(*DEPLOYMENT_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("copies").cast("int"))).alias("_copy"))
                .select(*DEPLOYMENT_COLUMNS, F.lit("repeat").alias("reason")))
     quarantined = judged.where(F.col("reason").isNotNull()).select(*DEPLOYMENT_COLUMNS, "reason").unionByName(repeats)

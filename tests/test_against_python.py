@@ -155,7 +155,7 @@ def test_validation_counts(odd, odd_dir):
 
 
 def test_quarantine_laws(odd, odd_dir):
-    clean, quarantined = quality.quarantine_split(odd)
+    clean, quarantined = quality.quarantine_split(quality.judge_deployments(odd))
     d = frame(odd_dir, "deployment")
     n_clean, n_q = clean.count(), quarantined.count()
     assert n_clean + n_q == len(d)

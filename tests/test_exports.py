@@ -5,7 +5,7 @@ import json
 import pytest
 
 from cadence.operators import families, frequency, lead_time, scorecard
-from cadence.plans import exports, wide
+from cadence.plans import exports, jobs, wide
 from cadence.plans.jobs import scope_of_version
 from tests.golden import golden_tables
 
@@ -16,7 +16,8 @@ def golden(spark):
 
 
 def test_frequency_document(golden):
-    pairs, axis = frequency.frequency_series(golden.deployment_month, families.family_for(golden.application, 2))
+    family = families.family_for(golden.application, 2)
+    pairs, axis = frequency.frequency_series(frequency.family_months(golden.deployment_month, family))
     doc = json.loads(exports.frequency_series_export(pairs, axis).first().document)
     assert doc["domain"] == "" and doc["columns"] == ["Jan 2024", "Mar 2024"]
     assert doc["data"] == [["dev", 1, 0], ["dev", 0, 1], ["edge", 0, 1], ["test", 0, 1], ["dev", 0, 1],
@@ -72,3 +73,22 @@ def test_wide_forms(golden):
     row = lead.where("application = 'shop;2'").first()
     assert (row["dev"], row["test"], row["prod"], row["edge"]) == (2.0, 3.0, 60.0, None)
     assert wide.unique_labels(["Prod", "prod", "qa"]) == ["Prod", "prod#2", "qa"]
+
+
+def test_requests_return_the_documents_of_their_scope(spark, golden):
+    lag = jobs.report_request(spark, golden, lag="", appname="shop").first()
+    assert lag.report == "lag" and json.loads(lag.document)["columns"] == ["dev", "test", "prod"]
+    versions, axes = lead_time.lead_time_rows(golden)
+    scopes = lead_time.history_rows(golden).select("scope").distinct()
+    assert lag.document == exports.lead_time_series_export(versions, axes, scopes).where("scope = 'shop'").first().document
+
+    card = jobs.report_request(spark, golden, appid="2").first()
+    names = [row["application"] for row in json.loads(card.document)["data"]]
+    assert card.report == "scorecard" and set(names) == {"shop;2", "shop;10"}
+
+
+def test_environment_flag_columns_name_each_environment_reached(spark, golden):
+    rows = {r["appid"]: r.asDict() for r in jobs.environment_flag_columns(spark, golden).collect()}
+    assert list(rows[2]) == ["appid", "env:_dev", "env:_test", "env:_prod", "env:_edge"]
+    assert list(rows[2].values()) == [2, "dev", "test", "prod", ""]
+    assert list(rows[6].values()) == [6, "", "", "", "edge"]

@@ -17,7 +17,8 @@ def golden(spark):
 
 
 def frequency_rows(t, appid):
-    report = frequency.deployment_frequency(t.deployment_month, families.family_for(t.application, appid))
+    family = families.family_for(t.application, appid)
+    report = frequency.deployment_frequency(frequency.family_months(t.deployment_month, family))
     return sorted((r.application, r.environment, r.month_label, r.frequency) for r in report.collect())
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from cadence import load_tables
 from cadence.operators import frequency, lead_time, scorecard
-from cadence.plans.jobs import scope_of_version
+from cadence.plans.jobs import family_extract, scope_of_version
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,10 @@ def test_single_name_filter_reaches_the_scan(tables):
     assert "ReadSchema: struct<id:bigint,name:string,parentid:bigint,created:bigint>" in plan
 
 
+def test_single_family_filter_reaches_the_scan(tables):
+    assert "EqualTo(parentid,1)" in plan_of(frequency.deployment_frequency(family_extract(tables, 6)))
+
+
 def test_scans_read_only_needed_columns(tables):
     plan = plan_of(frequency.deployment_frequency(tables.deployment_month))
     assert "ReadSchema: struct<parentid:bigint,application:string,environment:string,monthly:date>" in plan
