@@ -9,8 +9,10 @@ learns the piece probabilities. Words are scored a few thousand distinct ones at
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -117,11 +119,11 @@ class LanguageModel:
 
     def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and posterior probability of each text, over all its words."""
-        index: dict[str, int] = {}
+        index: dict[str, int] = defaultdict(count().__next__)  # numbers each new word
         found = []
         for text in texts:
             words = _LETTERS.findall(text.lower()) if text else []
-            found.append(np.fromiter([index.setdefault(w, len(index)) for w in words], np.int32, len(words)))
+            found.append(np.fromiter(map(index.__getitem__, words), np.int32, len(words)))
         labels, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         if not index or not self.languages:
             return labels, scores
