@@ -4,7 +4,8 @@ Patterns propose spans. Several labelers then vote on each: checks of its form,
 (gazetteers) and the words around it. Expectation-maximisation over the vote patterns of
 all documents estimates how reliable each labeler is, and its beliefs train a logistic
 classifier that makes the final decision from the votes and the shape of the span. Spans
-that satisfy the fixed rules for emails, addresses, cards and phone numbers always stay.
+that satisfy the fixed rules for emails, addresses, cards and phone numbers always stay;
+looser spellings of these kinds stay if the classifier accepts them.
 """
 
 from __future__ import annotations
@@ -29,14 +30,32 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])(?=[0-9_+/-]{0,40}[A-Za-z])[A-Za-z0-9_+/-]{16,}+",
 }
+# Other spellings: written-out or non-ASCII emails, IPv6 and bracketed dots, short or oddly spaced cards,
+# phone numbers without a plus; also what breaks the fixed rule of its kind. The labelers judge them.
+LOOSE = {
+    "email": r"(?i)(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++(?:@|\x20?[\[(]at[\])]\x20?|\x20at\x20(?=[\p{L}\p{N}-]++\x20dot\x20))"
+             r"[\p{L}\p{N}-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?|\x20dot\x20)[\p{L}\p{N}-]++)*+",
+    "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:(?:\.|\[\.\]|\(\.\))[0-9]++){3}"
+          r"|(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![0-9A-Za-z:])",
+    "card": r"(?<![0-9])[0-9](?:[\x20./-]{0,2}[0-9]){11,18}(?![0-9])",
+    "phone": r"(?<![\p{L}0-9+])(?:\+[0-9]|\(?[0-9])(?:[\x20()./-]{0,3}[0-9]){5,}+(?![\p{L}0-9])",
+}
+# Parts that every text with such a span has, and that are found faster.
+LOOSE_HINTS = {
+    "email": r"@|[\[(][Aa][Tt][\])]|\x20[Dd][Oo][Tt]\x20",
+    "ip": r":[0-9A-Fa-f]{0,4}:|[0-9](?:\.|\[\.\]|\(\.\))[0-9]",
+    "card": r"[0-9](?:[\x20./-]{0,2}[0-9]){11}",
+    "phone": r"[0-9](?:[\x20()./-]{0,3}[0-9]){5}",
+}
 HINTS = {"email": "@", "ip": ".", "phone": "+"}  # text without the character holds no such span
 
 # Gazetteers and context words of each kind.
 LISTS = {
     "email": r"(?i)\.(com|org|net|edu|gov|io|de|fr|es|uk|eu|info)$",
-    "ip": r"^(?!0|127\.|255\.)",
+    "ip": r"(?i)^(?!0|127\.|255\.)[0-9]+\.|^([23][0-9a-f]{3}|fe80|f[cd][0-9a-f]{2}):",
     "card": r"^(3[4-7]|4|5[1-5]|2[2-7]|6)",
-    "phone": r"^\+(1|7|2[0-9]|3[0-9]|4[0-9]|5[1-8]|6[0-6]|8[1-6]|9[0-8])",
+    "phone": r"^\+(1|7|2[0-9]|3[0-9]|4[0-9]|5[1-8]|6[0-6]|8[1-6]|9[0-8])"
+             r"|^\(?0[1-9]|^(1[\x20.-])?\(?[2-9][0-9]{2}\)?[\x20.-]{0,2}[0-9]{3}[\x20.-]?[0-9]{4}$",
     "secret": r"^(AKIA|ASIA|ghp_|gho_|sk_|pk_|xox|AIza|eyJ|glpat)",
 }
 CONTEXT = {
@@ -75,27 +94,54 @@ def _holds(kind: str, span: Column) -> Column:
     return span.rlike(FORMS[kind])
 
 
+def _plain(kind: str, span: Column) -> Column:
+    """A loosely written span in the usual spelling of its kind."""
+    if kind == "email":
+        at = F.regexp_replace(span, r"(?i)\x20?[\[(]at[\])]\x20?|\x20at\x20", "@")
+        return F.regexp_replace(at, r"(?i)\x20?[\[(]dot[\])]\x20?|\x20dot\x20", ".")
+    return F.regexp_replace(span, r"[\[\]()]", "") if kind == "ip" else span
+
+
+def _form(kind: str, span: Column) -> Column:
+    """The vote of a loose span's form: 1 well formed, 0 undecided, -1 not of its kind."""
+    digits = F.regexp_replace(span, "[^0-9]", "")
+    if kind == "email":
+        return _vote(span.rlike(r"^[^@]+@[^@]+\.\p{L}{2,}$"), -1)
+    if kind == "ip":
+        full = span.rlike("^([0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}$")
+        short = span.rlike("^(?!.*::.*::)(?!.*:::)(?=.*::)(?=.*[0-9])[0-9A-Fa-f]{1,4}:[0-9A-Fa-f:]*$")
+        return _vote(_holds(kind, span) | full | short, -1)
+    if kind == "card":
+        return _vote(_luhn(digits), -1)
+    date = (r"^([0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}"
+            r"|(1[0-9]|20)[0-9]{2}\x20?[/-]\x20?(1[0-9]|20)[0-9]{2})\b")
+    other = ~F.length(digits).between(7, 15) | span.rlike(date) | span.rlike(r"^[0-9]+(\.[0-9]+){3}$")
+    return F.when(other, -1).otherwise(_vote(span.rlike(r"^\(?0[0-9]+[^0-9]|[+()-]"), 0))
+
+
 def _vote(yes: Column, otherwise: int) -> Column:
     return F.when(yes, 1).otherwise(otherwise)
 
 
-def _candidate(kind: str, start: Column, span: Column, before: Column) -> Column:
+def _candidate(kind: str, start: Column, span: Column, before: Column, loose: bool) -> Column:
     holds = _holds(kind, span)
-    votes = [_vote(holds, -1), _vote(span.rlike(LISTS[kind]), -1 if kind in BASE_KINDS else 0),
+    usual = _plain(kind, span) if loose else span
+    votes = [_form(kind, usual) if loose else _vote(holds, -1), _vote(usual.rlike(LISTS[kind]), -1 if kind in BASE_KINDS else 0),
              _vote(before.rlike(CONTEXT[kind]), 0), _vote(before.rlike(r"[=:]\s*[\"']?$"), 0)]
     shape = [_vote(F.length(span) >= 24, 0), _vote(span.rlike("[A-Za-z]"), 0), _vote(span.rlike("[a-z].*[A-Z]"), 0)]
     return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(span)).alias("end"),
-                    (holds if kind in BASE_KINDS else F.lit(False)).alias("base"),
+                    (holds if kind in BASE_KINDS and not loose else F.lit(False)).alias("base"),
                     F.array(*[v.cast("int") for v in votes + shape]).alias("features"))
 
 
-def _spans(text: Column, kind: str) -> Column:
+def _spans(text: Column, kind: str, loose: bool = False) -> Column:
     """Candidates of one kind, with offsets in code points.
 
     The text between spans gives both their offsets and the words before each.
     """
-    found = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)).alias("span"))
+    pattern = LOOSE[kind] if loose else PATTERNS[kind]
+    found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("span"))
     blank = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,span:string,before:string>>")
                      .alias("spans"))
 
@@ -107,7 +153,9 @@ def _spans(text: Column, kind: str) -> Column:
             F.struct((start + F.length(x["span"])).alias("at"), F.concat(done["spans"], F.array(one)).alias("spans")))
 
     spans = F.aggregate(found, blank, step, lambda done: done["spans"])
-    judged = F.transform(spans, lambda s: _candidate(kind, s["start"], s["span"], s["before"]))
+    judged = F.transform(spans, lambda s: _candidate(kind, s["start"], s["span"], s["before"], loose))
+    if loose:
+        return F.when(text.rlike(LOOSE_HINTS[kind]), judged).otherwise(F.array().cast(CANDIDATES))
     kept = F.filter(judged, lambda c: c["base"]) if kind in BASE_KINDS else judged
     present = F.contains(text, F.lit(HINTS[kind])) if kind in HINTS else text.rlike("[0-9]")
     return F.when(present, kept).otherwise(F.array().cast(CANDIDATES))
@@ -119,50 +167,70 @@ CANDIDATES = "array<struct<kind:string,start:int,end:int,base:boolean,features:a
 def candidates(text: Column) -> Column:
     """Every proposed span of ``text`` with its votes and shape; null texts have none.
 
-    A span of a fixed kind that breaks its rule is dropped: the rule decides those alone.
+    Spans that satisfy the fixed rule of their kind are marked ``base``. Looser ones of the same
+    kinds come with them, except where a base span starts at the same place.
     """
     text = F.coalesce(text, F.lit(""))
-    return F.concat(*[_spans(text, kind) for kind in KINDS])
+    strict = F.concat(*[_spans(text, kind) for kind in KINDS])
+    loose = F.concat(*[_spans(text, kind, loose=True) for kind in BASE_KINDS])
+
+    def joined(both: Column) -> Column:
+        starts = F.transform(F.filter(both["strict"], lambda c: c["base"]), lambda c: c["start"])
+        new = F.transform(F.array(starts), lambda held: F.filter(
+            both["loose"], lambda c: ~F.array_contains(held, c["start"])))
+        return F.concat(both["strict"], F.element_at(new, 1))
+
+    # One-element arrays name the lists, so that each is found once.
+    return F.element_at(F.transform(F.array(F.struct(strict.alias("strict"), loose.alias("loose"))), joined), 1)
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Logistic weights of the votes and shapes, and an intercept for each kind."""
+    """For each kind, an intercept and the logistic weights of the votes and shapes."""
 
-    weights: list[float]
-    intercepts: dict[str, float]
+    weights: dict[str, list[float]]
 
     def accepts(self, span: Column) -> Column:
         """Whether the classifier (or the fixed rule of its kind) keeps a candidate."""
-        start = F.lit(0.0)
-        for kind, value in self.intercepts.items():
-            start = F.when(span["kind"] == kind, F.lit(value)).otherwise(start)
-        weights = F.lit(self.weights).cast("array<double>")
-        score = F.aggregate(F.zip_with(span["features"], weights, lambda x, w: x * w), start, lambda a, b: a + b)
+        held = F.lit(None).cast("array<double>")
+        for kind, values in self.weights.items():
+            held = F.when(span["kind"] == kind, F.lit(values).cast("array<double>")).otherwise(held)
+        inputs = F.concat(F.array(F.lit(1)), span["features"])
+        score = F.aggregate(F.zip_with(inputs, held, lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
         return span["base"] | (score >= 0)
 
 
-def _beliefs(patterns: list[tuple[str, tuple[int, ...], int]], steps: int = 30) -> list[float]:
+# Spans assumed beforehand for each vote of a labeler, among true and among false ones. The form of an email,
+# address, card or phone number is a strict test: true spans hardly ever fail it.
+EVEN = {-1: 1.0, 0: 1.0, 1: 1.0}
+STRICT = ({-1: 6.0, 0: 2.0, 1: 2.0}, {-1: 0.1, 0: 1.9, 1: 8.0})
+
+
+def _beliefs(patterns: list[tuple[str, bool, tuple[int, ...], int]], steps: int = 30) -> list[float]:
     """Expectation-maximisation: how likely each vote pattern marks a true span.
 
     A labeler's reliability in a kind is the share of its votes (yes, no, none) among
-    true and among false spans; votes are independent given the truth.
+    true and among false spans; votes are independent given the truth. Base spans are known
+    to be true: they teach the reliabilities, not how common true spans are among the others.
     """
-    beliefs = [1 / (1 + math.exp(-2.0 * sum(f[:VOTES]))) for _, f, _ in patterns]
+    beliefs = [1.0 if base else 1 / (1 + math.exp(-2.0 * sum(f[:VOTES]))) for _, base, f, _ in patterns]
     for _ in range(steps):
         tables: dict = {}
-        for (kind, f, n), b in zip(patterns, beliefs, strict=True):
+        for (kind, base, f, n), b in zip(patterns, beliefs, strict=True):
             for true, share in ((1, b), (0, 1 - b)):
-                for place in ((kind, true), *((kind, true, j, f[j]) for j in range(VOTES))):
+                for place in ((kind, true), *((kind, true, j, f[j]) for j in range(VOTES)),
+                              *([] if base else [(kind, true, "open")])):
                     tables[place] = tables.get(place, 0.0) + n * share
         beliefs = []
-        for kind, f, _ in patterns:
+        for kind, base, f, _ in patterns:
             log = [0.0, 0.0]
             for true in (0, 1):
-                total = tables[kind, true] + 3.0
-                log[true] = math.log(total) + sum(
-                    math.log((tables.get((kind, true, j, f[j]), 0.0) + 1.0) / total) for j in range(VOTES))
-            beliefs.append(1 / (1 + math.exp(min(50.0, max(-50.0, log[0] - log[1])))))
+                log[true] = math.log(tables.get((kind, true, "open"), 0.0) + 3.0)
+                for j in range(VOTES):
+                    assumed = STRICT[true] if j == 0 and kind in BASE_KINDS else EVEN
+                    log[true] += math.log((tables.get((kind, true, j, f[j]), 0.0) + assumed[f[j]])
+                                          / (tables[kind, true] + sum(assumed.values())))
+            beliefs.append(1.0 if base else 1 / (1 + math.exp(min(50.0, max(-50.0, log[0] - log[1])))))
     return beliefs
 
 
@@ -170,28 +238,28 @@ def fit(docs: DataFrame, text: str = "text", steps: int = 400) -> SpanModel:
     """Learn labeler reliabilities and the span classifier from all of ``docs``, without labels.
 
     Documents are reduced to counts of vote patterns, of which there are at most a few
-    thousand at any corpus size; only those reach the driver. No spans give a model that
+    thousand at any corpus size; only those reach the driver. A kind without spans gets a model that
     keeps what two more labelers support than oppose.
     """
-    patterns = [(r.kind, tuple(r.features), r.n) for r in
+    patterns = [(r.kind, r.base, tuple(r.features), r.n) for r in
                 docs.select(F.explode(candidates(F.col(text))).alias("c"))
-                .groupBy("c.kind", "c.features").agg(F.count(F.lit(1)).alias("n")).orderBy("kind", "features")
-                .collect()]
-    width = VOTES + SHAPES
-    weights, intercepts = [1.0] * VOTES + [0.0] * SHAPES, dict.fromkeys(KINDS, -1.5)
-    beliefs = _beliefs(patterns)
-    total = sum(math.sqrt(n) for *_, n in patterns) or 1.0
-    for _ in range(steps):
-        slope, shift = [0.0] * width, dict.fromkeys(KINDS, 0.0)
-        for (kind, f, n), b in zip(patterns, beliefs, strict=True):
-            z = intercepts[kind] + sum(w * x for w, x in zip(weights, f, strict=True))
-            off = (b - 1 / (1 + math.exp(-max(-50.0, min(50.0, z))))) * math.sqrt(n) / total
-            shift[kind] += off
-            for j, x in enumerate(f):
-                slope[j] += off * x
-        weights = [w + 2.0 * s for w, s in zip(weights, slope, strict=True)]
-        intercepts = {k: v + 2.0 * shift[k] for k, v in intercepts.items()}
-    return SpanModel(weights, intercepts)
+                .groupBy("c.kind", "c.base", "c.features").agg(F.count(F.lit(1)).alias("n"))
+                .orderBy("kind", "base", "features").collect()]
+    believed = list(zip(patterns, _beliefs(patterns), strict=True))
+    weights = {}
+    for kind in KINDS:
+        mine = [((1, *f), math.sqrt(n), b) for (k, _, f, n), b in believed if k == kind]
+        total = sum(n for _, n, _ in mine) or 1.0
+        held = [-1.5] + [1.0] * VOTES + [0.0] * SHAPES
+        for _ in range(steps):
+            slope = [0.0] * len(held)
+            for f, n, b in mine:
+                z = sum(w * x for w, x in zip(held, f, strict=True))
+                off = (b - 1 / (1 + math.exp(-max(-50.0, min(50.0, z))))) * n / total
+                slope = [s + off * x for s, x in zip(slope, f, strict=True)]
+            held = [w + 2.0 * s for w, s in zip(held, slope, strict=True)]
+        weights[kind] = held
+    return SpanModel(weights)
 
 
 def find(docs: DataFrame, model: SpanModel, text: str = "text", name: str = "spans") -> DataFrame:

@@ -50,6 +50,18 @@ def test_personal_data_rules_and_secrets(spark):
     assert [[k for k, _ in v] for v in values[at + 4:]] == [["secret"]] * 20
 
 
+def test_personal_data_in_other_spellings(spark):
+    wanted = {"tel (555) 010-9999 now": ["(555) 010-9999"], "mail ann (at) example (dot) com": ["ann (at) example (dot) com"],
+              "host 2001:db8::1 up": ["2001:db8::1"], "4111111111111111 4111111111111111": ["4111111111111111"] * 2,
+              "on 2024-01-15 at 12:34:56": [], "in 1990-1994, version 300.1.1.1": [], "ids 100 200 300 400": []}
+    texts = [*wanted, "tel +1 (555) 010-9999"]
+    docs = frame(spark, texts, "spans")
+    found = by_id(personal_data.find(docs, personal_data.fit(docs)))
+    assert {t: [t[s.start:s.end] for s in found[i].spans] for i, t in enumerate(wanted)} == wanted
+    assert not any(s.base for i in range(len(wanted)) for s in found[i].spans)
+    assert [(s.kind, s.base) for s in found[len(wanted)].spans] == [("phone", True)]
+
+
 def test_redaction_replaces_spans(spark):
     docs = spark.createDataFrame([(0, "é mail a@b.com now")], "doc_id long, text string")
     found = personal_data.find(docs, personal_data.fit(docs))
