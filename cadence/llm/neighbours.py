@@ -3,7 +3,7 @@
 Random projections, cut into cells of equal width, give each vector a bucket in several
 tables. A query visits its own bucket and then the neighbouring ones in the order in which they are
 likely to hold near vectors. Every bucket is searched by exact distance, and the
-tables' findings are merged. Cell width and number of buckets to visit come from a bounded sample, in which
+tables' findings are merged. Queries that find too few this way are compared with all vectors. Cell width and number of buckets to visit come from a bounded sample, in which
 the true neighbours are known.
 """
 
@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.llm.tables import stored
+
 TABLES = 4
 PROJECTIONS = 4
 ROWS_PER_SLICE = 5_000
@@ -101,9 +103,14 @@ def _usable(vector: str) -> F.Column:
 
 
 def fit(vectors: DataFrame, neighbours: int = 10, recall: float = 0.97, sample_rows: int = 4_000) -> Hashing | None:
-    """Choose the hashing from at most ``sample_rows`` vectors (column ``vector``); None without vectors."""
-    rows = (vectors.select("vector", F.xxhash64("vector").alias("draw")).orderBy("draw").limit(sample_rows)
-            .select("vector").toArrow()["vector"].to_pylist())
+    """Choose the hashing from at most ``sample_rows`` distinct vectors (column ``vector``); None without vectors.
+
+    Copies are left out: their distance of zero says nothing about how far apart other neighbours lie.
+    """
+    drawn = vectors.select("vector", F.xxhash64("vector").alias("draw"))
+    chosen = drawn.select("draw").distinct().orderBy("draw").limit(sample_rows)
+    rows = (drawn.join(F.broadcast(chosen), "draw").groupBy("draw").agg(F.any_value("vector").alias("vector"))
+            .orderBy("draw").select("vector").toArrow()["vector"].to_pylist())
     return _calibrated(np.array(rows, float), neighbours, recall) if rows else None
 
 
@@ -124,6 +131,29 @@ def _nearest(neighbours: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataF
     return search
 
 
+def _ranked(filed: DataFrame, asking: DataFrame, neighbours: int) -> DataFrame:
+    """The nearest rows of ``filed`` for each query in ``asking``, among those with its ``bucket`` and ``slice``."""
+    found = (filed.groupBy("bucket", "slice").cogroup(asking.groupBy("bucket", "slice"))
+             .applyInPandas(_nearest(neighbours), "query_id bigint, id bigint, score double"))
+    merged = found.groupBy("query_id", "id").agg(F.min("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
+    return merged.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "id", "score")
+
+
+def _searched_whole(held: DataFrame, asked: DataFrame, neighbours: int) -> DataFrame:
+    """The nearest rows of ``held`` by comparing each query with every row, a block of both at a time."""
+    slices, parts = (max(1, -(-df.count() // ROWS_PER_SLICE)) for df in (held, asked))
+
+    def dealt(n: int) -> F.Column:
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+
+    filed = (held.withColumn("slice", dealt(slices))
+             .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    asking = (asked.withColumn("bucket", dealt(parts))
+              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
+    return _ranked(filed, asking, neighbours)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, recall: float = 0.97) -> DataFrame:
     """For each row of ``queries``, the nearest rows of ``vectors`` by Euclidean distance.
 
@@ -131,7 +161,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, recall
     ``query_id``, ``rank`` (from 1), ``id`` and the exact distance ``score``; ties go to the smaller id. Null,
     zero and non-finite vectors, and those whose length is not the commonest, take no part. Copies of a row
     count once. Buckets with many vectors are cut into slices that each query visits, so none is left
-    out and none overloads a task.
+    out and none overloads a task. A query that finds fewer than ``neighbours`` rows in its buckets searches all rows.
     """
     def clean(df: DataFrame) -> DataFrame:
         return df.select(F.col("id").cast("bigint").alias("id"),
@@ -157,8 +187,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, recall
     asking = (asked.withColumn("bucket", F.explode(F.pandas_udf(visits, "array<bigint>")("vector")))
               .join(sizes, "bucket").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
               .drop("slices"))
-    found = (filed.groupBy("bucket", "slice").cogroup(asking.groupBy("bucket", "slice"))
-             .applyInPandas(_nearest(neighbours), "query_id bigint, id bigint, score double"))
-    merged = found.groupBy("query_id", "id").agg(F.min("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
-    return merged.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "id", "score")
+    found = stored(_ranked(filed, asking, neighbours), "nearest")
+    full = found.where(F.col("rank") == neighbours).select(F.col("query_id").alias("id"))
+    short = stored(asked.join(full, "id", "left_anti"), "short_queries")
+    if short.isEmpty():
+        return found
+    return (found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(*found.columns)
+            .unionByName(_searched_whole(held, short, neighbours)))

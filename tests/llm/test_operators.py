@@ -178,6 +178,20 @@ def test_nearest_vectors_reach_recall(spark):
     assert neighbours.nearest(held.limit(0), held.limit(0)).count() == 0
 
 
+def test_isolated_vectors_and_copies_find_all_neighbours(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([np.repeat(rng.normal(size=(20, 8)), 20, axis=0), rng.normal(size=(200, 8)),
+                              100 * rng.normal(size=(5, 8))])
+    held = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    found = neighbours.nearest(held, held.where("id >= 590")).collect()
+    for q in range(590, 605):
+        distance = np.sqrt(((vectors - vectors[q]) ** 2).sum(1))
+        distance[q] = np.inf
+        mine = sorted(r.score for r in found if r.query_id == q)
+        assert len(mine) == 10
+        assert q < 600 or mine == pytest.approx(np.sort(distance)[:10])
+
+
 def test_packing_keeps_every_character(spark):
     texts = [*ODD, *[prose(i, 40 * (i % 60)) for i in range(100)], prose(5, 9000)]
     sequences = packing.pack(frame(spark, texts)).collect()
