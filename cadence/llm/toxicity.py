@@ -23,7 +23,9 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def telling_words(texts: DataFrame, most: int = 300, least_texts: int = 5, lift: float = 3.0) -> list[str]:
-    """Words that toxic texts hold at least ``lift`` times as often as all texts do.
+    """Words that toxic texts hold at least ``lift`` times as often as clean ones do.
+
+    Half a text is added to each count, so that a word without clean texts has a rate, too.
 
     ``texts`` has ``text`` and ``toxic`` (0 or 1), each text once, so that repeated documents
     lend their words no weight. The ``most`` with the strongest association are kept.
@@ -32,11 +34,12 @@ def telling_words(texts: DataFrame, most: int = 300, least_texts: int = 5, lift:
     size = texts.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
     if not size["n"] or not size["toxic"]:
         return []
-    rate = size["toxic"] / size["n"]
+    toxic = (F.col("toxic") + 0.5) / (size["toxic"] + 1)
+    clean = (F.col("n") - F.col("toxic") + 0.5) / (size["n"] - size["toxic"] + 1)
     counts = (texts.select("toxic", F.explode(words).alias("word")).groupBy("word")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"))
-              .where((F.col("toxic") >= least_texts) & (F.col("toxic") >= lift * rate * F.col("n"))))
-    gain = F.col("toxic") * F.log(F.col("toxic") / (F.col("n") * rate))
+              .where((F.col("toxic") >= least_texts) & (toxic >= lift * clean)))
+    gain = F.col("toxic") * F.log(toxic / clean)
     return [r["word"] for r in counts.orderBy(F.desc(gain), "word").limit(most).select("word").collect()]
 
 

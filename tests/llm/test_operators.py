@@ -148,6 +148,13 @@ def test_toxicity_finds_the_sentence(spark):
     assert all(found[i].score < 0.5 for i in range(50, 50 + len(ODD)))
 
 
+def test_toxicity_learns_from_labels_that_are_half_toxic(spark):
+    texts = [prose(i, 30) + (". you vile creature." if i % 2 else ".") for i in range(100)]
+    labelled = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts[:80])], "text string, toxic int")
+    found = by_id(toxicity.assess(frame(spark, texts[80:]), toxicity.fit(labelled)))
+    assert [found[i].score >= 0.5 for i in range(20)] == [False, True] * 10
+
+
 def test_fingerprints_estimate_shared_shingles(spark):
     texts = [*[prose(i, 200) for i in range(30)], prose(3, 200), *ODD]
     rows = by_id(fingerprints.edited_copies(frame(spark, texts)))
