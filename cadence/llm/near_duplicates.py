@@ -4,7 +4,8 @@ A text's sketch holds, for each of several hash functions, its two smallest occu
 five-word shingles in the order in which they stand in the text. Texts that share
 one such pair are likely to be edits of each other. Within each group that shares a pair, every
 text is aligned with the group's most central text only, so work grows with the number of texts, not of
-pairs. Texts that turn out to differ from it are grouped anew, by one more pair each time.
+pairs. Texts that turn out to differ from it are grouped anew, by one more pair each time. Texts that this
+parts before they were compared get fresh sketches, until a further round links no more of them.
 """
 
 from __future__ import annotations
@@ -27,13 +28,17 @@ FILTER_BITS = 1 << 26  # 8 MB at any corpus size
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def order_sketch(found: np.ndarray) -> list[int]:
-    """For each hash function, one number for the smallest labelled shingles in text order."""
+def order_sketch(found: np.ndarray, turn: int = 0) -> list[int]:
+    """For each hash function, one number for the smallest labelled shingles in text order.
+
+    Each ``turn`` has hash functions of its own.
+    """
+    seeds = mix(_SEEDS + np.uint64(turn))
     labelled = mix(found + occurrences(found).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
     taken = min(MINIMA, len(labelled))
-    ranks = mix(labelled[None, :] ^ _SEEDS[:, None])
+    ranks = mix(labelled[None, :] ^ seeds[:, None])
     at = np.sort(np.argpartition(ranks, taken - 1, axis=1)[:, :taken], axis=1)
-    total = _SEEDS.copy()
+    total = seeds.copy()
     for k in range(taken):
         total = mix(total * np.uint64(3) + labelled[at[:, k]])
     return total.view(np.int64).tolist()
@@ -44,6 +49,17 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"size": [len(x) for x in found], "sketch": [order_sketch(x) if len(x) else [] for x in found]})
 
 
+def _sketched_anew(keys: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
+    """``key``, ``size`` and ``sketch`` of the texts in ``keys``, by the hash functions of ``turn``."""
+    def sketch(found: pd.Series) -> pd.DataFrame:
+        each = [shingles(t) for t in found]
+        return pd.DataFrame({"size": [len(x) for x in each], "sketch": [order_sketch(x, turn) for x in each]})
+
+    made = F.pandas_udf(sketch, "size int, sketch array<bigint>")
+    return stored(texts.join(keys, "key", "left_semi").select("key", made("text").alias("s"))
+                  .select("key", "s.size", "s.sketch"), "fresh_sketches")
+
+
 def _aligned(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([aligned_similarity(shingles(a), shingles(b), SIMILARITY)
                       for a, b in zip(left, right, strict=True)], dtype=float)
@@ -86,48 +102,76 @@ def _likely_in(texts: DataFrame, rows: DataFrame) -> DataFrame:
             .where(F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1).select(*texts.columns))
 
 
-def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Classes of distinct texts linked by similarity: ``key`` and ``class``, for those with any link.
+def _renamed(df: DataFrame, joined: DataFrame) -> DataFrame:
+    """``df`` with each ``class`` replaced by the component that it is now part of."""
+    found = df.join(joined.withColumnRenamed("node", "class"), "class", "left")
+    return found.withColumn("class", F.coalesce("component", "class")).drop("component")
 
-    ``sketches`` holds ``key``, ``size`` and ``sketch`` of each distinct text, and the ``row`` of ``texts`` that
-    has it; ``texts`` holds ``row``, ``key`` and ``text``. Only texts that share a sketch with another are fetched,
-    once, by ``row``: copies of one text have different rows, so they spread over all tasks.
-    Groups whose texts are all in one class are done; the others go on without their leader, split by
-    one more sketch, then by two more, and so on, until no group is left or all sketches are used.
+
+def _linked(sketches: DataFrame, members: DataFrame, classes: DataFrame,
+            texts: DataFrame) -> tuple[DataFrame, DataFrame | None, bool]:
+    """One round of passes over groups that share a sketch.
+
+    Groups whose texts are all in one class are done; the others go on without their leader, each time split
+    by one more sketch. Returns the new ``classes``, the texts that a split may have parted unchecked (None
+    without any), and whether a link was found.
     """
-    spread = sketches.select("key", "row", "size", F.posexplode("sketch").alias("slot", "value"))
-    spread = spread.select("key", "row", "size", "slot", F.xxhash64("slot", "value").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    spread = stored(spread.join(shared, "bucket"), "sketch_members")
-    wanted = spread.select("row").distinct()
-    texts = stored(_likely_in(texts, wanted).join(wanted, "row", "left_semi").select("key", "text")
-                   .dropDuplicates(["key"]), "candidate_texts")
-    members = (spread.drop("n", "row").join(spread.groupBy("key").agg(F.sum("n").alias("weight")), "key")
-               .withColumn("class", F.col("key")))
-    classes = spread.select("key", F.col("key").alias("class")).distinct()
-    level, used = 0, 1
-    while used <= SKETCHES:
-        level += 1
+    parted, linked = None, False
+    for level in range(1, SKETCHES + 2):
         members = stored(_led(members), "sketch_groups")
         if members.isEmpty():
             break
+        if level == 2:  # later groups are parts of these
+            parted = members.select("key").distinct()
         alike = F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size")
         pairs = (members.where(alike & (F.col("class") != F.col("leader.class")))
                  .select("key", F.col("leader.key").alias("leader"), "class", F.col("leader.class").alias("led"))
                  .distinct())
         links = _similar_pairs(pairs, texts).where(F.col("similarity") >= SIMILARITY)
         joined = components(links.select(F.col("class").alias("a"), F.col("led").alias("b")))
+        if not joined.isEmpty():
+            linked = True
+            classes = stored(_renamed(classes, joined), "classes")
+        members = _renamed(members.where(F.col("key") != F.col("leader.key")).drop("leader"), joined)
+        if level > 1:
+            next_value = F.get("sketch", (F.col("slot") + level - 1) % SKETCHES)
+            members = (members.join(sketches.select("key", "sketch"), "key")
+                       .withColumn("bucket", F.xxhash64("bucket", next_value)).drop("sketch"))
+    return classes, parted, linked
+
+
+def _weighed(spread: DataFrame) -> DataFrame:
+    """Members of groups with the ``weight`` of each text: how often others share its sketches."""
+    return spread.join(spread.groupBy("key").agg(F.sum("n").alias("weight")), "key").drop("n")
+
 
-        def renamed(df: DataFrame, joined: DataFrame = joined) -> DataFrame:
-            found = df.join(joined.withColumnRenamed("node", "class"), "class", "left")
-            return found.withColumn("class", F.coalesce("component", "class")).drop("component")
+def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Classes of distinct texts linked by similarity: ``key`` and ``class``, for those with any link.
 
-        classes = renamed(classes)
-        more = [F.get("sketch", (F.col("slot") + used + i) % SKETCHES) for i in range(level)]
-        used += level
-        members = (renamed(members.where(F.col("key") != F.col("leader.key")).drop("leader"))
-                   .join(sketches.select("key", "sketch"), "key")
-                   .withColumn("bucket", F.xxhash64("bucket", *more)).drop("sketch"))
+    ``sketches`` holds ``key``, ``size`` and ``sketch`` of each distinct text, and the ``row`` of ``texts`` that
+    has it; ``texts`` holds ``row``, ``key`` and ``text``. Only texts that share a sketch with another are fetched,
+    once, by ``row``: copies of one text have different rows, so they spread over all tasks.
+    Texts that were parted before all of them were compared get fresh sketches, until a round adds no link.
+    """
+    def groups(sketches: DataFrame, *more: str) -> DataFrame:
+        spread = sketches.select("key", *more, "size", F.posexplode("sketch").alias("slot", "value"))
+        spread = spread.select("key", *more, "size", "slot", F.xxhash64("slot", "value").alias("bucket"))
+        shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        return stored(spread.join(shared, "bucket"), "sketch_members")
+
+    spread = groups(sketches, "row")
+    wanted = spread.select("row").distinct()
+    texts = stored(_likely_in(texts, wanted).join(wanted, "row", "left_semi").select("key", "text")
+                   .dropDuplicates(["key"]), "candidate_texts")
+    members = _weighed(spread.drop("row")).withColumn("class", F.col("key"))
+    classes = spread.select("key", F.col("key").alias("class")).distinct()
+    classes, parted, linked = _linked(sketches, members, classes, texts)
+    turn = 0
+    while parted is not None and (linked or turn == 0):
+        turn += 1
+        sketches = _sketched_anew(parted, texts, turn)
+        members = _weighed(groups(sketches)).join(classes, "key")
+        classes, parted, linked = _linked(sketches, members, classes, texts)
     return classes
 
 

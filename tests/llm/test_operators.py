@@ -112,6 +112,29 @@ def test_near_duplicates_join_edits_and_leave_others(spark):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def large_family(copies=2000, size=92):
+    """Copies of one text with one or two words replaced, and which pairs of them share 0.8 of their shingles."""
+    rng = random.Random(4)
+    base = rng.choices([a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in "nlrst"], k=size)
+    texts, changed = [], np.zeros((copies, size - 4))
+    for i in range(copies):
+        words = list(base)
+        for _ in range(rng.choice((1, 1, 2))):
+            new, at = f"new{rng.randrange(10**6)}", rng.randrange(size)
+            words[at] = new
+            changed[i, max(0, at - 4):at + 1] = 1
+        texts.append(" ".join(words))
+    shared = (1 - changed) @ (1 - changed).T
+    return texts, shared / (2 * (size - 4) - shared) >= 0.8
+
+
+def test_no_link_is_lost_in_a_large_family(spark):
+    texts, alike = large_family()
+    found = by_id(near_duplicates.near_duplicates(frame(spark, texts, "class_id")))
+    classes = np.array([found[i].class_id for i in range(len(texts))])
+    assert (alike & (classes[:, None] != classes)).sum() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (5, 4)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
