@@ -31,11 +31,12 @@ def _ranker(method: str) -> Column:
 
 
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str,
-                method: str = "row_number") -> DataFrame:
+                method: str = "row_number", kind: str = "int") -> DataFrame:
     """Add column ``name``: 1, 2, ... within each ``group`` by ``order``.
 
     ``method`` is ``row_number`` (no ties) or ``rank`` (ties share the lowest
-    rank and the next rank skips). Group columns must not be null.
+    rank and the next rank skips). Group columns must not be null; without any,
+    all rows are one group. ``kind`` is the column's integer type.
     """
     shared_dir(df.sparkSession)
     keys = [F.col(g) for g in group]
@@ -47,7 +48,7 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], na
                .withColumn(_OFFSET, F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .drop("_n"))
     joined = local.join(offsets, [*group, _PART], "inner")
-    return (joined.withColumn(name, (F.col(_LOCAL) + F.col(_OFFSET)).cast("int"))
+    return (joined.withColumn(name, (F.col(_LOCAL) + F.col(_OFFSET)).cast(kind))
             .drop(_PART, _LOCAL, _OFFSET))
 
 
