@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from cadence.llm import (fingerprints, language, licenses, near_duplicates, neighbours, packing, sentencepiece_codec,
-                         sharding, toxicity)
+from cadence.llm import (fingerprints, importance, language, licenses, near_duplicates, neighbours, packing,
+                         sentencepiece_codec, sharding, token_files, toxicity)
 from cadence.llm import personal_data as private
 from cadence.llm.tables import read, stored
 
 SHARDS = 8
 MODEL_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 
 
 def model_bytes(folder: str | None = None) -> bytes:
@@ -117,3 +118,16 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     model = language.fit(docs.where(fold("doc_id", 3) != 1), vocabulary())
     return (language.identify(docs.select("doc_id", "text"), model)
             .select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score"))
+
+
+def token_id_files(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's place in binary token files, read back from them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE), encoding="utf-8") as file:
+        definition = file.read()
+    files = token_files.write(read(spark, source, "documents"), definition)
+    return token_files.read(files, with_ids=False).drop("ids")
+
+
+def benchmark_like_sample(spark: SparkSession, source: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts, and every document's weight."""
+    return importance.resample(read(spark, source, "documents"), read(spark, source, "benchmark"))
