@@ -37,10 +37,13 @@ HEADER = 4  # magic, documents, tokens, chunk widths (8 bits each, lowest first)
 NO_ID = -(1 << 63)
 BLOCK = 512  # bits between entries of a rank directory
 TEXTS_AT_ONCE = 200
-PIECES_KEPT = 200_000
+PIECES_KEPT = 400_000
+PIECES_A_TEXT = 1_000
 FILES_PER_TASK = 4
 # Beside these, a space always starts a new piece of a byte-level tokenizer.
 _SPACES = re.compile(r"\s (?:\s|\Z)")
+_WHITE = re.compile(r"\s")
+_WORD = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]++(?![^\W\d_])")  # Latin letters up to the last one
 
 
 def _nibbles(packed: np.ndarray) -> np.ndarray:
@@ -164,7 +167,9 @@ class Encoder:
     """A byte-level tokenizer that encodes each distinct piece between spaces once.
 
     Such a tokenizer never joins a space to what stands before it, so texts may be cut there, but within longer
-    white space; texts with such are encoded whole. Strings of special tokens are ordinary text.
+    white space; texts with such are encoded whole. Nor does it join a word to what follows its last letter, so a
+    piece is put together from a word and its tail, where both are known. New words are encoded together, one a line: a
+    line break between them is a token of its own. Strings of special tokens are ordinary text.
     """
 
     def __init__(self, definition: str, end_id: int, threads: int = 1) -> None:
@@ -173,25 +178,51 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.end = np.array([end_id], np.uint32).tobytes()
-        self.held: dict[str, bytes] = {}  # ids of each piece after a space, four bytes each
+        self.line_break, = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        # Ids, four bytes each, of pieces after a space and of tails. Pieces not seen since the last clearing are old.
+        self.held: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {"": b""}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _add(self, known: dict[str, bytes], new: set[str], before: str) -> None:
+        """Encode ``new``, each after ``before``. Those with white space of their own go one by one."""
+        odd = [p for p in new if not p or _WHITE.search(p)]
+        known.update(zip(odd, self._encoded([before + p for p in odd]), strict=True))
+        plain = list(new.difference(odd))
+        lines = ["".join([f"{before}{p}\n" for p in plain[i:i + PIECES_A_TEXT]]) for i in range(0, len(plain), PIECES_A_TEXT)]
+        raw, at = b"".join(self._encoded(lines)), 0
+        for piece, stop in zip(plain, (np.flatnonzero(np.frombuffer(raw, np.uint32) == self.line_break) * 4).tolist(),
+                               strict=True):
+            known[piece] = raw[at:stop]
+            at = stop + 4
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Hold the ids of all ``pieces``."""
+        if len(self.held) > PIECES_KEPT:
+            self.held, self.old = {}, self.held
+        if len(self.tails) > PIECES_KEPT:
+            self.tails = {"": b""}
+        new = pieces.difference(self.held)
+        again = {p for p in new if p in self.old}
+        self.held.update([(p, self.old[p]) for p in again])
+        new -= again
+        split = {p: m.end() for p in new if (m := _WORD.match(p)) and m.end() < len(p)}
+        whole = new.difference(split).union([p[:end] for p, end in split.items()])
+        self._add(self.held, whole.difference(self.held), " ")
+        self._add(self.tails, {p[end:] for p, end in split.items()}.difference(self.tails), "")
+        for p, end in split.items():
+            self.held[p] = self.held[p[:end]] + self.tails[p[end:]]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids and the end id, four bytes each."""
-        if len(self.held) > PIECES_KEPT:
-            self.held = {}
-        whole = [i for i, t in enumerate(texts) if _SPACES.search(t)]
-        split = [t.split(" ") for t in texts]
-        for i in whole:
-            split[i] = []
-        firsts = self._encoded([texts[i] if not s else s[0] for i, s in enumerate(split)])
-        new = list(set().union(*(s[1:] for s in split)) - self.held.keys()) if split else []
-        self.held.update(zip(new, self._encoded([" " + piece for piece in new]), strict=True))
+        split = [[t] if _SPACES.search(t) else t.split(" ") for t in texts]
+        self._learn(set().union(*(s[1:] for s in split)))
         return [b"".join((first, *map(self.held.__getitem__, s[1:]), self.end))
-                for first, s in zip(firsts, split, strict=True)]
+                for first, s in zip(self._encoded([s[0] for s in split]), split, strict=True)]
 
 
 @lru_cache(maxsize=1)
