@@ -34,7 +34,7 @@ def metric_name_catalog(component_metric: DataFrame) -> DataFrame:
 
 
 def named(metric: str):
-    """A one-argument predicate on (norm, value) pairs for ``metric``."""
+    """A one-argument predicate on the entries of ``metric``."""
     return lambda pair: pair["norm"] == metric
 
 
@@ -46,22 +46,24 @@ def component_metric_summary(component_metric: DataFrame) -> DataFrame:
     and the sorted list ``conflict`` of metrics carrying two or more distinct
     values (a null value counts as one). Repeated rows change nothing.
 
-    Each component's distinct recognised (name, value) pairs are gathered with one
-    hash-based ``collect_set`` (partial on every partition; other names only mark the
-    component as present), and the metric columns are read from that
-    array with higher-order functions.
+    Only the least and the greatest value of each component and recognised metric are kept, and whether one is null,
+    so a component that reports one metric very often takes no more room than others. Its at most one entry
+    per metric is then gathered, and the metric columns are read from that array. Other names only mark the
+    component as present.
     """
     norm = normalize_metric_name(F.col("name"))
-    rows = component_metric.select(
-        F.col("id").alias("compid"),
-        F.when(is_recognised(norm), F.struct(norm.alias("norm"), F.col("value").alias("value"))).alias("pair"))
-    grouped = rows.groupBy("compid").agg(F.collect_set("pair").alias("pairs"))
+    rows = component_metric.select(F.col("id").alias("compid"), F.when(is_recognised(norm), norm).alias("norm"), "value")
+    ranges = rows.groupBy("compid", "norm").agg(
+        F.min("value").alias("value"), F.max("value").alias("most"), F.max(F.col("value").isNull()).alias("has_null"))
+    clash = (F.col("value") != F.col("most")) | (F.col("has_null") & F.col("value").isNotNull())
+    entry = F.struct("norm", "value", F.coalesce(clash, F.lit(False)).alias("clash"))
+    grouped = ranges.groupBy("compid").agg(F.collect_list(F.when(F.col("norm").isNotNull(), entry)).alias("pairs"))
     values, reported, clashes = [], [], {}
     for metric in RECOGNISED_METRICS:
         col = column_name(metric)
         mine = F.filter("pairs", named(metric))
-        clashes[metric] = F.size(mine) >= 2
-        values.append(F.when(F.size(mine) == 1, mine[0]["value"]).alias(col))
+        clashes[metric] = F.exists(mine, lambda pair: pair["clash"])
+        values.append(F.when(~clashes[metric], F.get(mine, F.lit(0))["value"]).alias(col))
         reported.append((F.size(mine) > 0).alias(f"{col}_reported"))
     conflict = F.filter(F.array(*[F.when(clashes[m], F.lit(m)) for m in sorted(RECOGNISED_METRICS)]),
                         lambda x: x.isNotNull())

@@ -80,3 +80,57 @@ def previous_within(df: DataFrame, group: Sequence[str], order: Sequence[str], c
         *df.columns,
         *[F.when(F.col(_LOCAL) == 1, F.col("_carry")[c]).otherwise(F.col(prefix + c)).alias(prefix + c)
           for c in columns])
+
+
+def runs_within(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
+                columns: Sequence[str]) -> DataFrame:
+    """The runs of rows with equal ``value`` that follow each other within ``group``, one row per run.
+
+    A run has the columns of its first row, its number of ``rows`` and, as ``next_<c>`` for each of
+    ``columns``, the value of ``c`` in the first row of the group's next run (null for the last). ``order`` names
+    columns, ascending, that order each group totally. Neither ``value`` nor the group may be null.
+
+    A run may reach over any number of range partitions. Each partition marks where runs start, which takes only the
+    last value of the partitions before; a run then ends where the next one starts, in its own partition or in
+    the nearest later one that starts any.
+    """
+    shared_dir(df.sparkSession)
+    parted = (df.repartitionByRange(*[F.col(c) for c in (*group, *order)])
+              .withColumn(_PART, F.spark_partition_id()).checkpoint())
+    window = Window.partitionBy(*group, _PART).orderBy(*order)
+    across = Window.partitionBy(*group).orderBy(_PART)
+    parts = parted.groupBy(*group, _PART).agg(
+        F.max_by(value, F.struct(*order)).alias("_tail"), F.count(F.lit(1)).alias("_n"))
+    carried = parts.select(
+        *group, _PART, F.lag("_tail").over(across).alias("_carry"),
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(_OFFSET),
+        F.sum("_n").over(Window.partitionBy(*group)).alias("_total"))
+    local = parted.select("*", F.row_number().over(window).alias(_LOCAL), F.lag(value).over(window).alias("_before"))
+    placed = local.join(carried, [*group, _PART], "inner")
+    before = F.when(F.col(_LOCAL) == 1, F.col("_carry")).otherwise(F.col("_before"))
+    starts = (placed.where(before.isNull() | (F.col(value) != before))
+              .withColumn("_place", F.col(_LOCAL) + F.col(_OFFSET)))
+    mark = F.struct("_place", *columns)
+    heads = starts.groupBy(*group, _PART).agg(F.min_by(mark, F.struct(*order)).alias("_head"))
+    later = heads.select(*group, _PART, F.lead("_head").over(across).alias("_later"))
+    ended = starts.withColumn("_next", F.lead(mark).over(window)).join(later, [*group, _PART], "inner")
+    following = F.coalesce("_next", "_later")
+    return ended.select(
+        *df.columns, (F.coalesce(following["_place"], F.col("_total") + 1) - F.col("_place")).alias("rows"),
+        *[following[c].alias(f"next_{c}") for c in columns])
+
+
+def quantiles_within(df: DataFrame, group: Sequence[str], value: str, percents: dict[str, int]) -> DataFrame:
+    """``group``, its number of ``rows`` and exact quantiles of ``value``, one row per group.
+
+    For each name in ``percents``, the smallest value that at least so many percent of the group's values do not
+    exceed. Null values are left out. Group columns must not be null. Values are ranked in range partitions, so a
+    group of any size is never gathered.
+    """
+    valued = df.where(F.col(value).isNotNull()).select(*group, value)
+    sizes = valued.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"))
+    ranked = rank_within(valued, group, [F.col(value)], "_place", kind="bigint").join(sizes, list(group))
+    wanted = {name: F.ceil(F.col("rows") * F.lit(p) / F.lit(100)) for name, p in percents.items()}
+    picked = ranked.where(F.col("_place").isin(*wanted.values()))
+    return picked.groupBy(*group).agg(F.any_value("rows").alias("rows"), *[
+        F.max(F.when(F.col("_place") == place, F.col(value))).alias(name) for name, place in wanted.items()])

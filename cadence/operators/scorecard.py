@@ -17,6 +17,7 @@ from cadence.functions.metric_names import FLAG_METRICS, column_name
 from cadence.operators.environments import deployed_pairs, display_ranks, named_environments
 from cadence.operators.metrics import QUALITY_COLUMNS, component_metric_summary, quality_values
 from cadence.operators.ranking import rank_within
+from cadence.session import new_table_path, write_table
 from cadence.sources.tables import DeliveryTables
 
 FLAGS = [column_name(m) for m in FLAG_METRICS]
@@ -121,41 +122,55 @@ def conflict_guard(rows: DataFrame) -> DataFrame:
     return rows.where(F.when(F.size("conflict") > 0, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
 
 
-def compliance_scorecard(t: DeliveryTables, scopes: DataFrame | None = None, numbered: bool = True) -> DataFrame:
-    """The compliance scorecard of every scope, or of the scopes in ``scopes``.
+def scorecard_rows(t: DeliveryTables, scopes: DataFrame | None = None, few: bool = False) -> DataFrame:
+    """Every active version-component pair with its quality values, resolved flags and ``conflict``.
 
-    Rows are numbered within each scope (``row_no``) by natural version order
-    descending, then component name descending. With ``scopes``, only the
-    metric rows of those scopes' components are read into the summary. Summaries that need no
-    ``row_no`` pass ``numbered=False``, which leaves the sort out.
+    ``conflict`` lists the recognised metrics for which the component reports different values; their own values
+    are null. Nothing fails here: callers decide what a conflict means. The pairs are joined with their metrics once and
+    stored, since both the rows and the flag defaults of their scopes are made from them. With ``scopes``, or ``few``
+    where ``t`` itself holds only some versions, only the metrics of those versions' components are summarised.
     """
-    metric_rows = t.component_metric
-    if scopes is not None:
-        wanted = scope_members(t, scopes).select(F.col("compid").alias("id")).distinct()
-        metric_rows = metric_rows.join(wanted, "id", "left_semi")
-    summary = quality_values(component_metric_summary(metric_rows))
-    members = scope_members(t, scopes).join(summary, "compid")
-    checked = conflict_guard(members)
-    defaults = scope_flag_reports(checked).select(
-        "scope", *[F.col(f"{f}_reported").alias(f"{f}_in_scope") for f in FLAGS])
-    versions = None
-    if scopes is not None:
-        versions = (active_versions(t.application).join(scopes.select("scope").distinct(), "scope", "left_semi")
-                    .select("appid"))
-    lists = environment_lists(presence_of(t, versions), display_ranks(t.environment, t.env_order))
-    flagged = checked.join(defaults, "scope").join(lists, "appid", "left")
-    shaped = flagged.select(
-        "scope", "appid", "compid", "domainid", "application", "component", *QUALITY_COLUMNS,
+    spark = t.application.sparkSession
+    members, metric_rows = scope_members(t, scopes), t.component_metric
+    if few or scopes is not None:
+        members = write_table(members, new_table_path(spark, "scorecard_members"))
+        metric_rows = metric_rows.join(members.select(F.col("compid").alias("id")).distinct(), "id", "left_semi")
+    summary = quality_values(component_metric_summary(metric_rows)).select(
+        "compid", "conflict", *QUALITY_COLUMNS, *FLAGS, *[f"{f}_reported" for f in FLAGS])
+    rows = write_table(members.join(summary, "compid"), new_table_path(spark, "scorecard_rows"))
+    defaults = scope_flag_reports(rows).select("scope", *[F.col(f"{f}_reported").alias(f"{f}_in_scope") for f in FLAGS])
+    return rows.join(defaults, "scope").select(
+        "scope", "appid", "compid", "domainid", "application", "component", "conflict", *QUALITY_COLUMNS,
         *[F.when(F.col(f"{f}_reported"), F.col(f)).when(~F.col(f"{f}_in_scope"), F.lit("N")).alias(f)
-          for f in ("swagger", "readme", "license")],
-        F.coalesce(F.col("environments"), F.array().cast("array<string>")).alias("environments"),
-        natural_sort_key(F.col("application")).alias("sort_key"))
-    if not numbered:
-        return shaped.drop("sort_key")
+          for f in ("swagger", "readme", "license")])
+
+
+def report_rows(rows: DataFrame, t: DeliveryTables, few: bool = False) -> DataFrame:
+    """``rows`` (of :func:`scorecard_rows`) as the report lists them: with deployed environments and ``row_no``.
+
+    Rows are numbered within each scope by natural version order descending, then component name
+    descending. With ``few``, only the deployments of the versions in ``rows`` are looked at.
+    """
+    presence = presence_of(t, rows if few else None)
+    lists = environment_lists(presence, display_ranks(t.environment, t.env_order))
+    shaped = rows.drop("conflict").join(lists, "appid", "left").withColumn(
+        "environments", F.coalesce("environments", F.array().cast("array<string>"))).withColumn(
+        "sort_key", natural_sort_key(F.col("application")))
     ranked = rank_within(shaped, ["scope"], [F.col("sort_key").desc(), F.col("component").desc()], "row_no")
     return ranked.select(*REPORT_COLUMNS)
 
 
+def compliance_scorecard(t: DeliveryTables, scopes: DataFrame | None = None, numbered: bool = True,
+                         few: bool = False) -> DataFrame:
+    """The compliance scorecard of every scope, or of the scopes in ``scopes``; a metric conflict in one fails the job.
+
+    ``few`` tells that ``t`` holds only the versions of a few scopes. Summaries that need neither
+    ``row_no`` nor environments pass ``numbered=False``, which leaves both out.
+    """
+    checked = conflict_guard(scorecard_rows(t, scopes, few))
+    return report_rows(checked, t, few or scopes is not None) if numbered else checked.drop("conflict")
+
+
 def rating_number(value: F.Column) -> F.Column:
     """A cell read as the report page reads a number: blank is unrated, spaces are 0."""
     return (F.when(value.isNull() | (value == ""), F.lit(None).cast("double"))

@@ -92,6 +92,14 @@ def environment_keys(names: list[str]) -> tuple[list[str], dict[str, str]]:
     return keys, last
 
 
+def _environment_list(names: list[str]) -> F.Column:
+    """The record keys, headers and names of all environments as one literal, so that plans don't grow with them."""
+    keys, shown = environment_keys(names)
+    entries = [{"key": k, "json": json.dumps(k, ensure_ascii=False), "header": title_case(k), "name": shown[k]} for k in keys]
+    return F.from_json(F.lit(json.dumps(entries, ensure_ascii=False)),
+                       "array<struct<key:string,json:string,header:string,name:string>>")
+
+
 def _value_json(column: str) -> F.Column:
     col = F.col(column)
     if column in NUMERIC_KEYS:
@@ -108,14 +116,13 @@ def scorecard_record_export(report: DataFrame, environment_names: list[str]) ->
     """
     env_keys, shown = environment_keys(environment_names)
     all_keys = RECORD_KEYS + env_keys
+    flags = F.transform(_environment_list([shown[k] for k in dict.fromkeys(env_keys)]), lambda e: F.concat(
+        F.lit(","), e["json"], F.when(F.array_contains("environments", e["name"]), F.lit(':"Y"')).otherwise(F.lit(':""'))))
     columns_json = json.dumps([{"name": k, "data": k} for k in all_keys], ensure_ascii=False)
     pieces = []
     for key in RECORD_KEYS:
         pieces += [F.lit(json.dumps(key) + ":"), _value_json(key), F.lit(",")]
-    for key, name in shown.items():
-        flag = F.when(F.array_contains("environments", name), F.lit('"Y"')).otherwise(F.lit('""'))
-        pieces += [F.lit(json.dumps(key, ensure_ascii=False) + ":"), flag, F.lit(",")]
-    record = F.concat(F.lit("{"), *pieces[:-1], F.lit("}"))
+    record = F.concat(F.lit("{"), *pieces[:-1], F.array_join(flags, ""), F.lit("}"))
     rows = (report.select("scope", "row_no", record.alias("record")).groupBy("scope")
             .agg(_ordered_join(F.collect_list(F.struct("row_no", "record")), "record").alias("rows")))
     return rows.select("scope", _document(F.lit(columns_json), F.col("rows")).alias("document"))
@@ -142,7 +149,6 @@ def scorecard_display_export(report: DataFrame, environment_names: list[str]) ->
     gain ``%``; ``Y`` and ``N`` become pass and fail icons; Sonar, Veracode
     and contributing-committer cells are coloured green, goldenrod or red.
     """
-    env_keys, shown = environment_keys(environment_names)
     cells = []
     for position, key in enumerate(RECORD_KEYS):
         col = F.col(key)
@@ -169,13 +175,14 @@ def scorecard_display_export(report: DataFrame, environment_names: list[str]) ->
         icon = F.when(raw == "Y", F.lit("pass")).when(raw == "N", F.lit("fail"))
         cells.append(F.struct(F.lit(position).alias("column_no"), F.lit(title_case(key)).alias("header"),
                               text.alias("text"), colour.alias("colour"), icon.alias("icon")))
-    for offset, key in enumerate(env_keys):
-        deployed = F.array_contains("environments", shown[key])
-        cells.append(F.struct(F.lit(len(RECORD_KEYS) + offset).alias("column_no"), F.lit(title_case(key)).alias("header"),
-                              F.when(deployed, F.lit("Y")).otherwise(F.lit("")).alias("text"),
-                              F.lit(None).cast("string").alias("colour"),
-                              F.when(deployed, F.lit("pass")).alias("icon")))
-    exploded = report.select("scope", "row_no", "application", F.explode(F.array(*cells)).alias("cell"))
+    def environment_cell(e: F.Column, place: F.Column) -> F.Column:
+        deployed = F.array_contains("environments", e["name"])
+        return F.struct((F.lit(len(RECORD_KEYS)) + place).alias("column_no"), e["header"].alias("header"),
+                        F.when(deployed, F.lit("Y")).otherwise(F.lit("")).alias("text"),
+                        F.lit(None).cast("string").alias("colour"), F.when(deployed, F.lit("pass")).alias("icon"))
+
+    flags = F.transform(_environment_list(environment_names), environment_cell)
+    exploded = report.select("scope", "row_no", "application", F.explode(F.concat(F.array(*cells), flags)).alias("cell"))
     return exploded.select("scope", "row_no", "application", "cell.column_no", "cell.header", "cell.text",
                            "cell.colour", "cell.icon")
 

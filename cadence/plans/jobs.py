@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.expressions import scorecard_scope
-from cadence.operators import environments, families, frequency, lead_time, metrics, portfolio, scorecard, sequences
-from cadence.plans import exports, wide
+from cadence.operators import (environments, families, frequency, lead_time, metrics, portfolio, scorecard, sequences,
+                               timeline)
+from cadence.plans import exports, publish, wide
 from cadence.plans.refresh import ChangeBatch, refresh_scorecard
 from cadence.session import new_table_path, write_table
 from cadence.sources import maintenance, quality
@@ -107,8 +108,7 @@ def frequency_wide_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 def frequency_series_export(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """One chart document per family, also written as JSON lines."""
-    pairs, axis = frequency.frequency_series(_tables(spark, source).deployment_month)
-    docs = _stored(exports.frequency_series_export(pairs, axis), "frequency_series_docs")
+    docs = _stored(publish.frequency_documents(_tables(spark, source).deployment_month), "frequency_series_docs")
     exports.write_documents(docs, destination or new_table_path(spark, "frequency_series_json"))
     return docs
 
@@ -174,10 +174,7 @@ def lead_time_wide_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 def lead_time_series_export(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """One chart document per lead-time scope, also written as JSON lines."""
-    t = _tables(spark, source)
-    versions, axes = lead_time.lead_time_rows(t)
-    scopes = lead_time.pair_rows(t).select("scope").distinct()
-    docs = _stored(exports.lead_time_series_export(versions, axes, scopes), "lead_time_series_docs")
+    docs = _stored(publish.lead_time_documents(_tables(spark, source)), "lead_time_series_docs")
     exports.write_documents(docs, destination or new_table_path(spark, "lead_time_series_json"))
     return docs
 
@@ -220,10 +217,24 @@ def scope_of_version(application: DataFrame, appid: int) -> DataFrame:
             .select(scorecard_scope(F.col("id"), F.col("parentid")).alias("scope")).distinct())
 
 
+def only_scope_of(t: DeliveryTables, appid: int) -> DeliveryTables:
+    """``t`` with only the versions of the scorecard scope of ``appid``.
+
+    The version is looked up first, so that the scans of ``application`` filter by its parent.
+    """
+    found = t.application.where(F.col("id") == appid).select("parentid").first()
+    if found is None:
+        wanted = F.lit(False)
+    elif found["parentid"] is None:
+        wanted = (F.col("id") == appid) & F.col("parentid").isNull()
+    else:
+        wanted = F.col("parentid") == found["parentid"]
+    return t.with_tables(application=t.application.where(wanted))
+
+
 def compliance_scorecard_for_app(spark: SparkSession, source: str, appid: int) -> DataFrame:
     """The scorecard of the scope of version ``appid``; only that scope is computed."""
-    t = _tables(spark, source)
-    return scorecard.compliance_scorecard(t, scopes=scope_of_version(t.application, appid))
+    return scorecard.compliance_scorecard(only_scope_of(_tables(spark, source), appid), few=True)
 
 
 def scorecard_ratings(spark: SparkSession, source: str) -> DataFrame:
@@ -259,6 +270,13 @@ def scorecard_incremental_refresh(spark: SparkSession, stored: DataFrame, before
     return _stored(refresh_scorecard(stored, before, after, changes), "compliance_scorecard")
 
 
+def publish_report_documents(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+    """Compute all three reports for every scope and publish their documents, holding back only scopes that fail."""
+    t = _tables(spark, source)
+    documents = publish.report_documents(t, monthly_extract(spark, source, t), environment_names(t))
+    return publish.write_report_documents(documents, destination or new_table_path(spark, "report_documents"))
+
+
 # Portfolio
 
 def domain_monthly_deployments(spark: SparkSession, source: str) -> DataFrame:
@@ -294,6 +312,31 @@ def rollback_events(spark: SparkSession, source: str) -> DataFrame:
     return sequences.rollback_events(sequences.sequenced_deployments(_tables(spark, source)))
 
 
+# What is live where
+
+def environment_timeline(spark: SparkSession, source: str) -> DataFrame:
+    """Which version of each family was live in each environment, and from when to when."""
+    return timeline.environment_timeline(sequences.sequenced_deployments(_tables(spark, source)))
+
+
+def promotion_flow(spark: SparkSession, source: str) -> DataFrame:
+    """The steps versions take from environment to environment, and how long they wait before each."""
+    return timeline.promotion_flow(sequences.sequenced_deployments(_tables(spark, source)))
+
+
+def lines_changed_between_deployments(spark: SparkSession, source: str) -> DataFrame:
+    """Components and lines that each deployment changed against the one before it."""
+    t = _tables(spark, source)
+    return timeline.lines_changed_between_deployments(sequences.sequenced_deployments(t), t)
+
+
+def live_compliance_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Components that are live now and fail a compliance measure, with those measures."""
+    t = _tables(spark, source)
+    stays = timeline.environment_timeline(sequences.sequenced_deployments(t))
+    return timeline.live_compliance_findings(stays, t)
+
+
 # Maintenance of the relations
 
 def ingest_delivery_tables(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
@@ -360,22 +403,19 @@ def report_request(spark: SparkSession, source: str, frequency_param: str | None
         if version is None:
             docs = None
         else:
-            pairs, axis = frequency.frequency_series(family_extract(t, version))
-            docs = exports.frequency_series_export(pairs, axis)
+            docs = publish.frequency_documents(family_extract(t, version))
     elif lag is not None:
         kind, empty = "lag", exports.EMPTY_LEAD_TIME
         if appname is None:
             docs = None
         else:
-            versions, axes = lead_time.lead_time_rows(t, appname)
-            scopes = lead_time.pair_rows(t, appname).select("scope").distinct()
-            docs = exports.lead_time_series_export(versions, axes, scopes)
+            docs = publish.lead_time_documents(t, appname)
     else:
         kind, empty = "scorecard", exports.EMPTY_SCORECARD
         if version is None:
             docs = None
         else:
-            report = scorecard.compliance_scorecard(t, scopes=scope_of_version(t.application, version))
+            report = scorecard.compliance_scorecard(only_scope_of(t, version), few=True)
             docs = exports.scorecard_record_export(report, environment_names(t))
     if docs is None:
         return spark.createDataFrame([(kind, empty)], "report string, document string")
