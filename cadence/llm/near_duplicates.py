@@ -2,10 +2,10 @@
 
 A text's sketch holds, for each of several hash functions, its two smallest occurrence-labelled
 five-word shingles in the order in which they stand in the text. Texts that share
-one such pair are likely to be edits of each other. Within each group that shares a pair, every
-text is aligned with the group's most central text only, so work grows with the number of texts, not of
-pairs. Texts that turn out to differ from it are grouped anew, by one more pair each time. Texts that this
-parts before they were compared get fresh sketches, until a further round links no more of them.
+one such pair are likely to be edits of each other and form a group. One task links a whole group: only texts of
+different classes that share one of their rarest shingles are aligned, so copies of one text are linked one by one, and
+texts that merely share a passage are not compared. Larger groups are first split by further pairs; texts that this
+parts get fresh sketches, until a further round links no more of them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.components import components
@@ -25,6 +25,10 @@ SKETCHES = 12
 MINIMA = 2
 SIMILARITY = 0.8
 FILTER_BITS = 1 << 26  # 8 MB at any corpus size
+GROUP_TEXTS = 4_000  # what one task links at once
+GROUP_SHINGLES = 4_000_000
+LINKS_AT_ONCE = 20_000
+_LABEL = np.uint64(0xD1B54A32D192ED03)
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -34,7 +38,7 @@ def order_sketch(found: np.ndarray, turn: int = 0) -> list[int]:
     Each ``turn`` has hash functions of its own.
     """
     seeds = mix(_SEEDS + np.uint64(turn))
-    labelled = mix(found + occurrences(found).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+    labelled = mix(found + occurrences(found).astype(np.uint64) * _LABEL)
     taken = min(MINIMA, len(labelled))
     ranks = mix(labelled[None, :] ^ seeds[:, None])
     at = np.sort(np.argpartition(ranks, taken - 1, axis=1)[:, :taken], axis=1)
@@ -49,39 +53,68 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"size": [len(x) for x in found], "sketch": [order_sketch(x) if len(x) else [] for x in found]})
 
 
-def _sketched_anew(keys: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
-    """``key``, ``size`` and ``sketch`` of the texts in ``keys``, by the hash functions of ``turn``."""
-    def sketch(found: pd.Series) -> pd.DataFrame:
-        each = [shingles(t) for t in found]
-        return pd.DataFrame({"size": [len(x) for x in each], "sketch": [order_sketch(x, turn) for x in each]})
+def linked_texts(texts: list[np.ndarray], classes: list) -> list[tuple[int, int]]:
+    """Pairs of similar texts (as shingles) that join all classes of a group which any similar pair joins.
 
-    made = F.pandas_udf(sketch, "size int, sketch array<bigint>")
-    return stored(texts.join(keys, "key", "left_semi").select("key", made("text").alias("s"))
-                  .select("key", "s.size", "s.sketch"), "fresh_sketches")
-
-
-def _aligned(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([aligned_similarity(shingles(a), shingles(b), SIMILARITY)
-                      for a, b in zip(left, right, strict=True)], dtype=float)
-
-
-def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (``key`` and ``leader``, with any other columns) with the ``similarity`` of their texts."""
-    pairs = stored(pairs, "candidate_pairs")  # its size is known then, so that a short list goes to the texts
-    wanted = pairs.select("key").unionByName(pairs.select(F.col("leader").alias("key"))).distinct()
-    held = texts.join(wanted, "key", "left_semi")
-    both = (pairs.join(held.withColumnRenamed("text", "left"), "key")
-            .join(held.select(F.col("key").alias("leader"), F.col("text").alias("right")), "leader"))
-    return stored(both.select(*pairs.columns, F.pandas_udf(_aligned, "double")("left", "right").alias("similarity")), "aligned")
-
-
-def _led(members: DataFrame) -> DataFrame:
-    """Members of groups that still hold several classes, with the ``leader`` that most texts share sketches with."""
-    led = (members.groupBy("bucket")
-           .agg(F.max(F.struct("weight", "key", "size", "class")).alias("leader"),
-                F.min("class").alias("least"), F.max("class").alias("most"))
-           .where("least != most").drop("least", "most"))
-    return members.join(led, "bucket")
+    A text similar to another has 0.8 of its labelled shingles, so among the others and one more must be a common one.
+    Each text is held against those that share one of so many of its rarest shingles, and of these only against
+    texts of other classes with which it has enough shingles in common, in whatever order. Alignment decides.
+    """
+    _, label = np.unique(np.array(classes, object).astype(bytes), return_inverse=True)
+    if len(texts) == 2:
+        alike = label[0] != label[1] and aligned_similarity(*texts, SIMILARITY) >= SIMILARITY
+        return [(0, 1)] if alike else []
+    sizes, links = np.array([len(t) for t in texts]), []
+    starts = np.cumsum(sizes) - sizes
+    labelled = np.concatenate([mix(t + occurrences(t).astype(np.uint64) * _LABEL) for t in texts])
+    _, number, count = np.unique(labelled, return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    by_rarity = np.lexsort((number, count[number], owner))
+    needed = np.minimum(sizes, sizes - np.ceil(SIMILARITY * sizes - 1e-9).astype(np.int64) + 1)
+    kept = by_rarity[np.arange(len(owner)) - starts[owner] < needed[owner]]
+    ends = np.cumsum(needed)
+    rare = number[kept]
+    order = np.argsort(rare, kind="stable")
+    holders, first = owner[kept][order], np.searchsorted(rare[order], np.arange(len(count) + 1))
+    for i in range(len(texts)):
+        other = label != label[i]
+        if not other.any():
+            break
+        near = np.zeros(len(texts), bool)
+        for x in rare[ends[i] - needed[i]:ends[i]].tolist():
+            near[holders[first[x]:first[x + 1]]] = True
+        near[:i + 1] = False
+        near = np.flatnonzero(near & other)
+        if len(near) > 4:
+            mine = np.zeros(len(count), bool)
+            mine[number[starts[i]:starts[i] + sizes[i]]] = True
+            shared = np.add.reduceat(mine[number], starts, dtype=np.int64)[near]
+            near = near[shared >= SIMILARITY * (sizes[near] + sizes[i] - shared) - 1e-9]
+        while len(near := near[label[near] != label[i]]):
+            j, near = int(near[0]), near[1:]
+            if aligned_similarity(texts[i], texts[j], SIMILARITY) >= SIMILARITY:
+                links.append((i, j))
+                label[label == label[j]] = label[i]
+    return links
+
+
+def _link_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links within groups whose texts follow each other."""
+    group, keys, classes, texts, found = None, [], [], [], []
+    for batch in batches:
+        for bucket, key, held, raw in zip(batch["bucket"], batch["key"], batch["class"], batch["shingles"], strict=True):
+            if bucket != group:
+                found += [(keys[i], keys[j]) for i, j in linked_texts(texts, classes)] if len(keys) > 1 else []
+                group, keys, classes, texts = bucket, [], [], []
+                if len(found) >= LINKS_AT_ONCE:
+                    yield pd.DataFrame(found, columns=["a", "b"])
+                    found = []
+            keys.append(key)
+            classes.append(held.hex())
+            texts.append(np.frombuffer(raw, np.uint64).copy())
+    found += [(keys[i], keys[j]) for i, j in linked_texts(texts, classes)] if len(keys) > 1 else []
+    if found:
+        yield pd.DataFrame(found, columns=["a", "b"])
 
 
 def _likely_in(texts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -102,47 +135,41 @@ def _likely_in(texts: DataFrame, rows: DataFrame) -> DataFrame:
             .where(F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1).select(*texts.columns))
 
 
-def _renamed(df: DataFrame, joined: DataFrame) -> DataFrame:
-    """``df`` with each ``class`` replaced by the component that it is now part of."""
-    found = df.join(joined.withColumnRenamed("node", "class"), "class", "left")
-    return found.withColumn("class", F.coalesce("component", "class")).drop("component")
+def _groups(sketches: DataFrame) -> DataFrame:
+    """``bucket``, ``slot`` and the given columns of texts that share a sketch; groups of the same texts count once."""
+    spread = sketches.select("*", F.posexplode("sketch").alias("slot", "value")).drop("sketch")
+    spread = spread.withColumn("bucket", F.xxhash64("slot", "value")).drop("value")
+    shared = spread.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("x"), F.bit_xor(F.xxhash64("key", F.lit(1))).alias("y"))
+    kept = shared.where("n > 1").groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket")
+    return stored(spread.join(kept, "bucket"), "sketch_groups")
 
 
-def _linked(sketches: DataFrame, members: DataFrame, classes: DataFrame,
-            texts: DataFrame) -> tuple[DataFrame, DataFrame | None, bool]:
-    """One round of passes over groups that share a sketch.
+def _split(members: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``members`` in groups that one task can link, and the texts of groups that had to be split (None without any).
 
-    Groups whose texts are all in one class are done; the others go on without their leader, each time split
-    by one more sketch. Returns the new ``classes``, the texts that a split may have parted unchecked (None
-    without any), and whether a link was found.
+    Groups are split by one more sketch at a time. Texts that agree in all of them are dealt out at random, each part with
+    one text that is common to all.
     """
-    parted, linked = None, False
-    for level in range(1, SKETCHES + 2):
-        members = stored(_led(members), "sketch_groups")
-        if members.isEmpty():
+    parted = None
+    for step in range(1, SKETCHES + 1):
+        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("load"), F.min("key").alias("common"))
+        parts = F.ceil(F.greatest(F.col("n") / GROUP_TEXTS, F.col("load") / GROUP_SHINGLES))
+        large = stored(sizes.select("bucket", "common", parts.cast("int").alias("parts")).where("parts > 1"), "large_groups")
+        if large.isEmpty():
             break
-        if level == 2:  # later groups are parts of these
-            parted = members.select("key").distinct()
-        alike = F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size")
-        pairs = (members.where(alike & (F.col("class") != F.col("leader.class")))
-                 .select("key", F.col("leader.key").alias("leader"), "class", F.col("leader.class").alias("led"))
-                 .distinct())
-        links = _similar_pairs(pairs, texts).where(F.col("similarity") >= SIMILARITY)
-        joined = components(links.select(F.col("class").alias("a"), F.col("led").alias("b")))
-        if not joined.isEmpty():
-            linked = True
-            classes = stored(_renamed(classes, joined), "classes")
-        members = _renamed(members.where(F.col("key") != F.col("leader.key")).drop("leader"), joined)
-        if level > 1:
-            next_value = F.get("sketch", (F.col("slot") + level - 1) % SKETCHES)
-            members = (members.join(sketches.select("key", "sketch"), "key")
-                       .withColumn("bucket", F.xxhash64("bucket", next_value)).drop("sketch"))
-    return classes, parted, linked
-
-
-def _weighed(spread: DataFrame) -> DataFrame:
-    """Members of groups with the ``weight`` of each text: how often others share its sketches."""
-    return spread.join(spread.groupBy("key").agg(F.sum("n").alias("weight")), "key").drop("n")
+        held = members.join(large, "bucket")
+        parted = held.select("key").distinct() if parted is None else parted
+        if step < SKETCHES:
+            value = F.get("sketch", (F.col("slot") + step) % SKETCHES)
+            moved = held.join(sketches.select("key", "sketch"), "key").withColumn("bucket", F.xxhash64("bucket", value))
+        else:
+            everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+            own = F.array(F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+            part = F.explode(F.when(F.col("key") == F.col("common"), everywhere).otherwise(own))
+            moved = held.withColumn("part", part).withColumn("bucket", F.xxhash64("bucket", "part"))
+        members = stored(members.join(large, "bucket", "left_anti").unionByName(moved.select(*members.columns)), "split_groups")
+    return members, parted
 
 
 def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -151,27 +178,41 @@ def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     ``sketches`` holds ``key``, ``size`` and ``sketch`` of each distinct text, and the ``row`` of ``texts`` that
     has it; ``texts`` holds ``row``, ``key`` and ``text``. Only texts that share a sketch with another are fetched,
     once, by ``row``: copies of one text have different rows, so they spread over all tasks.
-    Texts that were parted before all of them were compared get fresh sketches, until a round adds no link.
     """
-    def groups(sketches: DataFrame, *more: str) -> DataFrame:
-        spread = sketches.select("key", *more, "size", F.posexplode("sketch").alias("slot", "value"))
-        spread = spread.select("key", *more, "size", "slot", F.xxhash64("slot", "value").alias("bucket"))
-        shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        return stored(spread.join(shared, "bucket"), "sketch_members")
-
-    spread = groups(sketches, "row")
-    wanted = spread.select("row").distinct()
-    texts = stored(_likely_in(texts, wanted).join(wanted, "row", "left_semi").select("key", "text")
-                   .dropDuplicates(["key"]), "candidate_texts")
-    members = _weighed(spread.drop("row")).withColumn("class", F.col("key"))
-    classes = spread.select("key", F.col("key").alias("class")).distinct()
-    classes, parted, linked = _linked(sketches, members, classes, texts)
-    turn = 0
-    while parted is not None and (linked or turn == 0):
+    def hashed(found: pd.Series) -> pd.Series:
+        return pd.Series([shingles(t).tobytes() for t in found], dtype=object)
+
+    def sketched_anew(turn: int) -> Column:
+        def sketch(found: pd.Series) -> pd.Series:
+            return pd.Series([order_sketch(np.frombuffer(x, np.uint64), turn) for x in found], dtype=object)
+        return F.pandas_udf(sketch, "array<bigint>")("shingles")
+
+    members = _groups(sketches)
+    wanted = members.select("row").distinct()
+    texts = stored(_likely_in(texts, wanted).join(wanted, "row", "left_semi").select("key", "text").dropDuplicates(["key"])
+                   .select("key", F.pandas_udf(hashed, "binary")("text").alias("shingles")), "candidate_texts")
+    members, links, turn = members.drop("row"), None, 0
+    classes = texts.select("key", F.col("key").alias("class"))
+    while True:
+        members, parted = _split(members, sketches)
+        found = stored(members.select("bucket", "key").join(classes, "key").join(texts, "key")
+                       .repartition("bucket").sortWithinPartitions("bucket", "key")
+                       .select("bucket", "key", "class", "shingles").mapInPandas(_link_groups, "a binary, b binary"), "links")
+        if turn and found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        joined = components(links)
+        classes = stored(texts.select("key").join(joined.withColumnRenamed("node", "key"), "key", "left")
+                         .select("key", F.coalesce("component", "key").alias("class")), "classes")
+        if parted is None:
+            break
         turn += 1
-        sketches = _sketched_anew(parted, texts, turn)
-        members = _weighed(groups(sketches)).join(classes, "key")
-        classes, parted, linked = _linked(sketches, members, classes, texts)
+        sketches = stored(texts.join(parted, "key", "left_semi").select(
+            "key", (F.octet_length("shingles") / 8).cast("int").alias("size"), sketched_anew(turn).alias("sketch")), "fresh_sketches")
+        members = _groups(sketches)
+        mixed = (members.join(classes, "key").groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+                 .where("least != most").select("bucket"))
+        members = members.join(mixed, "bucket", "left_semi")
     return classes
 
 
