@@ -189,7 +189,8 @@ def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
 
     members = _groups(sketches)
     wanted = members.select("row").distinct()
-    texts = stored(_likely_in(texts, wanted).join(wanted, "row", "left_semi").select("key", "text").dropDuplicates(["key"])
+    # Not a semi join: Spark would move that below the bitmap and shuffle all texts.
+    texts = stored(_likely_in(texts, wanted).join(wanted, "row").select("key", "text").dropDuplicates(["key"])
                    .select("key", F.pandas_udf(hashed, "binary")("text").alias("shingles")), "candidate_texts")
     members, links, turn = members.drop("row"), None, 0
     classes = texts.select("key", F.col("key").alias("class"))
