@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,9 @@ from cadence.llm.tables import with_fields
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-WORDS_KEPT = 400_000
+WORDS_KEPT = 100_000
 TEXTS_AT_ONCE = 500
+PARITY_SHARE = 1_000  # one text in so many is checked against SentencePiece itself
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -81,7 +83,7 @@ class Codec:
         split = [_WORD.findall(self._marked(t)) for t in texts]
         if len(self.words) > WORDS_KEPT:
             self.words = {}
-        new = list(set().union(*split) - self.words.keys()) if split else []
+        new = list(set().union(*split).difference(self.words))
         for word, done in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.words[word] = array("i", done.ids).tobytes()
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
@@ -97,9 +99,14 @@ def _codec(model: bytes, threads: int) -> Codec:
     return Codec(model, threads)
 
 
-def check_parity(model: bytes, texts: list[str]) -> None:
+@lru_cache(maxsize=1)
+def _own(model: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=model)
+
+
+def check_parity(model: bytes, texts: list[str], codec: Codec | None = None) -> None:
     """Raise an error unless SentencePiece itself encodes and decodes ``texts`` in the same way."""
-    codec, own = Codec(model), SentencePieceProcessor(model_proto=model)
+    codec, own = codec or Codec(model), _own(model)
     for text, numbers in zip(texts, codec.encode(texts), strict=True):
         wanted = own.encode(text)
         if numbers.tolist() != wanted or codec.decode(numbers) != own.decode(wanted):
@@ -114,22 +121,21 @@ def _encoder(model: bytes, threads: int) -> Callable[[Iterator[pd.Series]], Iter
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(model, threads)
         for batch in batches:
-            texts = [t or "" for t in batch]
-            numbers = [x for i in range(0, len(texts), TEXTS_AT_ONCE) for x in codec.encode(texts[i:i + TEXTS_AT_ONCE])]
-            yield pd.DataFrame({"tokens": numbers, "n_tokens": [len(x) for x in numbers],
-                                "restored": [codec.decode(x) == t for x, t in zip(numbers, texts, strict=True)]})
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = [t or "" for t in batch.iloc[i:i + TEXTS_AT_ONCE]]
+                check_parity(model, [t for t in texts if crc32(t.encode("utf-8", "replace")) % PARITY_SHARE == 0], codec)
+                numbers = codec.encode(texts)
+                yield pd.DataFrame({"tokens": numbers, "n_tokens": [len(x) for x in numbers],
+                                    "restored": [codec.decode(x) == t for x, t in zip(numbers, texts, strict=True)]})
     return encode
 
 
-def encode(docs: DataFrame, model: bytes, text: str = "text", parity_texts: int = 100) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """``docs`` with the ``tokens`` of ``text``, their number ``n_tokens``, and whether they decode to it (``restored``).
 
-    Before the job, parity with SentencePiece is checked on ``parity_texts`` texts, chosen by hash. Null and
-    empty texts have no tokens. Columns of these names are replaced.
+    The tasks check one whole text in ``PARITY_SHARE``, chosen by its checksum, against SentencePiece itself; a difference
+    fails the job. Null and empty texts have no tokens. Columns of these names are replaced.
     """
-    sample = (docs.select(F.substring(text, 1, 20_000).alias("t")).dropna().orderBy(F.xxhash64("t"))
-              .limit(parity_texts).collect())
-    check_parity(model, [r.t for r in sample])
     run = F.pandas_udf(_encoder(model, _threads(docs)), "tokens array<int>, n_tokens int, restored boolean")
     return with_fields(docs, run(F.col(text)), ["tokens", "n_tokens", "restored"])
 
