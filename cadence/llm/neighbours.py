@@ -119,9 +119,9 @@ def _nearest(neighbours: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataF
         found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(rows) and len(queries):
             ids, held = rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()).astype(float)
-            for query, vector in zip(queries["id"], queries["vector"], strict=True):
+            for query, vector, within in zip(queries["id"], queries["vector"], queries["within"], strict=True):
                 distance = np.sqrt(((held - vector.astype(float)) ** 2).sum(1))
-                distance[ids == query] = np.inf
+                distance[(ids == query) | (distance > within)] = np.inf
                 limit = np.partition(distance, neighbours - 1)[neighbours - 1] if len(ids) > neighbours else np.inf
                 at = np.flatnonzero((distance <= limit) & (distance < np.inf))
                 at = at[np.lexsort((ids[at], distance[at]))][:neighbours]
@@ -131,10 +131,16 @@ def _nearest(neighbours: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataF
     return search
 
 
-def _ranked(filed: DataFrame, asking: DataFrame, neighbours: int) -> DataFrame:
-    """The nearest rows of ``filed`` for each query in ``asking``, among those with its ``bucket`` and ``slice``."""
-    found = (filed.groupBy("bucket", "slice").cogroup(asking.groupBy("bucket", "slice"))
-             .applyInPandas(_nearest(neighbours), "query_id bigint, id bigint, score double"))
+def _found(filed: DataFrame, asking: DataFrame, neighbours: int) -> DataFrame:
+    """The nearest rows of ``filed`` to each query in ``asking``, among those with its ``bucket`` and ``slice``.
+
+    Rows further away than the query's distance ``within`` are left out.
+    """
+    return (filed.groupBy("bucket", "slice").cogroup(asking.groupBy("bucket", "slice"))
+            .applyInPandas(_nearest(neighbours), "query_id bigint, id bigint, score double"))
+
+
+def _ranked(found: DataFrame, neighbours: int) -> DataFrame:
     merged = found.groupBy("query_id", "id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     return merged.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "id", "score")
@@ -149,9 +155,9 @@ def _searched_whole(held: DataFrame, asked: DataFrame, neighbours: int) -> DataF
 
     filed = (held.withColumn("slice", dealt(slices))
              .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-    asking = (asked.withColumn("bucket", dealt(parts))
+    asking = (asked.withColumn("within", F.lit(float("inf"))).withColumn("bucket", dealt(parts))
               .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
-    return _ranked(filed, asking, neighbours)
+    return _ranked(_found(filed, asking, neighbours), neighbours)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, recall: float = 0.97) -> DataFrame:
@@ -184,10 +190,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, recall
     sizes = (filed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_SLICE).cast("int").alias("slices")))
     filed = (filed.join(sizes, "bucket")
              .withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")).drop("slices"))
-    asking = (asked.withColumn("bucket", F.explode(F.pandas_udf(visits, "array<bigint>")("vector")))
+    asking = (asked.select("*", F.posexplode(F.pandas_udf(visits, "array<bigint>")("vector")).alias("visit", "bucket"))
               .join(sizes, "bucket").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
               .drop("slices"))
-    found = stored(_ranked(filed, asking, neighbours), "nearest")
+    # The likeliest bucket of each table comes first; the others only return what is nearer than the last row found there.
+    likeliest = F.col("visit") % hashing.probes == 0
+    first = stored(_ranked(_found(filed, asking.where(likeliest).withColumn("within", F.lit(float("inf"))), neighbours),
+                           neighbours), "likeliest_nearest")
+    within = first.where(F.col("rank") == neighbours).select(F.col("query_id").alias("id"), F.col("score").alias("within"))
+    later = (asking.where(~likeliest).join(within, "id", "left")
+             .withColumn("within", F.coalesce("within", F.lit(float("inf")))))
+    found = stored(_ranked(first.drop("rank").unionByName(_found(filed, later, neighbours)), neighbours), "nearest")
     full = found.where(F.col("rank") == neighbours).select(F.col("query_id").alias("id"))
     short = stored(asked.join(full, "id", "left_anti"), "short_queries")
     if short.isEmpty():
