@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from cadence.llm.tables import with_fields
 
 UNDETERMINED = "und"
-LONGEST_PIECE = 6
 LONGEST_WORD = 32  # longer runs of letters are read in stretches of this many
 TEXTS_AT_ONCE = 2_500
-_LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
+_LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")  # and numbers such as \u00bd, which are then cut out
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,18 +34,27 @@ def _extend(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def letters_of(text: str) -> list[str]:
+    """The runs of letters in a text, long ones in stretches."""
+    words = _LETTERS.findall(text)
+    if all(map(str.isalpha, words)):
+        return words
+    return [w for word in words for w in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 @dataclass
 class Pieces:
     """A vocabulary as sorted hashes of its pieces; the last number stands for any other character."""
 
     hashes: np.ndarray
     seen: np.ndarray
+    longest: int
 
     @classmethod
     def of(cls, pieces: list[str]) -> Pieces:
         """The letters-only pieces of a vocabulary, in lower case, word marks removed."""
         plain = {p.strip("▁Ġ").lower() for p in pieces}
-        kept = sorted(p for p in plain if p and len(p) <= LONGEST_PIECE and p.isalpha())
+        kept = sorted(p for p in plain if p and len(p) <= LONGEST_WORD and p.isalpha())
         found = np.zeros(len(kept), np.uint64)
         for i, p in enumerate(kept):
             for c in p:
@@ -54,7 +62,7 @@ class Pieces:
         found = np.unique(found)
         seen = np.zeros(1 << 20, bool)
         seen[(found >> np.uint64(44)).astype(np.int64)] = True
-        return cls(found, seen)
+        return cls(found, seen, max(map(len, kept), default=1))
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Each hash's piece number, or -1."""
@@ -71,7 +79,7 @@ class Pieces:
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         codes = codes.reshape(len(words), n).astype(np.uint64)
         edges, hashes = [], np.zeros_like(codes)
-        for size in range(1, min(n, LONGEST_PIECE) + 1):
+        for size in range(1, min(n, self.longest) + 1):
             hashes = _extend(hashes[:, :n - size + 1], codes[:, size - 1:])
             numbers = self.numbers(hashes)
             edges.append(np.where(numbers < 0, len(self.hashes), numbers) if size == 1 else numbers)
@@ -122,7 +130,7 @@ class LanguageModel:
         index: dict[str, int] = defaultdict(count().__next__)  # numbers each new word
         found = []
         for text in texts:
-            words = _LETTERS.findall(text.lower()) if text else []
+            words = letters_of(text.lower()) if text else []
             found.append(np.fromiter(map(index.__getitem__, words), np.int32, len(words)))
         labels, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         if not index or not self.languages:
