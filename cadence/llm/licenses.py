@@ -27,17 +27,22 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Short notices that are also found with errors.
+# Short notices that are also found with errors: the licence, and the words that tell it from others, which must be right.
 NOTICES = {
-    "under the mit license": "mit",
-    "apache license version 2": "apache-2",
-    "licensed under cc by nc": "cc-by-nc",
-    "licensed under cc by sa": "cc-by-sa",
-    "gnu general public license": "gpl",
-    "gnu lesser general public license": "lgpl",
-    "mozilla public license": "mpl",
-    "redistribution and use in source and binary forms": "bsd",
-    "all rights reserved": "all-rights-reserved",
+    "under the mit license": ("mit", {"mit"}),
+    "under the mpl license": ("mpl", {"mpl"}),
+    "under the bsd license": ("bsd", {"bsd"}),
+    "apache license version 1": ("apache-1", {"1"}),
+    "apache license version 2": ("apache-2", {"2"}),
+    "licensed under cc by": ("cc-by", {"cc", "by"}),
+    "licensed under cc by nc": ("cc-by-nc", {"by", "nc"}),
+    "licensed under cc by nd": ("cc-by-nd", {"by", "nd"}),
+    "licensed under cc by sa": ("cc-by-sa", {"by", "sa"}),
+    "gnu general public license": ("gpl", set()),
+    "gnu lesser general public license": ("lgpl", set()),
+    "mozilla public license": ("mpl", set()),
+    "redistribution and use in source and binary forms": ("bsd", set()),
+    "all rights reserved": ("all-rights-reserved", set()),
 }
 CHARACTERS_PER_ERROR = 10
 
@@ -87,8 +92,10 @@ def _fuzzy(text: str) -> Iterator[tuple[str, int, int, int]]:
             reached[notice] = windows[notice][-1][1]
     for notice, ranges in windows.items():
         for low, high in ranges:
+            label, deciding = NOTICES[notice]
             for hit in patterns[notice].finditer(text, low, min(high, len(text))):
-                yield NOTICES[notice], hit.start(), hit.end(), sum(hit.fuzzy_counts)
+                if deciding.issubset(hit[0].split()):
+                    yield label, hit.start(), hit.end(), sum(hit.fuzzy_counts)
 
 
 def scan_text(text: str | None) -> tuple:

@@ -282,3 +282,32 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert found.where("lang != lang_pred").count() <= 0.03 * found.count()
     odd = by_id(language.identify(frame(spark, [None, "", "12 !"]), language.fit(docs, vocabulary())))
     assert {r.lang_pred for r in odd.values()} == {"und"}
+
+
+def test_words_that_tell_licences_apart_must_be_right(spark):
+    wanted = {"Licensed under CC BY 4.0": ["cc-by"], "licensed under cc by nd 4.0": ["cc-by-nd"],
+              "apache license version 1.1": ["apache-1"], "released under the MPL license": ["mpl"],
+              "under the admit license": [], "under the isc license": [], "licenced under cc by nc": ["cc-by-nc"],
+              "aparche license version 2": ["apache-2"], "undr the mit license": ["mit"]}
+    found = by_id(licenses.scan(frame(spark, list(wanted))))
+    assert {t: found[i].labels for i, t in enumerate(wanted)} == wanted
+
+
+def test_only_letters_tell_a_language():
+    assert language.letters_of("½ ² 12 _") == [] and language.letters_of("a½b été") == ["a", "b", "été"]
+    pieces = language.Pieces.of(vocabulary())
+    assert pieces.longest > 10 and len(pieces.hashes) > 20_000
+
+
+def test_isolated_and_tied_neighbours_are_found(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, (rng.normal(size=8) * 0.01 + (i % 5)).tolist()) for i in range(300)]
+    rows += [(1000 + i, [1.0] * 8) for i in range(15)] + [(2000, [900.0] * 8)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = neighbours.nearest(vectors, vectors.where("id in (3, 1000, 2000)")).collect()
+    ids, held = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    for query in (3, 1000, 2000):
+        distance = np.sqrt(((held - held[ids == query][0]) ** 2).sum(1))
+        distance[ids == query] = np.inf
+        wanted = ids[np.lexsort((ids, distance))][:10].tolist()
+        assert [r.id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == wanted
