@@ -56,3 +56,8 @@ def test_packing_stage_holds_every_character(spark, docs, sf_dir):
 def test_toxicity_stage_keeps_most_documents(spark, docs, sf_dir):
     kept = corpus_pipeline.without_toxic(spark, docs, sf_dir)
     assert kept.columns == docs.columns and {NULL, NO_LETTER} <= ids(kept) and kept.count() > 0.7 * docs.count()
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_pass_on_empty_tables(spark, docs, sf_dir, name, stage):
+    assert stage(spark, docs.limit(0), sf_dir).count() == 0
