@@ -11,6 +11,7 @@ looser spellings of these kinds stay if the classifier accepts them.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ PATTERNS = {
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])(?=[0-9_+/-]{0,40}[A-Za-z])[A-Za-z0-9_+/-]{16,}+",
+    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{16,}+",
 }
 # Other spellings: written-out or non-ASCII emails, IPv6 and bracketed dots, short or oddly spaced cards,
 # phone numbers without a plus; also what breaks the fixed rule of its kind. The labelers judge them.
@@ -68,6 +69,25 @@ CONTEXT = {
 FORMS = {"secret": r"^([A-Z0-9]{20}|[0-9a-f]{18,}|[A-Za-z0-9+/_-]{32,})$"}
 VOTES = 4  # form, list, context, assignment; each -1, 0 or 1
 SHAPES = 3
+BLOCK = 4_096  # code points of text that redaction looks through to find a place
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` reads it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array, its values up to there combined (sums, largest or smallest values).
+
+    Every round doubles how far back each place reaches. A fold would copy its growing result at every value.
+    """
+    def doubled(held: Column) -> Column:
+        steps = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(held))
+        return F.aggregate(steps, held, lambda done, step: F.transform(done, lambda v, i: F.when(
+            i >= step, combine(v, F.get(done, i - step))).otherwise(v)))
+
+    return _named(values, doubled)
 
 
 def _luhn(digits: Column) -> Column:
@@ -142,17 +162,15 @@ def _spans(text: Column, kind: str, loose: bool = False) -> Column:
     pattern = LOOSE[kind] if loose else PATTERNS[kind]
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("span"))
-    blank = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,span:string,before:string>>")
-                     .alias("spans"))
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        one = F.struct(start.alias("start"), x["span"].alias("span"),
-                       F.substring(x["gap"], -24, 24).alias("before"))
-        return F.when(x["span"].isNull(), done).otherwise(
-            F.struct((start + F.length(x["span"])).alias("at"), F.concat(done["spans"], F.array(one)).alias("spans")))
+    def placed(parts: Column) -> Column:
+        ends = _running(F.transform(parts, lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["span"]), F.lit(0))),
+                        lambda a, b: a + b)
+        return F.zip_with(parts, ends, lambda x, end: F.struct(
+            (end - F.length(x["span"])).alias("start"), x["span"].alias("span"),
+            F.substring(x["gap"], -24, 24).alias("before")))
 
-    spans = F.aggregate(found, blank, step, lambda done: done["spans"])
+    spans = F.filter(_named(found, placed), lambda s: s["span"].isNotNull())
     judged = F.transform(spans, lambda s: _candidate(kind, s["start"], s["span"], s["before"], loose))
     if loose:
         return F.when(text.rlike(LOOSE_HINTS[kind]), judged).otherwise(F.array().cast(CANDIDATES))
@@ -174,14 +192,15 @@ def candidates(text: Column) -> Column:
     strict = F.concat(*[_spans(text, kind) for kind in KINDS])
     loose = F.concat(*[_spans(text, kind, loose=True) for kind in BASE_KINDS])
 
-    def joined(both: Column) -> Column:
-        starts = F.transform(F.filter(both["strict"], lambda c: c["base"]), lambda c: c["start"])
-        new = F.transform(F.array(starts), lambda held: F.filter(
-            both["loose"], lambda c: ~F.array_contains(held, c["start"])))
-        return F.concat(both["strict"], F.element_at(new, 1))
+    ordered = F.sort_array(F.transform(F.concat(strict, loose), lambda c: F.struct(
+        c["start"].alias("start"), (~c["base"]).alias("open"), c.alias("held"))))
+
+    def without_repeats(spans: Column) -> Column:
+        latest = _running(F.transform(spans, lambda c: F.when(c["open"], -1).otherwise(c["start"])), F.greatest)
+        return _named(latest, lambda starts: F.filter(spans, lambda c, i: ~(
+            c["open"] & c["held"]["kind"].isin(*BASE_KINDS) & (F.get(starts, i) == c["start"]))))
 
-    # One-element arrays name the lists, so that each is found once.
-    return F.element_at(F.transform(F.array(F.struct(strict.alias("strict"), loose.alias("loose"))), joined), 1)
+    return F.transform(_named(ordered, without_repeats), lambda c: c["held"])
 
 
 @dataclass(frozen=True)
@@ -274,9 +293,16 @@ def find(docs: DataFrame, model: SpanModel, text: str = "text", name: str = "spa
                                                   F.array_position(rank, s["kind"]).alias("rank"),
                                                   s["end"].alias("end"), s["base"].alias("base")))
     held = with_fields(docs, F.struct(F.sort_array(placed).alias(name)), [name])
-    spans = F.col(name)
-    free = F.filter(spans, lambda s: s["base"] | ~F.exists(
-        F.filter(spans, lambda b: b["base"]), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+
+    def apart(spans: Column) -> Column:
+        ends = _running(F.transform(spans, lambda s: F.when(s["base"], s["end"]).otherwise(0)), F.greatest)
+        starts = F.reverse(_running(F.reverse(F.transform(
+            spans, lambda s: F.when(s["base"], s["start"]).otherwise(2**31 - 1))), F.least))
+        return _named(F.struct(ends.alias("before"), starts.alias("after")), lambda near: F.filter(
+            spans, lambda s, i: s["base"] | ((F.get(near["before"], i) <= s["start"])
+                                             & (F.get(near["after"], i) >= s["end"]))))
+
+    free = _named(F.col(name), apart)
     named = F.transform(free, lambda s: F.struct(F.element_at(rank, s["rank"].cast("int")).alias("kind"),
                                                  s["start"].alias("start"), s["end"].alias("end"),
                                                  s["base"].alias("base")))
@@ -285,18 +311,22 @@ def find(docs: DataFrame, model: SpanModel, text: str = "text", name: str = "spa
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in angle brackets; overlapping spans become one."""
-    blank = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, s: Column) -> Column:
-        added = F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]),
-                        F.concat(F.lit("<"), s["kind"], F.lit(">")))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= done["at"], F.concat(done["parts"], added)).otherwise(done["parts"])
-                        .alias("parts"))
-
-    rest = F.aggregate(spans, blank, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start - first * BLOCK + 1, end - start)
+
+    def replaced(x: Column) -> Column:
+        def part(s: Column, i: Column) -> Column:
+            done = F.when(i == 0, 0).otherwise(F.get(x["ends"], i - 1))
+            return F.when(s["start"] < done, "").otherwise(
+                F.concat(piece(x["blocks"], done, s["start"]), F.lit("<"), s["kind"], F.lit(">")))
+        rest = piece(x["blocks"], F.element_at(x["ends"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, part), ""), rest)
+
+    parts = F.struct(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)).alias("blocks"),
+                     _running(F.transform(spans, lambda s: s["end"]), F.greatest).alias("ends"))
+    return F.when(F.size(spans) > 0, _named(parts, replaced)).otherwise(text)
 
 
 def listing(spans: Column) -> Column:

@@ -68,6 +68,49 @@ def test_redaction_replaces_spans(spark):
     assert found.select(personal_data.redact(F.col("text"), F.col("spans"))).first()[0] == "é mail <email> now"
 
 
+def luhn(digits):
+    each = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in each) % 10 == 0
+
+
+def fixed_rule_spans(text):
+    """Emails, addresses, cards and phone numbers by their fixed rules, in plain Python."""
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s, d: all(int(p) <= 255 for p in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s, d: 14 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s, d: 10 <= len(d) <= 15)}
+    found = [(m.start(), order, kind, m.end()) for order, (kind, (rule, holds)) in enumerate(rules.items())
+             for m in re.finditer(rule, text) if holds(m[0], re.sub("[^0-9]", "", m[0]))]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def test_personal_data_of_long_texts_equals_plain_rules(spark):
+    """Logs with thousands of made-up addresses and numbers, longer than a block of the redaction."""
+    pick = random.Random(5)
+    parts = [lambda: f"host 10.{pick.randrange(300)}.2.{pick.randrange(300)} up", lambda: str(pick.randrange(10**16)),
+             lambda: f"+1 555 {pick.randrange(10**7)}", lambda: f"é🙂 u{pick.randrange(99)}@mail.example.org", lambda: prose(1, 3),
+             lambda: "4111 1111 1111 1111", lambda: "tel (555) 010-9999", lambda: "1.2.3.4@example.com"]
+    texts = [None, ""] + [" ".join(pick.choice(parts)() for _ in range(n)) for n in (1, 2, 40, 900, 9000)]
+    docs = frame(spark, texts, "spans")
+    spans = personal_data.find(docs, personal_data.fit(docs))
+    rows = by_id(spans.withColumn("clean", personal_data.redact(F.col("text"), F.col("spans"))))
+    for i, text in enumerate(texts):
+        found = rows[i].spans
+        base = [(s.kind, s.start, s.end) for s in found if s.base]
+        assert base == fixed_rule_spans(text or "")
+        reach, clean = 0, []
+        for s in found:
+            if s.start >= reach:
+                clean += [text[reach:s.start], f"<{s.kind}>"]
+            reach = max(reach, s.end)
+        assert rows[i].clean == (None if text is None else "".join(clean) + text[reach:])
+        edge = 0  # the latest end of a fixed-rule span so far
+        for s in found:
+            assert s.base or s.start >= edge
+            edge = max(edge, s.end) if s.base else edge
+
+
 def edit_matches(a, b):
     """Longest common subsequence, cell by cell."""
     row = [0] * (len(b) + 1)
