@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.expressions import WIDE_COUNT, lenient_count, micros_since_epoch
+from cadence.functions.expressions import WIDE_COUNT, lenient_count, micros_since_epoch, natural_sort_key
 from cadence.operators.metrics import component_metric_summary
 from cadence.operators.ranking import previous_within, quantiles_within, runs_within
 from cadence.operators.scorecard import RATING_COLUMNS, rating_columns, scorecard_rows
@@ -91,6 +91,31 @@ def lines_changed_between_deployments(deployments: DataFrame, t: DeliveryTables)
         "deploymentid", "family", "envid", "appid", "previous_deploymentid", "previous_appid", *counts)
 
 
+def pending_promotions(timeline: DataFrame, order: DataFrame, application_component: DataFrame) -> DataFrame:
+    """Versions that wait to move on to their family's next environment, and what the move would change there.
+
+    ``(family, envid, environment, appid, application, live_from, next_envid, next_environment, next_appid,
+    components_added, components_removed)``. A family's environments follow each other in the configured display
+    ``order`` (:func:`cadence.operators.environments.environment_order`). A version waits if the report lists it above
+    the one that is live in the next environment. Both lists are ascending and may be empty.
+    """
+    live = (timeline.where(F.col("live_to").isNull())
+            .join(order.where("configured").select("environment", "env_rank"), "environment"))
+    along = Window.partitionBy("family").orderBy("env_rank", "envid")  # at most one row per environment id
+    steps = live.select("family", "envid", "environment", "appid", "application", "live_from", *[
+        F.lead(c).over(along).alias(f"next_{c}") for c in ("envid", "environment", "appid", "application")])
+    waiting = steps.where(natural_sort_key(F.col("application")) > natural_sort_key(F.col("next_application")))
+    pairs = waiting.select(F.col("next_appid").alias("previous_appid"), "appid").distinct()
+    changed = (component_changes(pairs, application_component)
+               .groupBy(F.col("previous_appid").alias("next_appid"), "appid")
+               .agg(F.array_sort(F.collect_list(F.when(F.col("added"), F.col("compid")))).alias("components_added"),
+                    F.array_sort(F.collect_list(F.when(~F.col("added"), F.col("compid")))).alias("components_removed")))
+    return waiting.join(changed, ["next_appid", "appid"], "left").select(
+        "family", "envid", "environment", "appid", "application", "live_from", "next_envid", "next_environment",
+        "next_appid", *[F.coalesce(c, F.array().cast("array<bigint>")).alias(c)
+                        for c in ("components_added", "components_removed")])
+
+
 def live_compliance_findings(timeline: DataFrame, t: DeliveryTables) -> DataFrame:
     """Components that are live now and fail a compliance measure.
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.expressions import scorecard_scope
-from cadence.operators import (environments, families, frequency, lead_time, metrics, portfolio, scorecard, sequences,
-                               timeline)
+from cadence.operators import (environments, families, frequency, lead_time, metrics, performance, portfolio, scorecard,
+                               sequences, timeline)
 from cadence.plans import exports, publish, wide
 from cadence.plans.refresh import ChangeBatch, refresh_scorecard
 from cadence.session import new_table_path, write_table
@@ -337,6 +337,27 @@ def live_compliance_findings(spark: SparkSession, source: str) -> DataFrame:
     return timeline.live_compliance_findings(stays, t)
 
 
+def pending_promotions(spark: SparkSession, source: str) -> DataFrame:
+    """Versions that wait to move on to their family's next environment, and what that would change there."""
+    t = _tables(spark, source)
+    stays = timeline.environment_timeline(sequences.sequenced_deployments(t))
+    return timeline.pending_promotions(stays, environments.environment_order(t), t.application_component)
+
+
+# Delivery performance
+
+def delivery_performance_report(spark: SparkSession, source: str) -> DataFrame:
+    """Deployments, lead time, share of rollbacks and time to roll back, per domain, environment and month."""
+    t = _tables(spark, source)
+    return performance.delivery_performance(sequences.sequenced_deployments(t), t.application)
+
+
+def deployment_rate_shifts(spark: SparkSession, source: str) -> DataFrame:
+    """The months in which a family began to deploy lastingly more or less often."""
+    t = _tables(spark, source)
+    return performance.deployment_rate_shifts(frequency.monthly_counts(monthly_extract(spark, source, t)))
+
+
 # Maintenance of the relations
 
 def ingest_delivery_tables(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
