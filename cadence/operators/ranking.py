@@ -82,6 +82,23 @@ def previous_within(df: DataFrame, group: Sequence[str], order: Sequence[str], c
           for c in columns])
 
 
+def running_within(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add column ``name``: the sum of ``value`` over the rows of ``group`` up to and including this one.
+
+    ``order`` names columns, ascending, that order each group totally. Neither ``value`` nor the group may be null. Each
+    range partition sums its own rows and adds the group's total of earlier partitions.
+    """
+    shared_dir(df.sparkSession)
+    parted = (df.repartitionByRange(*[F.col(c) for c in (*group, *order)])
+              .withColumn(_PART, F.spark_partition_id()).checkpoint())
+    sofar = Window.partitionBy(*group, _PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (parted.groupBy(*group, _PART).agg(F.sum(value).alias("_n"))
+               .select(*group, _PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET)))
+    local = parted.withColumn(_LOCAL, F.sum(value).over(sofar))
+    return local.join(offsets, [*group, _PART]).select(*df.columns, (F.col(_LOCAL) + F.col(_OFFSET)).alias(name))
+
+
 def runs_within(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
                 columns: Sequence[str]) -> DataFrame:
     """The runs of rows with equal ``value`` that follow each other within ``group``, one row per run.

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.expressions import scorecard_scope
-from cadence.operators import (environments, families, frequency, lead_time, metrics, performance, portfolio, scorecard,
-                               sequences, timeline)
+from cadence.operators import (environments, exposure, families, frequency, lead_time, metrics, performance, portfolio,
+                               scorecard, sequences, timeline)
 from cadence.plans import exports, publish, wide
 from cadence.plans.refresh import ChangeBatch, refresh_scorecard
 from cadence.session import new_table_path, write_table
@@ -344,6 +344,18 @@ def pending_promotions(spark: SparkSession, source: str) -> DataFrame:
     return timeline.pending_promotions(stays, environments.environment_order(t), t.application_component)
 
 
+def component_exposure(spark: SparkSession, source: str) -> DataFrame:
+    """When each component was live in each environment, and in how many families."""
+    t = _tables(spark, source)
+    return exposure.component_exposure(timeline.environment_timeline(sequences.sequenced_deployments(t)), t)
+
+
+def components_released_together(spark: SparkSession, source: str, min_together: int = 10) -> DataFrame:
+    """Pairs of components that at least ``min_together`` deployments brought to an environment together."""
+    t = _tables(spark, source)
+    return exposure.components_released_together(sequences.sequenced_deployments(t), t, min_together)
+
+
 # Delivery performance
 
 def delivery_performance_report(spark: SparkSession, source: str) -> DataFrame:
