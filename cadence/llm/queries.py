@@ -84,8 +84,8 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's pieces in training sequences of three permitted lengths."""
-    return packing.pack(read(spark, source, "documents"), with_text=False).drop("text")
+    """Training sequences of three permitted lengths from every document: their text, and the pieces it is made of."""
+    return packing.pack(read(spark, source, "documents"))
 
 
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
