@@ -24,6 +24,7 @@ from cadence.llm.tables import with_fields
 UNDETERMINED = "und"
 LONGEST_WORD = 32  # longer runs of letters are read in stretches of this many
 TEXTS_AT_ONCE = 2_500
+WORDS_AT_ONCE = 4_096  # bounds the tables that segmentations are summed in
 _LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")  # and numbers such as \u00bd, which are then cut out
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,10 +88,13 @@ class Pieces:
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Words of equal length and their places, a bounded number at a time."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     for n in np.unique(lengths):
-        rows = np.flatnonzero(lengths == n)
-        yield rows, [words[i] for i in rows]
+        same = np.flatnonzero(lengths == n)
+        for first in range(0, len(same), WORDS_AT_ONCE):
+            rows = same[first:first + WORDS_AT_ONCE]
+            yield rows, [words[i] for i in rows]
 
 
 def _forward(edges: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
