@@ -1,6 +1,7 @@
 """Turn raw documents into training sequences: language, toxicity, near-duplicates, personal data, packing.
 
-Every stage takes the documents that the one before kept, as a stored table.
+Every stage takes the documents that the one before kept, as a stored table. Stages that use Python workers lower
+the session's Arrow batch size, so that a worker never holds many long texts at once.
 """
 
 from __future__ import annotations
@@ -13,11 +14,19 @@ from cadence.llm.queries import vocabulary
 from cadence.llm.tables import fresh, read, stored
 
 
+BATCH_BYTES = 8 << 20
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; missing ``lang`` labels are filled in.
 
     Texts that are null or have no letter, and those that no language clearly explains best, go.
     """
+    _small_batches(spark)
     found = language.identify(docs, language.fit(docs, vocabulary()))
     kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
@@ -25,6 +34,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the model of the labelled ones doesn't find toxic."""
+    _small_batches(spark)
     labels = read(spark, sf_dir, "labels").select("doc_id", "toxic")
     model = toxicity.fit(toxicity.labelled_sample(docs, labels))
     return toxicity.assess(docs, model).where(F.col("score") < 0.5).select(*docs.columns)
@@ -35,6 +45,7 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Classes are found without the other columns; each document then moves once, to meet the list of those kept.
     """
+    _small_batches(spark)
     row = fresh(docs, "_row")
     marked = docs.withColumn(row, F.concat_ws(":", "doc_id", F.md5(F.coalesce("text", F.lit("")))))
     kept = near_duplicates.near_duplicates(marked.select("doc_id", "text", row)).where("is_first").select(row).distinct()
@@ -50,6 +61,7 @@ def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' texts in training sequences."""
+    _small_batches(spark)
     return packing.pack(docs)
 
 
