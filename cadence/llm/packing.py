@@ -1,27 +1,31 @@
-"""Packing documents into training sequences of several permitted lengths.
+"""Packing documents into training sequences of several permitted lengths, counted in tokens.
 
-Pieces go, longest first, into the open sequence that they fill best. When none has room, a new one
-opens; which length to open is settled by packing under each rule and keeping the
-cheapest outcome. At last every sequence shrinks to the shortest length that holds its contents.
+Pieces go, longest first, into the open sequence that they fill best. When none has room, a new one opens, of the
+permitted length that costs least for each token it can be filled with by the pieces still to come. At last every
+sequence shrinks to the shortest length that holds its contents.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from cadence.llm.token_files import cached_encoder
+
 CAPACITIES = (4_096, 8_192, 16_384)
-END = "\x03"  # closes each document
-PIECES_AT_ONCE = 20_000
-CHARACTERS_AT_ONCE = 32_000_000
+END = "\x03"  # closes each document in a sequence's text, as the end id does in its tokens
+TEXTS_AT_ONCE = 200
+DOCUMENTS_AT_ONCE = 20_000
+TOKENS_AT_ONCE = 4_000_000
 
 SEQUENCE = ("sequence_id long, capacity int, used int, "
-            "pieces array<struct<doc_id:long,start:int,length:int,offset:int>>, text string")
+            "pieces array<struct<doc_id:long,start:int,length:int,offset:int>>, tokens array<int>, text string")
 
 
 def default_cost(capacity: int) -> float:
@@ -29,80 +33,119 @@ def default_cost(capacity: int) -> float:
     return capacity * (1 + capacity / 131_072)
 
 
-def _best_fit(lengths: np.ndarray, opening: Callable[[int], int]) -> tuple[np.ndarray, list[int]]:
-    """Each piece's bin and each bin's contents, if a new bin's capacity is ``opening(piece)``."""
+class _Ahead:
+    """How full a new bin can get with the pieces still to come, which are sorted, longest first."""
+
+    def __init__(self, lengths: list[int]) -> None:
+        self.falling = [-n for n in lengths]
+        self.sums = [0, *accumulate(lengths)]
+
+    def fill(self, at: int, room: int) -> int:
+        """What the pieces from ``at`` on put into ``room``, always taking the longest that fits.
+
+        Every step takes a whole run of pieces and leaves less than half of the room.
+        """
+        left = room
+        while (at := bisect_left(self.falling, -left, at)) < len(self.falling) and left:
+            end = bisect_left(self.sums, self.sums[at] + left + 1, at) - 1
+            left -= self.sums[end] - self.sums[at]
+            at = end
+        return room - left
+
+
+def best_fit(lengths: np.ndarray, capacities: Sequence[int] = CAPACITIES,
+             cost: Callable[[int], float] = default_cost) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's bin, and each bin's capacity.
+
+    No piece may be longer than the largest capacity; lengths are 1 or more. Equal pieces go in their given order.
+    """
+    sizes = sorted(capacities)
+    order = np.argsort(-lengths, kind="stable")
+    falling = lengths[order].tolist()
+    ahead = _Ahead(falling)
+
+    def price(size: int, n: int, at: int) -> float:
+        """Cost of each token in a new bin of ``size`` for a piece of ``n``."""
+        filled = n + ahead.fill(at + 1, size - n)
+        return cost(sizes[bisect_left(sizes, filled)]) / filled
+
     bins, used, free = np.zeros(len(lengths), np.int64), [], []
-    for i in np.argsort(-lengths, kind="stable"):
-        n = int(lengths[i])
-        at = bisect_left(free, (n, -1))
-        if at < len(free):
-            room, b = free.pop(at)
+    for at, (i, n) in enumerate(zip(order.tolist(), falling, strict=True)):
+        fits = bisect_left(free, (n, -1))
+        if fits < len(free):
+            room, b = free.pop(fits)
         else:
-            room, b = opening(n), len(used)
+            room, b = min(sizes[bisect_left(sizes, n):], key=lambda size: price(size, n, at)), len(used)
             used.append(0)
         bins[i] = b
         used[b] += n
         if room > n:
             insort(free, (room - n, b))
-    return bins, used
-
-
-def best_fit(lengths: np.ndarray, capacities: Sequence[int] = CAPACITIES,
-             cost: Callable[[int], float] = default_cost) -> tuple[np.ndarray, np.ndarray]:
-    """Each piece's bin, and each bin's capacity, at the least total cost among the opening rules.
-
-    A rule opens bins of one capacity, or of the next larger one that holds the piece. No piece may be longer than the
-    largest capacity.
-    """
-    sizes = np.array(sorted(capacities))
-    best: tuple[float, np.ndarray, np.ndarray] | None = None
-    for least in sizes:
-        bins, used = _best_fit(lengths, lambda n, least=least: int(sizes[np.searchsorted(sizes, max(n, least))]))
-        final = sizes[np.searchsorted(sizes, np.array(used, np.int64))]
-        total = sum(cost(int(c)) * int(n) for c, n in zip(*np.unique(final, return_counts=True), strict=True))
-        if best is None or total < best[0]:
-            best = (total, bins, final)
-    return best[1], best[2]
-
-
-def _sequences(docs: list[tuple], first_id: int, capacities: Sequence[int], with_text: bool) -> pd.DataFrame:
-    """The sequences of one stretch of documents (id, length, text)."""
-    longest, pieces = max(capacities), []
-    for doc, length, text in docs:
-        pieces += [(doc, start, min(longest, length - start), text) for start in range(0, length, longest)]
-    bins, sizes = best_fit(np.array([n for _, _, n, _ in pieces], np.int64), capacities)
+    final = np.array(sizes)[np.searchsorted(sizes, np.array(used, np.int64))]
+    return bins, final
+
+
+def cuts(ids: np.ndarray, longest: int, opens: np.ndarray) -> list[int]:
+    """Where to cut a document's tokens into pieces of at most ``longest``: only before tokens that open a character."""
+    found = [0]
+    while len(ids) - found[-1] > longest:
+        at = found[-1] + longest
+        while at > found[-1] + 1 and not opens[ids[at]]:
+            at -= 1
+        found.append(at)
+    return [*found, len(ids)]
+
+
+def _sequences(docs: list[tuple], first_id: int, capacities: Sequence[int], token_bytes: list[bytes],
+               opens: np.ndarray) -> pd.DataFrame:
+    """The sequences of one stretch of documents (id, token ids, text)."""
+    pieces = []
+    for doc, ids, text in docs:
+        ends = cuts(ids, max(capacities), opens)
+        for start, stop in zip(ends, ends[1:], strict=False):
+            part = ids[start:stop]
+            whole = len(ends) == 2
+            pieces.append((doc, start, part, text + END if whole else
+                           b"".join(map(token_bytes.__getitem__, part.tolist())).decode("utf-8", "replace")))
+    bins, sizes = best_fit(np.array([len(ids) for _, _, ids, _ in pieces], np.int64), capacities)
     held: list[list] = [[] for _ in sizes]
     texts: list[list[str]] = [[] for _ in sizes]
+    tokens: list[list[np.ndarray]] = [[] for _ in sizes]
     used = [0] * len(sizes)
-    for b, (doc, start, n, text) in zip(bins, pieces, strict=True):
-        held[b].append({"doc_id": doc, "start": start, "length": n, "offset": used[b]})
-        used[b] += n
-        if with_text:
-            texts[b].append(text[start:start + n])
+    for b, (doc, start, ids, text) in zip(bins.tolist(), pieces, strict=True):
+        held[b].append({"doc_id": doc, "start": start, "length": len(ids), "offset": used[b]})
+        used[b] += len(ids)
+        tokens[b].append(ids)
+        texts[b].append(text)
     return pd.DataFrame({"sequence_id": range(first_id, first_id + len(sizes)), "capacity": sizes, "used": used,
-                         "pieces": held, "text": ["".join(t) if with_text else None for t in texts]})
+                         "pieces": held, "tokens": [np.concatenate(t) for t in tokens], "text": ["".join(t) for t in texts]})
 
 
-def pack(docs: DataFrame, with_text: bool = True, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
-    """Training sequences made of ``doc_id`` and ``text``: one row each, with the pieces it holds.
+def pack(docs: DataFrame, definition: str, end_id: int, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
+    """Training sequences made of ``doc_id`` and ``text``: one row each, with its tokens, its text and the pieces it holds.
 
-    Lengths count characters, and one for the mark that closes each document; a document longer than the largest
-    capacity goes on in further pieces. Each task packs its own rows, a bounded stretch at a time, so nothing is
-    shuffled and no task holds more than a stretch. Null texts count as empty: only their mark is packed.
-    Without documents there are no sequences. ``text`` is null unless ``with_text``.
+    ``definition`` is the JSON of a byte-level tokenizer. All lengths and places count its tokens, among them the end id
+    that closes each document; a document longer than the largest capacity goes on in further pieces. Each task packs its own
+    rows, a bounded stretch at a time, so nothing is shuffled and no task holds more than a stretch and one document.
+    Null texts count as empty: only their end is packed. Without documents there are no sequences.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = cached_encoder(definition, end_id, 1)
+        token_bytes = encoder.token_bytes(END.encode())
+        opens = np.array([not b or b[0] & 0xC0 != 0x80 for b in token_bytes])
         next_id, held, size = TaskContext.get().partitionId() << 40, [], 0
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
-                closed = (text or "") + END
-                held.append((None if pd.isna(doc) else int(doc), len(closed), closed if with_text else None))
-                size += len(closed)
-                if len(held) >= PIECES_AT_ONCE or size >= CHARACTERS_AT_ONCE:
-                    packed = _sequences(held, next_id, capacities, with_text)
-                    next_id, held, size = next_id + len(packed), [], 0
-                    yield packed
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = [t or "" for t in batch["text"].iloc[i:i + TEXTS_AT_ONCE]]
+                ids = batch["doc_id"].iloc[i:i + TEXTS_AT_ONCE].astype(object)
+                for doc, text, coded in zip(ids, texts, encoder.encode(texts), strict=True):
+                    held.append((None if pd.isna(doc) else int(doc), np.frombuffer(coded, np.int32), text))
+                    size += len(coded) // 4
+                    if len(held) >= DOCUMENTS_AT_ONCE or size >= TOKENS_AT_ONCE:
+                        packed = _sequences(held, next_id, capacities, token_bytes, opens)
+                        next_id, held, size = next_id + len(packed), [], 0
+                        yield packed
         if held:
-            yield _sequences(held, next_id, capacities, with_text)
+            yield _sequences(held, next_id, capacities, token_bytes, opens)
 
     return docs.select("doc_id", "text").mapInPandas(run, SEQUENCE)

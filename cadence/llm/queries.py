@@ -16,6 +16,7 @@ from cadence.llm.tables import read, stored
 SHARDS = 8
 MODEL_FILE = "piece_bpe_32k.model"
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+END_OF_TEXT = 50_256  # its token for the end of a document
 
 
 def model_bytes(folder: str | None = None) -> bytes:
@@ -31,6 +32,12 @@ def vocabulary(folder: str | None = None) -> list[str]:
     return [p.piece for p in proto.pieces if p.type == sentencepiece_codec.NORMAL]
 
 
+def byte_level_tokenizer(folder: str | None = None) -> str:
+    """The byte-level tokenizer in ``folder`` (default: the folder that TOKENIZER_DIR names), as JSON."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE), encoding="utf-8") as file:
+        return file.read()
+
+
 def fold(key: str, folds: int) -> Column:
     """A row's fold: the CRC-32 of its key as text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
@@ -84,8 +91,8 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
-    """Training sequences of three permitted lengths from every document: their text, and the pieces it is made of."""
-    return packing.pack(read(spark, source, "documents"))
+    """Training sequences of three permitted lengths from every document: tokens, text, and the pieces they are made of."""
+    return packing.pack(read(spark, source, "documents"), byte_level_tokenizer(), END_OF_TEXT)
 
 
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
@@ -122,9 +129,7 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 
 def token_id_files(spark: SparkSession, source: str) -> DataFrame:
     """Every document's place in binary token files, read back from them."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE), encoding="utf-8") as file:
-        definition = file.read()
-    files = token_files.write(read(spark, source, "documents"), definition)
+    files = token_files.write(read(spark, source, "documents"), byte_level_tokenizer())
     return token_files.read(files, with_ids=False).drop("ids")
 
 

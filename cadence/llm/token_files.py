@@ -177,7 +177,7 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.end = np.array([end_id], np.uint32).tobytes()
+        self.end_id, self.end = end_id, np.array([end_id], np.uint32).tobytes()
         self.line_break, = self.tokenizer.encode("\n", add_special_tokens=False).ids
         # Ids, four bytes each, of pieces after a space and of tails. Pieces not seen since the last clearing are old.
         self.held: dict[str, bytes] = {}
@@ -224,9 +224,22 @@ class Encoder:
         return [b"".join((first, *map(self.held.__getitem__, s[1:]), self.end))
                 for first, s in zip(self._encoded([s[0] for s in split]), split, strict=True)]
 
+    def token_bytes(self, end: bytes) -> list[bytes]:
+        """The UTF-8 bytes that each id stands for; the end id stands for ``end``."""
+        plain = [b for b in range(256) if chr(b).isprintable() and chr(b) != " "]  # written as themselves
+        others = [b for b in range(256) if b not in set(plain)]  # written as the characters from 256 on
+        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+        out = [b""] * self.tokenizer.get_vocab_size()
+        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            out[number] = bytes(map(byte_of.get, token)) if all(c in byte_of for c in token) else token.encode()
+        out += [b""] * (self.end_id + 1 - len(out))
+        out[self.end_id] = end
+        return out
+
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, end_id: int, threads: int) -> Encoder:
+def cached_encoder(definition: str, end_id: int, threads: int) -> Encoder:
+    """One encoder for all batches of a worker."""
     return Encoder(definition, end_id, threads)
 
 
@@ -259,7 +272,7 @@ def write(docs: DataFrame, definition: str, folder: str | None = None, end_id: i
     threads = int(docs.sparkSession.conf.get("spark.task.cpus", "1"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = _encoder(definition, end_id, threads), TaskContext.get().partitionId()
+        encoder, part = cached_encoder(definition, end_id, threads), TaskContext.get().partitionId()
         system, place = _system(folder)
         system.create_dir(place, recursive=True)
         doc_ids, ends, held, seq = [], [], [], 0

@@ -10,11 +10,12 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cadence.llm import (fingerprints, language, licenses, near_duplicates, neighbours, packing, personal_data,
                          sentencepiece_codec, sharding, shingles, toxicity)
 from cadence.llm.components import components
-from cadence.llm.queries import model_bytes, vocabulary
+from cadence.llm.queries import END_OF_TEXT, byte_level_tokenizer, model_bytes, vocabulary
 
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re", "sal", "dor") for b in ("na", "lim", "po", "ris", "tek", "vu")]
 ODD = [None, "", " ", "\n\t", "é", "a" * 5000, "🙂 🙂"]
@@ -265,16 +266,57 @@ def test_isolated_vectors_and_copies_find_all_neighbours(spark):
         assert q < 600 or mine == pytest.approx(np.sort(distance)[:10])
 
 
-def test_packing_keeps_every_character(spark):
-    texts = [*ODD, *[prose(i, 40 * (i % 60)) for i in range(100)], prose(5, 9000)]
-    sequences = packing.pack(frame(spark, texts)).collect()
+def test_packing_keeps_every_token_and_character(spark):
+    texts = [*ODD, *[prose(i, 40 * (i % 60)) for i in range(100)], prose(5, 9000), "🙂é\u4e2d" * 9000, "<|endoftext|>"]
+    sequences = packing.pack(frame(spark, texts, "tokens"), byte_level_tokenizer(), END_OF_TEXT).collect()
+    own = Tokenizer.from_str(byte_level_tokenizer())
+    own.encode_special_tokens = True
     parts = {}
     for s in sequences:
-        assert s.used == len(s.text) <= s.capacity and s.capacity in packing.CAPACITIES
+        assert s.used == len(s.tokens) <= s.capacity and s.capacity in packing.CAPACITIES
+        assert s.text == "".join(own.decode(run) + packing.END * closed for run, closed in runs(s.tokens, END_OF_TEXT))
         for p in s.pieces:
-            parts.setdefault(p.doc_id, []).append((p.start, s.text[p.offset:p.offset + p.length]))
-    assert {i: "".join(t for _, t in sorted(p)) for i, p in parts.items()} == {
-        i: (t or "") + packing.END for i, t in enumerate(texts)}
+            parts.setdefault(p.doc_id, []).append((p.start, s.tokens[p.offset:p.offset + p.length]))
+    assert {i: sum((t for _, t in sorted(p)), []) for i, p in parts.items()} == {
+        i: [*own.encode(t or "", add_special_tokens=False).ids, END_OF_TEXT] for i, t in enumerate(texts)}
+    assert packing.pack(frame(spark, texts).limit(0), byte_level_tokenizer(), END_OF_TEXT).count() == 0
+
+
+def runs(tokens, end):
+    """Stretches of tokens up to each end id, and whether one closes them."""
+    held = []
+    for t in tokens:
+        if t == end:
+            yield held, True
+            held = []
+        else:
+            held.append(t)
+    yield held, False
+
+
+def plain_fill(lengths, room):
+    """What pieces, longest first, put into ``room`` one by one."""
+    left = room
+    for n in lengths:
+        left -= n if n <= left else 0
+    return room - left
+
+
+def test_best_fit_opens_the_cheapest_capacity():
+    rng = np.random.default_rng(7)
+    for lengths in (rng.integers(1, 16_385, 400), rng.integers(1, 300, 3000), np.full(90, 2_100), np.full(50, 5_000),
+                    np.minimum(16_384, rng.lognormal(6, 1.5, 2000).astype(int) + 1), np.array([], np.int64)):
+        falling = sorted(lengths.tolist(), reverse=True)
+        for room in (1, 299, 4_096, 16_384):
+            assert packing._Ahead(falling).fill(3, room) == plain_fill(falling[3:], room)
+        bins, sizes = packing.best_fit(lengths)
+        used = np.bincount(bins, lengths, len(sizes)) if len(lengths) else np.array([])
+        assert all(c == min(x for x in packing.CAPACITIES if x >= u) for u, c in zip(used, sizes, strict=True))
+        total = sum(map(packing.default_cost, sizes.tolist()))
+        _, single = packing.best_fit(lengths, packing.CAPACITIES[-1:])
+        assert total <= sum(map(packing.default_cost, single.tolist()))
+    # Seven pieces fill the largest capacity best; the last six are cheapest in threes.
+    assert sorted(packing.best_fit(np.full(90, 2_100))[1].tolist()) == [8_192] * 2 + [16_384] * 12
 
 
 def test_shards_balance_bytes_and_number_rows(spark):

@@ -49,7 +49,7 @@ def test_personal_data_stage_redacts_and_keeps_all(spark, docs, sf_dir):
 
 
 def test_packing_stage_holds_every_character(spark, docs, sf_dir):
-    packed = corpus_pipeline.training_sequences(spark, docs, sf_dir).agg(F.sum("used")).first()[0]
+    packed = corpus_pipeline.training_sequences(spark, docs, sf_dir).agg(F.sum(F.length("text"))).first()[0]
     assert packed == docs.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1)).first()[0]
 
 
