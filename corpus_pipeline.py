@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import language, near_duplicates, packing, personal_data, toxicity
-from cadence.llm.queries import vocabulary
+from cadence.llm.queries import END_OF_TEXT, byte_level_tokenizer, vocabulary
 from cadence.llm.tables import fresh, read, stored
 
 
@@ -62,7 +62,7 @@ def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' texts in training sequences."""
     _small_batches(spark)
-    return packing.pack(docs)
+    return packing.pack(docs, byte_level_tokenizer(), END_OF_TEXT)
 
 
 STAGES = [
