@@ -24,6 +24,8 @@ from cadence.llm.tables import with_fields
 UNDETERMINED = "und"
 LONGEST_WORD = 32  # longer runs of letters are read in stretches of this many
 TEXTS_AT_ONCE = 2_500
+LETTERS_ADDED = 50
+FOREIGN = 2.2
 WORDS_AT_ONCE = 4_096  # bounds the tables that segmentations are summed in
 _LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")  # and numbers such as \u00bd, which are then cut out
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -121,6 +123,7 @@ class LanguageModel:
     pieces: Pieces
     chances: np.ndarray
     priors: np.ndarray
+    usual: np.ndarray  # by language, minus the log-probability of a letter in the texts it was learned from
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
@@ -129,23 +132,30 @@ class LanguageModel:
             out[rows] = np.log(np.maximum(_forward(self.pieces.lattice(same), self.chances)[-1], 1e-300))
         return out
 
-    def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and posterior probability of each text, over all its words."""
+    def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language of each text over all its words, its posterior probability, and how strange the text is in it.
+
+        Strangeness compares the text's letters with the language's usual ones: about 1 in texts of that language, more
+        in others. Short texts tell little, so ``LETTERS_ADDED`` usual letters are added to each.
+        """
         index: dict[str, int] = defaultdict(count().__next__)  # numbers each new word
         found = []
         for text in texts:
             words = letters_of(text.lower()) if text else []
             found.append(np.fromiter(map(index.__getitem__, words), np.int32, len(words)))
-        labels, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        labels, scores, strange = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan)
         if not index or not self.languages:
-            return labels, scores
-        table = self.word_scores(list(index))
+            return labels, scores, strange
+        table, letters = self.word_scores(list(index)), np.fromiter(map(len, index), np.int64, len(index))
         for i, words in enumerate(found):
             if len(words):
-                log = table[words].sum(0) + self.priors
+                fit = table[words].sum(0)
+                log = fit + self.priors
                 best = int(log.argmax())
                 labels[i], scores[i] = self.languages[best], 1.0 / np.exp(log - log[best]).sum()
-        return labels, scores
+                usual = self.usual[best]
+                strange[i] = (LETTERS_ADDED * usual - fit[best]) / ((LETTERS_ADDED + letters[words].sum()) * usual)
+        return labels, scores, strange
 
 
 def _fit_chances(words: list[str], counts: np.ndarray, pieces: Pieces, rounds: int) -> np.ndarray:
@@ -188,7 +198,7 @@ def fit(docs: DataFrame, vocabulary: list[str], text: str = "text", lang: str =
     languages = sorted(sizes)
     pieces = Pieces.of(vocabulary)
     if not languages:
-        return LanguageModel([], pieces, np.zeros((len(pieces.hashes) + 2, 0)), np.zeros(0))
+        return LanguageModel([], pieces, np.zeros((len(pieces.hashes) + 2, 0)), np.zeros(0), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / sizes[k]))])
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     letters = F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LONGEST_WORD}}}"), F.lit(0))
@@ -199,9 +209,13 @@ def fit(docs: DataFrame, vocabulary: list[str], text: str = "text", lang: str =
     words, at = np.unique(table["word"].to_numpy(object).astype(str), return_inverse=True)
     counts = np.zeros((len(words), len(languages)))
     counts[at, np.searchsorted(languages, table["lang"].to_numpy(object).astype(str))] = table["n"]
-    chances = _fit_chances([str(w) for w in words], counts, pieces, rounds)
+    words = [str(w) for w in words]
     total = np.array([sizes[k] for k in languages], float)
-    return LanguageModel(languages, pieces, chances, np.log(total / total.sum()))
+    model = LanguageModel(languages, pieces, _fit_chances(words, counts, pieces, rounds), np.log(total / total.sum()),
+                          np.ones(len(languages)))
+    letters = counts.T @ np.array([len(w) for w in words], float)
+    model.usual = np.maximum(-(counts * model.word_scores(words)).sum(0), 1e-9) / np.maximum(letters, 1)
+    return model
 
 
 def _predictor(model: LanguageModel) -> Callable[[Iterator[pd.Series]], Iterator[pd.DataFrame]]:
@@ -209,15 +223,18 @@ def _predictor(model: LanguageModel) -> Callable[[Iterator[pd.Series]], Iterator
         for texts in batches:
             parts = [model.classify(texts.iloc[i:i + TEXTS_AT_ONCE].tolist())
                      for i in range(0, len(texts), TEXTS_AT_ONCE)]
-            yield pd.DataFrame({"lang_pred": [x for labels, _ in parts for x in labels],
-                                "score": np.concatenate([s for _, s in parts]) if parts else np.zeros(0)})
+            yield pd.DataFrame({"lang_pred": [x for labels, *_ in parts for x in labels],
+                                "score": np.concatenate([np.zeros(0), *(s for _, s, _ in parts)]),
+                                "strangeness": np.concatenate([np.zeros(0), *(s for *_, s in parts)])})
     return predict
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and its posterior probability ``score``, from ``text`` alone.
+    """``docs`` with ``lang_pred``, its posterior probability ``score`` and ``strangeness``, from ``text`` alone.
 
-    Null texts and texts without a letter are "und" with score 0. Columns of these names are replaced.
+    The posterior compares learned languages only. Strangeness is about 1 for texts in the predicted language and above
+    ``FOREIGN`` for most texts in languages that were not learned. Null texts and texts without a letter are "und" with
+    score 0 and no strangeness. Columns of these names are replaced.
     """
-    predict = F.pandas_udf(_predictor(model), "lang_pred string, score double")
-    return with_fields(docs, predict(F.col(text)), ["lang_pred", "score"])
+    predict = F.pandas_udf(_predictor(model), "lang_pred string, score double, strangeness double")
+    return with_fields(docs, predict(F.col(text)), ["lang_pred", "score", "strangeness"])
