@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.sharding import find_boundaries, part_of
-from cadence.llm.tables import fresh, with_fields
+from cadence.llm.tables import fresh, stored, with_fields
 
 BINS = 128
 BIN_SHIFT = 57  # 64 - log2(BINS)
@@ -103,29 +103,33 @@ def beside_next(docs: DataFrame, order: str, columns: list[str], bytes_per_task:
     The last row is followed by the first. Rows are cut into ranges of ``order`` of about equal
     text bytes; each range also gets a copy of the row that starts the next one, so every
     range finds its rows' followers alone. Null orders come first. Rows of equal order follow each
-    other in the order of their values. ``order`` must be an integer column.
+    other in the order of their values. ``order`` must be an integer column. The ranges are found from a stored table
+    of orders and sizes, so texts are read twice, however many ranges there are. Beyond ``most_tasks`` ranges, each grows
+    and is sorted on disk.
     """
-    key = F.coalesce(F.col(order).cast("bigint"), F.lit(-(1 << 63)))
+    key_name, part, place = (fresh(docs, f"_{x}") for x in ("key", "part", "place"))
+    key = F.coalesce(F.col(f"`{order}`").cast("bigint"), F.lit(-(1 << 63)))
     size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in columns if c == "text"), F.lit(16))
-    total = docs.agg(F.sum(size)).first()[0] or 0
+    sizes = stored(docs.select(key.alias("key"), size.cast("bigint").alias("size")), "row_sizes")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
     parts = min(most_tasks, -(-total // bytes_per_task))
-    cuts = find_boundaries(docs, key, size, parts, tolerance=0.25).keys
-    held = docs.select("*", key.alias("_key"), part_of(key, cuts).alias("_part"))
-    firsts = sorted((r.part, r.key) for r in held.groupBy(F.col("_part").alias("part"))
-                    .agg(F.min("_key").alias("key")).collect())
+    cuts = find_boundaries(sizes, F.col("key"), F.col("size"), parts, tolerance=0.25).keys
+    firsts = sorted((r.part, r.key) for r in sizes.groupBy(part_of(F.col("key"), cuts).alias("part"))
+                    .agg(F.min("key").alias("key")).collect())
     if not firsts:
         return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
-    before = {p: firsts[i - 1][0] for i, (p, _) in enumerate(firsts)}
-    keys = F.lit([dict(firsts).get(p) for p in range(firsts[-1][0] + 1)]).cast("array<bigint>")
+    held = docs.select("*", key.alias(key_name), part_of(key, cuts).alias(part))
+    first_keys, before = dict(firsts), {p: firsts[i - 1][0] for i, (p, _) in enumerate(firsts)}
+    keys = F.lit([first_keys.get(p) for p in range(firsts[-1][0] + 1)]).cast("array<bigint>")
     earlier = F.lit([before.get(p, 0) for p in range(firsts[-1][0] + 1)]).cast("array<int>")
-    copies = F.when(F.col("_key") == F.get(keys, F.col("_part")),
-                    F.array(F.struct(F.col("_part").alias("part"), F.lit(False).alias("copy")),
-                            F.struct(F.get(earlier, F.col("_part")).alias("part"), F.lit(True).alias("copy")))
-                    ).otherwise(F.array(F.struct(F.col("_part").alias("part"), F.lit(False).alias("copy"))))
-    dealt = held.withColumn("_place", F.explode(copies))
-    window = Window.partitionBy("_place.part").orderBy("_place.copy", "_key", *columns)
-    followed = dealt.select(*docs.columns, "_place", *[F.lead(c).over(window).alias(f"next_{c}") for c in columns])
-    return followed.where(~F.col("_place.copy")).drop("_place")
+    own = F.struct(F.col(part).alias("part"), F.lit(False).alias("copy"))
+    copy = F.struct(F.get(earlier, F.col(part)).alias("part"), F.lit(True).alias("copy"))
+    dealt = held.withColumn(place, F.explode(F.when(F.col(key_name) == F.get(keys, F.col(part)), F.array(own, copy))
+                                             .otherwise(F.array(own))))
+    window = Window.partitionBy(f"{place}.part").orderBy(f"{place}.copy", key_name, *columns)
+    followed = dealt.select(*[f"`{c}`" for c in docs.columns], place,
+                            *[F.lead(c).over(window).alias(f"next_{c}") for c in columns])
+    return followed.where(~F.col(f"{place}.copy")).drop(place)
 
 
 def edited_copies(docs: DataFrame) -> DataFrame:
