@@ -108,10 +108,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> D
 def fit(sample: DataFrame) -> ToxicityModel:
     """Learn from ``text`` and the document label ``toxic`` (0 or 1) of a bounded sample.
 
-    Rows without either are left out; without labelled rows every text scores near 0.
+    Rows without either are left out, and equal texts count once, as toxic if any of them is; without labelled rows
+    every text scores near 0.
     """
     rows = stored(sample.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
-                  .withColumn("key", F.xxhash64("text")).dropDuplicates(["key"]), "toxicity_sample")
+                  .groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("text")), "toxicity_sample")
     words = telling_words(rows)
     blank = ToxicityModel({w: i for i, w in enumerate(words)}, np.zeros(len(words)), -10.0, 1e-3)
     if not words:
