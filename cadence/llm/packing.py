@@ -7,20 +7,21 @@ sequence shrinks to the shortest length that holds its contents.
 
 from __future__ import annotations
 
+from base64 import b64decode
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-
-from cadence.llm.token_files import cached_encoder
+from tiktoken import Encoding
+from tiktoken_ext.openai_public import r50k_pat_str
 
 CAPACITIES = (4_096, 8_192, 16_384)
 END = "\x03"  # closes each document in a sequence's text, as the end id does in its tokens
-TEXTS_AT_ONCE = 200
 DOCUMENTS_AT_ONCE = 20_000
 TOKENS_AT_ONCE = 4_000_000
 
@@ -85,6 +86,16 @@ def best_fit(lengths: np.ndarray, capacities: Sequence[int] = CAPACITIES,
     return bins, final
 
 
+@lru_cache(maxsize=1)
+def tokenizer(ranks: bytes) -> tuple[Encoding, list[bytes]]:
+    """The byte-level tokenizer of a file of ranks, and the UTF-8 bytes that each id stands for."""
+    numbers = {b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
+    token_bytes = [b""] * (max(numbers.values()) + 1)
+    for token, number in numbers.items():
+        token_bytes[number] = token
+    return Encoding("ranks", pat_str=r50k_pat_str, mergeable_ranks=numbers, special_tokens={}), [*token_bytes, END.encode()]
+
+
 def cuts(ids: np.ndarray, longest: int, opens: np.ndarray) -> list[int]:
     """Where to cut a document's tokens into pieces of at most ``longest``: only before tokens that open a character."""
     found = [0]
@@ -121,30 +132,28 @@ def _sequences(docs: list[tuple], first_id: int, capacities: Sequence[int], toke
                          "pieces": held, "tokens": [np.concatenate(t) for t in tokens], "text": ["".join(t) for t in texts]})
 
 
-def pack(docs: DataFrame, definition: str, end_id: int, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
+def pack(docs: DataFrame, ranks: bytes, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
     """Training sequences made of ``doc_id`` and ``text``: one row each, with its tokens, its text and the pieces it holds.
 
-    ``definition`` is the JSON of a byte-level tokenizer. All lengths and places count its tokens, among them the end id
-    that closes each document; a document longer than the largest capacity goes on in further pieces. Each task packs its own
+    ``ranks`` is the file of a byte-level tokenizer's ranks. All lengths and places count its tokens; the id after its last
+    one closes each document. A document longer than the largest capacity goes on in further pieces. Each task packs its own
     rows, a bounded stretch at a time, so nothing is shuffled and no task holds more than a stretch and one document.
     Null texts count as empty: only their end is packed. Without documents there are no sequences.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = cached_encoder(definition, end_id, 1)
-        token_bytes = encoder.token_bytes(END.encode())
-        opens = np.array([not b or b[0] & 0xC0 != 0x80 for b in token_bytes])
+        encoding, token_bytes = tokenizer(ranks)
+        opens = np.array([b[0] & 0xC0 != 0x80 for b in token_bytes])
+        end = np.array([len(token_bytes) - 1], np.uint32)
         next_id, held, size = TaskContext.get().partitionId() << 40, [], 0
         for batch in batches:
-            for i in range(0, len(batch), TEXTS_AT_ONCE):
-                texts = [t or "" for t in batch["text"].iloc[i:i + TEXTS_AT_ONCE]]
-                ids = batch["doc_id"].iloc[i:i + TEXTS_AT_ONCE].astype(object)
-                for doc, text, coded in zip(ids, texts, encoder.encode(texts), strict=True):
-                    held.append((None if pd.isna(doc) else int(doc), np.frombuffer(coded, np.int32), text))
-                    size += len(coded) // 4
-                    if len(held) >= DOCUMENTS_AT_ONCE or size >= TOKENS_AT_ONCE:
-                        packed = _sequences(held, next_id, capacities, token_bytes, opens)
-                        next_id, held, size = next_id + len(packed), [], 0
-                        yield packed
+            for doc, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
+                ids = np.concatenate([encoding.encode_to_numpy(text or "", disallowed_special=()), end]).view(np.int32)
+                held.append((None if pd.isna(doc) else int(doc), ids, text or ""))
+                size += len(ids)
+                if len(held) >= DOCUMENTS_AT_ONCE or size >= TOKENS_AT_ONCE:
+                    packed = _sequences(held, next_id, capacities, token_bytes, opens)
+                    next_id, held, size = next_id + len(packed), [], 0
+                    yield packed
         if held:
             yield _sequences(held, next_id, capacities, token_bytes, opens)
 

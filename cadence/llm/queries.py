@@ -16,7 +16,7 @@ from cadence.llm.tables import read, stored
 SHARDS = 8
 MODEL_FILE = "piece_bpe_32k.model"
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
-END_OF_TEXT = 50_256  # its token for the end of a document
+RANKS_FILE = "byte_bpe_50k.tiktoken"  # the same vocabulary
 
 
 def model_bytes(folder: str | None = None) -> bytes:
@@ -32,9 +32,9 @@ def vocabulary(folder: str | None = None) -> list[str]:
     return [p.piece for p in proto.pieces if p.type == sentencepiece_codec.NORMAL]
 
 
-def byte_level_tokenizer(folder: str | None = None) -> str:
-    """The byte-level tokenizer in ``folder`` (default: the folder that TOKENIZER_DIR names), as JSON."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE), encoding="utf-8") as file:
+def token_ranks(folder: str | None = None) -> bytes:
+    """The byte-level tokenizer's ranks in ``folder`` (default: the folder that TOKENIZER_DIR names)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
         return file.read()
 
 
@@ -92,7 +92,7 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Training sequences of three permitted lengths from every document: tokens, text, and the pieces they are made of."""
-    return packing.pack(read(spark, source, "documents"), byte_level_tokenizer(), END_OF_TEXT)
+    return packing.pack(read(spark, source, "documents"), token_ranks())
 
 
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
@@ -129,7 +129,9 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 
 def token_id_files(spark: SparkSession, source: str) -> DataFrame:
     """Every document's place in binary token files, read back from them."""
-    files = token_files.write(read(spark, source, "documents"), byte_level_tokenizer())
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE), encoding="utf-8") as file:
+        definition = file.read()
+    files = token_files.write(read(spark, source, "documents"), definition)
     return token_files.read(files, with_ids=False).drop("ids")
 
 

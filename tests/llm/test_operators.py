@@ -4,6 +4,7 @@ All texts, addresses, numbers and keys here are made up for the tests.
 """
 
 import hashlib
+import os
 import random
 import re
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from cadence.llm import (fingerprints, language, licenses, near_duplicates, neighbours, packing, personal_data,
                          sentencepiece_codec, sharding, shingles, toxicity)
 from cadence.llm.components import components
-from cadence.llm.queries import END_OF_TEXT, byte_level_tokenizer, model_bytes, vocabulary
+from cadence.llm.queries import BYTE_LEVEL_FILE, model_bytes, token_ranks, vocabulary
 
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re", "sal", "dor") for b in ("na", "lim", "po", "ris", "tek", "vu")]
 ODD = [None, "", " ", "\n\t", "é", "a" * 5000, "🙂 🙂"]
@@ -234,6 +235,16 @@ def test_fingerprints_estimate_shared_shingles(spark):
     assert rows[31].near_next == 1.0  # null and empty texts are alike
 
 
+def test_next_rows_over_many_ranges(spark):
+    """Also with columns of the names that the operator would use itself."""
+    rows = [(i * 3 if i else None, prose(i, 1 + i % 40), i, i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key long, _place long").repartition(5)
+    found = fingerprints.beside_next(docs, "doc_id", ["text"], bytes_per_task=2_000)
+    assert found.columns == [*docs.columns, "next_text"]
+    assert {r["_key"]: r.next_text for r in found.collect()} == {i: rows[(i + 1) % 300][1] for i in range(300)}
+    assert fingerprints.edited_copies(docs.limit(0)).count() == 0
+
+
 def test_nearest_vectors_reach_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16))
@@ -267,19 +278,20 @@ def test_isolated_vectors_and_copies_find_all_neighbours(spark):
 
 
 def test_packing_keeps_every_token_and_character(spark):
-    texts = [*ODD, *[prose(i, 40 * (i % 60)) for i in range(100)], prose(5, 9000), "🙂é\u4e2d" * 9000, "<|endoftext|>"]
-    sequences = packing.pack(frame(spark, texts, "tokens"), byte_level_tokenizer(), END_OF_TEXT).collect()
-    own = Tokenizer.from_str(byte_level_tokenizer())
+    texts = [*ODD, *[prose(i, 40 * (i % 60)) for i in range(100)], prose(5, 9000), "🙂é\u4e2d" * 9000, "<|endoftext|>", " " * 200_000, "\n \n" * 9000 + "x"]
+    sequences = packing.pack(frame(spark, texts, "tokens"), token_ranks()).collect()
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE))
     own.encode_special_tokens = True
+    end = 50_256
     parts = {}
     for s in sequences:
         assert s.used == len(s.tokens) <= s.capacity and s.capacity in packing.CAPACITIES
-        assert s.text == "".join(own.decode(run) + packing.END * closed for run, closed in runs(s.tokens, END_OF_TEXT))
+        assert s.text == "".join(own.decode(run) + packing.END * closed for run, closed in runs(s.tokens, end))
         for p in s.pieces:
             parts.setdefault(p.doc_id, []).append((p.start, s.tokens[p.offset:p.offset + p.length]))
     assert {i: sum((t for _, t in sorted(p)), []) for i, p in parts.items()} == {
-        i: [*own.encode(t or "", add_special_tokens=False).ids, END_OF_TEXT] for i, t in enumerate(texts)}
-    assert packing.pack(frame(spark, texts).limit(0), byte_level_tokenizer(), END_OF_TEXT).count() == 0
+        i: [*own.encode(t or "", add_special_tokens=False).ids, end] for i, t in enumerate(texts)}
+    assert packing.pack(frame(spark, texts).limit(0), token_ranks()).count() == 0
 
 
 def runs(tokens, end):
@@ -354,7 +366,7 @@ def total_over_splits(word, chances):
 def test_forward_algorithm_sums_all_segmentations():
     pieces = language.Pieces.of(["a", "b", "ab", "ba", "aba"])
     chances = np.vstack([np.linspace(0.1, 0.3, len(pieces.hashes) + 1)[:, None], [[0.0]]])
-    model = language.LanguageModel(["x"], pieces, chances, np.zeros(1))
+    model = language.LanguageModel(["x"], pieces, chances, np.zeros(1), np.ones(1))
     known = {p: chances[pieces.lattice([p])[len(p) - 1][0, 0], 0] for p in ("a", "b", "ab", "ba", "aba")}
     for word in ("a", "abab", "babaab"):
         assert model.word_scores([word])[0, 0] == pytest.approx(np.log(total_over_splits(word, known)))
@@ -369,6 +381,15 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert {r.lang_pred for r in odd.values()} == {"und"}
 
 
+def test_texts_in_languages_not_learned_are_strange(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").dropna(subset=["lang"])
+    found = language.identify(docs, language.fit(docs.where("lang != 'fr'"), vocabulary()))
+    strange = F.col("strangeness") >= language.FOREIGN
+    french = found.where("lang = 'fr' and length(text) > 200")
+    assert french.where(strange).count() >= 0.9 * french.count() > 0
+    assert found.where("lang != 'fr'").where(strange).count() == 0
+
+
 def test_words_that_tell_licences_apart_must_be_right(spark):
     wanted = {"Licensed under CC BY 4.0": ["cc-by"], "licensed under cc by nd 4.0": ["cc-by-nd"],
               "apache license version 1.1": ["apache-1"], "released under the MPL license": ["mpl"],
