@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import language, near_duplicates, packing, personal_data, toxicity
-from cadence.llm.queries import END_OF_TEXT, byte_level_tokenizer, vocabulary
+from cadence.llm.queries import token_ranks, vocabulary
 from cadence.llm.tables import fresh, read, stored
 
 
@@ -24,11 +24,13 @@ def _small_batches(spark: SparkSession) -> None:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; missing ``lang`` labels are filled in.
 
-    Texts that are null or have no letter, and those that no language clearly explains best, go.
+    Texts that are null or have no letter, those that no language clearly explains best, and those whose letters are
+    strange to all of these languages go.
     """
     _small_batches(spark)
     found = language.identify(docs, language.fit(docs, vocabulary()))
-    kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5))
+    kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5)
+                       & (F.col("strangeness") < language.FOREIGN))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
@@ -62,7 +64,7 @@ def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' texts in training sequences."""
     _small_batches(spark)
-    return packing.pack(docs, byte_level_tokenizer(), END_OF_TEXT)
+    return packing.pack(docs, token_ranks())
 
 
 STAGES = [
