@@ -39,10 +39,11 @@ def frequency_wide(pairs: DataFrame, axis: DataFrame) -> DataFrame:
     zero-filled grid is built or regrouped.
     """
     months = [r["month"] for r in axis.select(F.explode("months").alias("month")).distinct().orderBy("month").collect()]
+    labels = unique_labels([m.strftime("%Y-%m") for m in months])  # a month may hold several dates
     joined = pairs.join(axis, "scope")
     columns = [F.when(F.array_contains("months", F.lit(m)),
-                      F.coalesce(F.try_element_at("by_month", F.lit(m)), F.lit(0)).cast("long")).alias(m.strftime("%Y-%m"))
-               for m in months]
+                      F.coalesce(F.try_element_at("by_month", F.lit(m)), F.lit(0)).cast("long")).alias(label)
+               for m, label in zip(months, labels, strict=True)]
     return joined.select("scope", "application", "environment", *columns)
 
 
