@@ -192,9 +192,9 @@ def write_documents(documents: DataFrame, path: str) -> None:
 
     Each line is ``{"scope": ..., "document": {...}}`` with the document
     embedded as an object, so the folder can be read back with any JSON
-    reader.
+    reader. The files are compressed with gzip: documents repeat their keys in every record.
     """
     scope_json = F.to_json(F.array(F.col("scope")))
     line = F.concat(F.lit('{"scope":'), scope_json.substr(F.lit(2), F.length(scope_json) - 2),
                     F.lit(',"document":'), F.col("document"), F.lit("}"))
-    documents.select(line.alias("value")).write.mode("errorifexists").text(path)
+    documents.select(line.alias("value")).write.mode("errorifexists").text(path, compression="gzip")
