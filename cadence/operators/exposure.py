@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.operators.ranking import previous_within, running_within
+from cadence.operators.ranking import covered_within, previous_within
 from cadence.operators.sequences import SEQUENCE_ORDER
 from cadence.operators.timeline import component_changes
 from cadence.session import new_table_path, write_table
@@ -25,24 +25,15 @@ def component_exposure(timeline: DataFrame, t: DeliveryTables) -> DataFrame:
     key = ["compid", "envid"]
     links = t.application_component.select("appid", "compid").distinct()
     lasting = timeline.where(F.col("live_to").isNull() | (F.col("live_to") != F.col("live_from")))
-    stays = write_table(lasting.join(links, "appid").select(*key, "family", "live_from", "live_to"),
-                        new_table_path(timeline.sparkSession, "component_stays"))
-    ends = F.array(F.struct(F.col("live_from").alias("at"), F.lit(1).alias("change")),
-                   F.struct(F.col("live_to").alias("at"), F.lit(-1).alias("change")))
-    instants = (stays.select(*key, F.inline(ends)).where(F.col("at").isNotNull())
-                .groupBy(*key, "at").agg(F.sum("change").alias("change")))
-    live = running_within(instants, key, ["at"], "change", "live")
-    opened = live.withColumn("opens", ((F.col("live") > 0) & (F.col("live") == F.col("change"))).cast("int"))
-    placed = running_within(opened, key, ["at"], "opens", "window")
-    windows = placed.groupBy(*key, "window").agg(
-        F.min("at").alias("live_from"), F.max(F.when(F.col("live") == 0, F.col("at"))).alias("live_to"),
-        F.max("live").alias("peak_families"))
-    families = (stays.select(*key, F.col("live_from").alias("at"), "family")
-                .join(placed.select(*key, "at", "window"), [*key, "at"])
-                .groupBy(*key, "window").agg(F.count_distinct("family").alias("families")))
+    ends = F.array(F.struct(F.col("live_from").alias("at"), F.lit(1).alias("change"), "family"),
+                   F.struct(F.col("live_to").alias("at"), F.lit(-1).alias("change"), "family"))
+    instants = lasting.join(links, "appid").select(*key, F.inline(ends)).where(F.col("at").isNotNull())
+    windows = covered_within(instants, key, "at", "change", "family").select(
+        *key, F.col("start").alias("live_from"), F.col("end").alias("live_to"), F.col("members").alias("families"),
+        F.col("peak").alias("peak_families"))
     names = t.component.select(F.col("id").alias("compid"), F.col("name").alias("component")).distinct()
     places = t.environment.select(F.col("id").alias("envid"), F.col("name").alias("environment"))
-    return (windows.join(families, [*key, "window"]).join(names, "compid", "left").join(places, "envid")
+    return (windows.join(names, "compid", "left").join(places, "envid")
             .select("compid", "component", "envid", "environment", "live_from", "live_to", "families", "peak_families"))
 
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.session import shared_dir
+from cadence.session import new_table_path, shared_dir, write_table
 
 _PART = "_range_part"
 _LOCAL = "_local_rank"
@@ -99,6 +99,40 @@ def running_within(df: DataFrame, group: Sequence[str], order: Sequence[str], va
     return local.join(offsets, [*group, _PART]).select(*df.columns, (F.col(_LOCAL) + F.col(_OFFSET)).alias(name))
 
 
+def covered_within(df: DataFrame, group: Sequence[str], at: str, change: str, member: str) -> DataFrame:
+    """The stretches of each ``group`` in which the sum of ``change`` so far is above 0, one row per stretch.
+
+    ``(*group, start, end, members, peak)``: the values of ``at`` where the sum leaves 0 and is back there (null if it
+    never is), the distinct values of ``member`` in between, and the largest sum. Changes with equal ``at`` count as
+    one, and those of one ``member`` that cancel each other as none; the sum is never below 0. Only ``member`` may be
+    null, and isn't counted then.
+
+    The rows are dealt out by range once, which also brings the changes that cancel each other together. Each range partition sums its own and adds the group's total of earlier partitions;
+    rows before a partition's first start belong to the last start of the partitions before.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    dealt = (df.repartitionByRange(*[F.col(c) for c in (*group, at)]).groupBy(*group, at, member)
+             .agg(F.sum(change).alias(change)).where(F.col(change) != 0))
+    parted = dealt.withColumn(_PART, F.spark_partition_id()).checkpoint()
+    sofar = Window.partitionBy(*group, _PART).orderBy(at)  # up to and with all rows of equal ``at``
+    before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (parted.groupBy(*group, _PART).agg(F.sum(change).alias("_n"))
+               .select(*group, _PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET)))
+    summed = (parted.select("*", F.sum(change).over(sofar).alias(_LOCAL),
+                            F.sum(change).over(Window.partitionBy(*group, _PART, at)).alias("_step"))
+              .join(offsets, [*group, _PART]).withColumn("_sum", F.col(_LOCAL) + F.col(_OFFSET)))
+    starts = F.when((F.col("_sum") > 0) & (F.col("_sum") == F.col("_step")), F.col(at))
+    placed = summed.select(*group, _PART, at, member, "_sum", F.max(starts).over(sofar).alias("_start"))
+    pieces = write_table(placed.groupBy(*group, _PART, "_start", member).agg(
+        F.max(F.when(F.col("_sum") == 0, F.col(at))).alias("_end"), F.max("_sum").alias("_peak")),
+        new_table_path(spark, "covered_pieces"))
+    carried = (pieces.groupBy(*group, _PART).agg(F.max("_start").alias("_last"))
+               .select(*group, _PART, F.max("_last").over(before).alias("_carry")))
+    return (pieces.join(carried, [*group, _PART]).groupBy(*group, F.coalesce("_start", "_carry").alias("start"))
+            .agg(F.max("_end").alias("end"), F.count_distinct(member).alias("members"), F.max("_peak").alias("peak")))
+
+
 def runs_within(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
                 columns: Sequence[str]) -> DataFrame:
     """The runs of rows with equal ``value`` that follow each other within ``group``, one row per run.

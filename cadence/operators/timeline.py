@@ -27,11 +27,11 @@ def environment_timeline(deployments: DataFrame) -> DataFrame:
     ``(family, envid, environment, appid, application, first_deploymentid, live_from, live_to, deployments)``.
     Deploying the live version again does not end its stay; coming back after another version starts a new one.
     ``live_to`` is where the next stay starts, null for the version that is live now. A family that holds a large
-    share of all deployments is spread over range partitions.
+    share of all deployments is spread over range partitions. Names that ``deployments`` lacks are left out.
     """
     stays = runs_within(deployments, ["family", "envid"], SEQUENCE_ORDER, "appid", ["startts"])
-    return stays.select("family", "envid", "environment", "appid", "application",
-                        F.col("deploymentid").alias("first_deploymentid"), F.col("startts").alias("live_from"),
+    known = [c for c in ("family", "envid", "environment", "appid", "application") if c in deployments.columns]
+    return stays.select(*known, F.col("deploymentid").alias("first_deploymentid"), F.col("startts").alias("live_from"),
                         F.col("next_startts").alias("live_to"), F.col("rows").alias("deployments"))
 
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from cadence.operators import exposure
-from cadence.operators.ranking import running_within
+from cadence.operators.ranking import covered_within, running_within
 from cadence.sources.schemas import TABLE_NAMES, schema_of
 from cadence.sources.tables import DeliveryTables
 
@@ -68,3 +68,17 @@ def test_exposure_equals_a_count_minute_by_minute(spark, many_partitions):
 
     assert sorted((minutes(r.live_from), minutes(r.live_to), r.families, r.peak_families) for r in found) == wanted
     assert {(r.compid, r.component, r.envid, r.environment) for r in found} == {(1, None, 1, "prod")}
+
+
+def test_stretches_of_a_group_that_fills_most_partitions(spark, many_partitions):
+    rng = random.Random(8)
+    rows, wanted = [], []
+    for stretch in range(40):  # the first is as long as all others together
+        start, length = stretch * 10_000 + (0 if stretch == 0 else 50_000), 4_000 if stretch == 0 else 100
+        ends = sorted(rng.sample(range(start + 1, start + 9_000), length))
+        rows += [(1, start, 2, 0), *((1, e, c, m) for e in ends[:-1] for c, m in ((1, e % 7), (-1, None))), (1, ends[-1], -2, None)]
+        wanted.append((1, start, ends[-1], len({0} | {e % 7 for e in ends[:-1]}), 2))
+    rows.append((2, 5, 1, None))
+    wanted.append((2, 5, None, 0, 1))
+    frame = spark.createDataFrame(rows, "k int, i long, change int, who int").repartition(8)
+    assert sorted(map(tuple, covered_within(frame, ["k"], "i", "change", "who").collect())) == wanted
