@@ -13,6 +13,7 @@ from cadence.functions.expressions import (epoch_seconds_to_ntz, micros_since_ep
                                            rounded_quotient, round_to_second, seconds_between)
 from cadence.operators.ranking import previous_within, quantiles_within
 from cadence.operators.sequences import SEQUENCE_ORDER
+from cadence.session import new_table_path, write_table
 
 HOUR_MICROS = 3_600_000_000
 SHORTEST_PHASE = 3  # months
@@ -35,18 +36,21 @@ def delivery_performance(deployments: DataFrame, application: DataFrame) -> Data
     month = month_start(F.col("startts")).alias("month")
 
     keyed = deployments.withColumn("version_key", natural_sort_key(F.col("application")))
-    placed = (previous_within(keyed, ["family", "envid"], SEQUENCE_ORDER, ["startts", "version_key"])
-              .where(F.col("environment").isNotNull()))
     undone = F.coalesce(F.col("version_key") < F.col("previous_version_key"), F.lit(False))
+    wait = micros_since_epoch(F.col("startts")) - micros_since_epoch(F.col("previous_startts"))
+    placed = write_table(  # all three figures are made from it
+        previous_within(keyed, ["family", "envid"], SEQUENCE_ORDER, ["startts", "version_key"])
+        .where(F.col("environment").isNotNull())
+        .select("appid", "environment", "deploymentid", "startts", F.when(undone, wait).alias("wait")),
+        new_table_path(deployments.sparkSession, "deployment_waits"))
     counts = (placed.groupBy("appid", "environment", month)
-              .agg(F.count(F.lit(1)).alias("deployments"), F.count_if(undone).alias("rollbacks"))
+              .agg(F.count(F.lit(1)).alias("deployments"), F.count("wait").alias("rollbacks"))
               .join(versions, "appid").groupBy(*group)
               .agg(F.sum("deployments").alias("deployments"), F.sum("rollbacks").alias("rollbacks")))
-    waits = placed.where(undone).select("appid", "environment", month, (
-        micros_since_epoch(F.col("startts")) - micros_since_epoch(F.col("previous_startts"))).alias("wait"))
+    waits = placed.where(F.col("wait").isNotNull()).select("appid", "environment", month, "wait")
     restores = quantiles_within(waits.join(versions, "appid"), group, "wait", {"restore": 50}).drop("rows")
 
-    latest = (deployments.where(F.col("environment").isNotNull()).groupBy("appid", "environment")
+    latest = (placed.groupBy("appid", "environment")
               .agg(F.max_by("startts", "deploymentid").alias("startts")).join(versions, "appid"))
     days = rounded_quotient(seconds_between(epoch_seconds_to_ntz(F.col("created")), round_to_second(F.col("startts"))),
                             F.lit(864))

@@ -176,9 +176,10 @@ def quantiles_within(df: DataFrame, group: Sequence[str], value: str, percents:
 
     For each name in ``percents``, the smallest value that at least so many percent of the group's values do not
     exceed. Null values are left out. Group columns must not be null. Values are ranked in range partitions, so a
-    group of any size is never gathered.
+    group of any size is never gathered. They are stored first, as counting, dealing out and ranking each read them.
     """
-    valued = df.where(F.col(value).isNotNull()).select(*group, value)
+    valued = write_table(df.where(F.col(value).isNotNull()).select(*group, value),
+                         new_table_path(df.sparkSession, "ranked_values"))
     sizes = valued.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"))
     ranked = rank_within(valued, group, [F.col(value)], "_place", kind="bigint").join(sizes, list(group))
     wanted = {name: F.ceil(F.col("rows") * F.lit(p) / F.lit(100)) for name, p in percents.items()}

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cadence.operators.ranking import previous_within, rank_within
+from cadence.operators.ranking import previous_within, quantiles_within, rank_within
 
 
 def sample(spark):
@@ -40,3 +40,16 @@ def test_previous_within_matches_window(spark):
     window = Window.partitionBy("grp").orderBy("k", "v")
     want = sorted(map(tuple, df.select("*", F.lag("v").over(window).alias("previous_v")).collect()))
     assert sorted(map(tuple, previous_within(df, ["grp"], ["k", "v"], ["v"]).collect())) == want
+
+
+def test_quantiles_work_out_their_values_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        worked_out.add(1)
+        return value
+
+    counted = F.udf(count, "long").asNondeterministic()
+    frame = spark.range(100).select(F.lit("a").alias("k"), counted("id").alias("v"))
+    assert [tuple(r) for r in quantiles_within(frame, ["k"], "v", {"half": 50}).collect()] == [("a", 100, 49)]
+    assert worked_out.value == 100
