@@ -49,6 +49,18 @@ def sequenced_deployments(t: DeliveryTables) -> DataFrame:
             .select("deploymentid", "appid", "application", "family", "envid", "environment", "startts"))
 
 
+def first_deployments(t: DeliveryTables) -> DataFrame:
+    """The first of :func:`sequenced_deployments` of each version to each named environment.
+
+    ``(appid, environment, first)``, where ``first`` holds its start time and id. Firsts are picked while deployments are
+    read, so that a version with a large share of all deployments reaches other tasks as a few rows.
+    """
+    envs = t.environment.where(F.col("name").isNotNull()).select(F.col("id").alias("envid"), F.col("name").alias("environment"))
+    firsts = (t.deployment.where((F.col("deploymentid") > 0) & F.col("startts").isNotNull()).join(envs, "envid")
+              .groupBy("appid", "environment").agg(F.min(F.struct(*SEQUENCE_ORDER)).alias("first")))
+    return firsts.join(t.application.select(F.col("id").alias("appid")), "appid", "left_semi")
+
+
 def deployment_gaps(deployments: DataFrame) -> DataFrame:
     """Days between consecutive deployments of each version to each environment.
 

@@ -35,15 +35,14 @@ def environment_timeline(deployments: DataFrame) -> DataFrame:
                         F.col("next_startts").alias("live_to"), F.col("rows").alias("deployments"))
 
 
-def promotion_flow(deployments: DataFrame) -> DataFrame:
+def promotion_flow(firsts: DataFrame) -> DataFrame:
     """How versions move from environment to environment, and how long they wait before each step.
 
-    ``(from_environment, to_environment, promotions, median_days, p90_days)``. A version reaches an environment,
-    told apart by name, with its first deployment there; each environment and the next it reaches form a promotion.
-    Waits are in days. The quantiles are exact: the smallest wait that half, or 90 %, of the waits do not exceed.
+    ``(from_environment, to_environment, promotions, median_days, p90_days)``. ``firsts`` holds each version's first
+    deployment to each environment, told apart by name (:func:`cadence.operators.sequences.first_deployments`); each
+    environment and the next that the version reaches form a promotion. Waits are in days. The quantiles are exact: the
+    smallest wait that half, or 90 %, of the waits do not exceed.
     """
-    named = deployments.where(F.col("environment").isNotNull())
-    firsts = named.groupBy("appid", "environment").agg(F.min(F.struct(*SEQUENCE_ORDER)).alias("first"))
     order = Window.partitionBy("appid").orderBy("first")  # at most one row per environment name
     steps = firsts.select(
         F.col("environment").alias("from_environment"), F.lead("environment").over(order).alias("to_environment"),
