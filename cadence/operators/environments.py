@@ -9,31 +9,29 @@ from cadence.functions.expressions import strip_white
 from cadence.sources.tables import DeliveryTables
 
 
-def deployed_pairs(t: DeliveryTables) -> DataFrame:
-    """Distinct ``(appid, envid)`` of deployments whose appid is a known version.
-
-    The distinct runs as a partial aggregation on each scan partition, so the
-    large deployment table is reduced before anything is shuffled.
-    """
-    pairs = t.deployment.select("appid", "envid").distinct()
-    versions = t.application.select(F.col("id").alias("appid")).distinct()
-    return pairs.join(versions, "appid", "left_semi")
-
-
 def named_environments(environment: DataFrame) -> DataFrame:
     """``(envid, environment)`` for environments with a name."""
     return (environment.where(F.col("name").isNotNull())
             .select(F.col("id").alias("envid"), F.col("name").alias("environment")))
 
 
+def deployed_names(t: DeliveryTables) -> DataFrame:
+    """Distinct ``(appid, environment)`` of all deployments, whether or not the version is known.
+
+    Names are looked up where deployments are read, so that one distinct is enough. Each further grouping, sort or join
+    of a task holds memory of its own, however few its rows.
+    """
+    return (t.deployment.select("appid", "envid").join(named_environments(t.environment), "envid")
+            .select("appid", "environment").distinct())
+
+
 def environment_presence(t: DeliveryTables) -> DataFrame:
     """``(appid, environment)``: every environment a version was ever deployed to.
 
     All deployments count (negative ids, null times, any date); environments
     sharing a name give one row; null names are dropped.
     """
-    return (deployed_pairs(t).join(named_environments(t.environment), "envid")
-            .select("appid", "environment").distinct())
+    return deployed_names(t).join(t.application.select(F.col("id").alias("appid")), "appid", "left_semi")
 
 
 def configured_order(env_order: DataFrame) -> DataFrame:
@@ -84,7 +82,7 @@ def environment_flags(t: DeliveryTables, presence: DataFrame | None = None,
     ``environments`` lists the names the version was deployed to, blank names
     left out, in display order; a version never deployed has an empty list.
     """
-    presence = presence if presence is not None else environment_presence(t)
+    presence = presence if presence is not None else deployed_names(t)  # unknown versions drop out below
     order = order if order is not None else display_ranks(t.environment, t.env_order)
     shown = presence.where(strip_white(F.col("environment")) != "")
     ranked = shown.join(order.select("environment", "env_rank"), "environment")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.expressions import lenient_number, natural_sort_key, scorecard_scope, strip_white
 from cadence.functions.metric_names import FLAG_METRICS, column_name
-from cadence.operators.environments import deployed_pairs, display_ranks, named_environments
+from cadence.operators.environments import deployed_names, display_ranks
 from cadence.operators.metrics import QUALITY_COLUMNS, component_metric_summary, quality_values
 from cadence.operators.ranking import rank_within
 from cadence.session import new_table_path, write_table
@@ -102,10 +102,8 @@ def environment_lists(presence: DataFrame, ranks: DataFrame) -> DataFrame:
 
 def presence_of(t: DeliveryTables, versions: DataFrame | None = None) -> DataFrame:
     """Distinct ``(appid, environment)`` deployed, optionally only for ``versions`` (an ``appid`` column)."""
-    pairs = deployed_pairs(t)
-    if versions is not None:
-        pairs = pairs.join(versions.select("appid").distinct(), "appid", "left_semi")
-    return pairs.join(named_environments(t.environment), "envid").select("appid", "environment").distinct()
+    names = deployed_names(t)
+    return names if versions is None else names.join(versions.select("appid").distinct(), "appid", "left_semi")
 
 
 def conflict_guard(rows: DataFrame) -> DataFrame:
