@@ -24,6 +24,7 @@ CAPACITIES = (4_096, 8_192, 16_384)
 END = "\x03"  # closes each document in a sequence's text, as the end id does in its tokens
 DOCUMENTS_AT_ONCE = 20_000
 TOKENS_AT_ONCE = 4_000_000
+SEQUENCES_AT_ONCE = 32  # what leaves a task in one batch
 
 SEQUENCE = ("sequence_id long, capacity int, used int, "
             "pieces array<struct<doc_id:long,start:int,length:int,offset:int>>, tokens array<int>, text string")
@@ -108,8 +109,12 @@ def cuts(ids: np.ndarray, longest: int, opens: np.ndarray) -> list[int]:
 
 
 def _sequences(docs: list[tuple], first_id: int, capacities: Sequence[int], token_bytes: list[bytes],
-               opens: np.ndarray) -> pd.DataFrame:
-    """The sequences of one stretch of documents (id, token ids, text)."""
+               opens: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The sequences of one stretch of documents (id, token ids, text), a few at a time.
+
+    Only those few are put together at once: a whole stretch of tokens and text would be held several times over on its
+    way out of the task.
+    """
     pieces = []
     for doc, ids, text in docs:
         ends = cuts(ids, max(capacities), opens)
@@ -119,17 +124,22 @@ def _sequences(docs: list[tuple], first_id: int, capacities: Sequence[int], toke
             pieces.append((doc, start, part, text + END if whole else
                            b"".join(map(token_bytes.__getitem__, part.tolist())).decode("utf-8", "replace")))
     bins, sizes = best_fit(np.array([len(ids) for _, _, ids, _ in pieces], np.int64), capacities)
-    held: list[list] = [[] for _ in sizes]
-    texts: list[list[str]] = [[] for _ in sizes]
-    tokens: list[list[np.ndarray]] = [[] for _ in sizes]
-    used = [0] * len(sizes)
-    for b, (doc, start, ids, text) in zip(bins.tolist(), pieces, strict=True):
-        held[b].append({"doc_id": doc, "start": start, "length": len(ids), "offset": used[b]})
-        used[b] += len(ids)
-        tokens[b].append(ids)
-        texts[b].append(text)
-    return pd.DataFrame({"sequence_id": range(first_id, first_id + len(sizes)), "capacity": sizes, "used": used,
-                         "pieces": held, "tokens": [np.concatenate(t) for t in tokens], "text": ["".join(t) for t in texts]})
+    members: list[list[int]] = [[] for _ in sizes]
+    for i, b in enumerate(bins.tolist()):
+        members[b].append(i)
+    for first in range(0, len(sizes), SEQUENCES_AT_ONCE):
+        held, used, tokens, texts = [], [], [], []
+        for inside in members[first:first + SEQUENCES_AT_ONCE]:
+            parts = [pieces[i] for i in inside]
+            ends = [0, *accumulate(len(ids) for _, _, ids, _ in parts)]
+            held.append([{"doc_id": doc, "start": start, "length": len(ids), "offset": offset}
+                         for (doc, start, ids, _), offset in zip(parts, ends, strict=False)])
+            used.append(ends[-1])
+            tokens.append(np.concatenate([ids for _, _, ids, _ in parts]))
+            texts.append("".join([text for *_, text in parts]))
+        yield pd.DataFrame({"sequence_id": range(first_id + first, first_id + first + len(used)),
+                            "capacity": sizes[first:first + len(used)], "used": used, "pieces": held, "tokens": tokens,
+                            "text": texts})
 
 
 def pack(docs: DataFrame, ranks: bytes, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
@@ -151,10 +161,11 @@ def pack(docs: DataFrame, ranks: bytes, capacities: Sequence[int] = CAPACITIES)
                 held.append((None if pd.isna(doc) else int(doc), ids, text or ""))
                 size += len(ids)
                 if len(held) >= DOCUMENTS_AT_ONCE or size >= TOKENS_AT_ONCE:
-                    packed = _sequences(held, next_id, capacities, token_bytes, opens)
-                    next_id, held, size = next_id + len(packed), [], 0
-                    yield packed
+                    for packed in _sequences(held, next_id, capacities, token_bytes, opens):
+                        next_id += len(packed)
+                        yield packed
+                    held, size = [], 0
         if held:
-            yield _sequences(held, next_id, capacities, token_bytes, opens)
+            yield from _sequences(held, next_id, capacities, token_bytes, opens)
 
     return docs.select("doc_id", "text").mapInPandas(run, SEQUENCE)

@@ -294,6 +294,14 @@ def test_packing_keeps_every_token_and_character(spark):
     assert packing.pack(frame(spark, texts).limit(0), token_ranks()).count() == 0
 
 
+def test_packed_sequences_leave_a_task_a_few_at_a_time():
+    ids = np.zeros(packing.CAPACITIES[-1], np.int32)
+    docs = [(i, ids, "") for i in range(2 * packing.SEQUENCES_AT_ONCE + 1)]
+    sizes = [(len(f), f["sequence_id"].iloc[0]) for f in packing._sequences(docs, 5, packing.CAPACITIES, [b"a"], np.ones(1, bool))]
+    n = packing.SEQUENCES_AT_ONCE
+    assert sizes == [(n, 5), (n, 5 + n), (1, 5 + 2 * n)]
+
+
 def runs(tokens, end):
     """Stretches of tokens up to each end id, and whether one closes them."""
     held = []
