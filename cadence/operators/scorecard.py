@@ -143,17 +143,20 @@ def scorecard_rows(t: DeliveryTables, scopes: DataFrame | None = None, few: bool
           for f in ("swagger", "readme", "license")])
 
 
-def report_rows(rows: DataFrame, t: DeliveryTables, few: bool = False) -> DataFrame:
+def report_rows(rows: DataFrame, t: DeliveryTables, few: bool = False, numbered: bool = True) -> DataFrame:
     """``rows`` (of :func:`scorecard_rows`) as the report lists them: with deployed environments and ``row_no``.
 
     Rows are numbered within each scope by natural version order descending, then component name
-    descending. With ``few``, only the deployments of the versions in ``rows`` are looked at.
+    descending. With ``few``, only the deployments of the versions in ``rows`` are looked at. Without ``numbered``,
+    ``row_no`` is left out, for documents that sort their rows themselves: numbering deals all rows out twice more.
     """
     presence = presence_of(t, rows if few else None)
     lists = environment_lists(presence, display_ranks(t.environment, t.env_order))
     shaped = rows.drop("conflict").join(lists, "appid", "left").withColumn(
-        "environments", F.coalesce("environments", F.array().cast("array<string>"))).withColumn(
-        "sort_key", natural_sort_key(F.col("application")))
+        "environments", F.coalesce("environments", F.array().cast("array<string>")))
+    if not numbered:
+        return shaped.select(*[c for c in REPORT_COLUMNS if c != "row_no"])
+    shaped = shaped.withColumn("sort_key", natural_sort_key(F.col("application")))
     ranked = rank_within(shaped, ["scope"], [F.col("sort_key").desc(), F.col("component").desc()], "row_no")
     return ranked.select(*REPORT_COLUMNS)
 

@@ -13,7 +13,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.expressions import json_string, lenient_number, month_label
+from cadence.functions.expressions import json_string, lenient_number, month_label, natural_sort_key
 from cadence.operators.lead_time import version_days
 from cadence.operators.scorecard import rating_number, score_rating, sonar_rating
 
@@ -111,8 +111,8 @@ def scorecard_record_export(report: DataFrame, environment_names: list[str]) ->
     """``(scope, document)``: column descriptors and one record per report row.
 
     ``environment_names`` are all environment names in display order (from
-    ``environment_order``). Records follow ``row_no``; missing values are
-    ``""`` and numbers stay JSON numbers.
+    ``environment_order``). Records follow ``row_no``, or the rule it is made by
+    where ``report`` has none; missing values are ``""`` and numbers stay JSON numbers.
     """
     env_keys, shown = environment_keys(environment_names)
     all_keys = RECORD_KEYS + env_keys
@@ -123,8 +123,14 @@ def scorecard_record_export(report: DataFrame, environment_names: list[str]) ->
     for key in RECORD_KEYS:
         pieces += [F.lit(json.dumps(key) + ":"), _value_json(key), F.lit(",")]
     record = F.concat(F.lit("{"), *pieces[:-1], F.array_join(flags, ""), F.lit("}"))
-    rows = (report.select("scope", "row_no", record.alias("record")).groupBy("scope")
-            .agg(_ordered_join(F.collect_list(F.struct("row_no", "record")), "record").alias("rows")))
+    if "row_no" in report.columns:
+        place, sort = [F.col("row_no")], F.array_sort
+    else:  # version order, then component name, both descending
+        place = [natural_sort_key(F.col("application")).alias("version"), F.col("component")]
+        sort = lambda entries: F.reverse(F.array_sort(entries))
+    # Dealt out before records are made: with their keys, these are far longer than the report's rows.
+    rows = (report.repartition("scope").select("scope", F.struct(*place, record.alias("record")).alias("entry")).groupBy("scope")
+            .agg(F.array_join(sort(F.collect_list("entry"))["record"], ",").alias("rows")))
     return rows.select("scope", _document(F.lit(columns_json), F.col("rows")).alias("document"))
 
 

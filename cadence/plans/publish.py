@@ -50,7 +50,7 @@ def report_documents(t: DeliveryTables, monthly: DataFrame, environment_names: l
 
     rows = scorecard.scorecard_rows(t)
     held_back = scope_conflicts(rows)
-    report = scorecard.report_rows(rows.join(held_back, "scope", "left_anti"), t)
+    report = scorecard.report_rows(rows.join(held_back, "scope", "left_anti"), t, numbered=False)
     failed = held_back.select(F.lit("scorecard").alias("report"), "scope", F.lit(FAILED).alias("state"),
                               F.lit(None).cast("string").alias("document"), "conflicts")
     return (published("frequency", frequency_documents(monthly)).unionByName(published("lag", lead_time_documents(t)))
@@ -65,7 +65,7 @@ def _shard(scope: Column) -> Column:
 def write_report_documents(documents: DataFrame, path: str) -> DataFrame:
     """Write report documents so that a report and a scope lead to one small folder; return the written table."""
     written = write_table(documents.withColumn("shard", _shard(F.col("scope"))).repartition("report", "shard"), path,
-                          partition_by=["report", "shard"])
+                          partition_by=["report", "shard"], compression="zstd")  # documents repeat their keys
     return written.select(*documents.columns)
 
 

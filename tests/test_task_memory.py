@@ -1,8 +1,10 @@
 """Every grouping, sort and join of a task holds memory of its own, so tasks over deployments have few of them."""
 
 import datetime
+import json
 
-from cadence.operators import environments, sequences, timeline
+from cadence.operators import environments, scorecard, sequences, timeline
+from cadence.plans import exports
 from cadence.sources.schemas import schema_of
 from cadence.sources.tables import DeliveryTables
 
@@ -40,3 +42,13 @@ def test_promotions_start_from_one_row_per_version_and_environment(spark):
         (1, "dev", 2), (1, "prod", 3), (2, "dev", 8), (2, "prod", 9)]
     assert groupings(firsts) == 1
     assert [tuple(r) for r in timeline.promotion_flow(firsts).collect()] == [("dev", "prod", 2, 0.0, 4.0)]
+
+
+def test_documents_need_no_row_numbers(spark):
+    columns = [c for c in scorecard.REPORT_COLUMNS if c != "row_no"]
+    held = {"scope": "s", "environments": []}
+    rows = [held | {"application": f"a;{v}", "component": c} for v in (2, 10) for c in ("x", "y")]
+    kinds = ", ".join(f"{c} {'array<string>' if c == 'environments' else 'string'}" for c in columns)
+    report = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], kinds)
+    data = json.loads(exports.scorecard_record_export(report, ["dev"]).first().document)["data"]
+    assert [(r["application"], r["component"]) for r in data] == [("a;10", "y"), ("a;10", "x"), ("a;2", "y"), ("a;2", "x")]
