@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.expressions import strip_white
-from cadence.sources.tables import DeliveryTables
+from cadence.sources.tables import DeliveryTables, distinct_rows
 
 
 def named_environments(environment: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def deployed_names(t: DeliveryTables) -> DataFrame:
     Names are looked up where deployments are read, so that one distinct is enough. Each further grouping, sort or join
     of a task holds memory of its own, however few its rows.
     """
-    return (t.deployment.select("appid", "envid").join(named_environments(t.environment), "envid")
-            .select("appid", "environment").distinct())
+    return distinct_rows(t.deployment.select("appid", "envid").join(named_environments(t.environment), "envid")
+                         .select("appid", "environment"))
 
 
 def environment_presence(t: DeliveryTables) -> DataFrame:
@@ -89,7 +89,7 @@ def environment_flags(t: DeliveryTables, presence: DataFrame | None = None,
     lists = (ranked.groupBy("appid")
              .agg(F.array_sort(F.collect_list(F.struct("env_rank", "environment"))).alias("entries"))
              .select("appid", F.transform("entries", lambda e: e["environment"]).alias("environments")))
-    versions = t.application.select(F.col("id").alias("appid")).distinct()
+    versions = distinct_rows(t.application.select(F.col("id").alias("appid")))
     flags = versions.join(lists, "appid", "left").select(
         "appid", F.coalesce(F.col("environments"), F.array().cast("array<string>")).alias("environments"))
     return flags.withColumn("deployed_count", F.size("environments").cast("int"))
