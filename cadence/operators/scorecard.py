@@ -18,7 +18,7 @@ from cadence.operators.environments import deployed_names, display_ranks
 from cadence.operators.metrics import QUALITY_COLUMNS, component_metric_summary, quality_values
 from cadence.operators.ranking import rank_within
 from cadence.session import new_table_path, write_table
-from cadence.sources.tables import DeliveryTables
+from cadence.sources.tables import DeliveryTables, distinct_rows
 
 FLAGS = [column_name(m) for m in FLAG_METRICS]
 
@@ -34,15 +34,15 @@ RATING_COLUMNS = ([f"{m}_rating" for m in SONAR_MEASURES + SCORE_MEASURES]
 
 def active_versions(application: DataFrame) -> DataFrame:
     """``(appid, scope, domainid, application)`` of versions with status exactly ``N``."""
-    return (application.where(F.col("status") == "N")
-            .select(F.col("id").alias("appid"), scorecard_scope(F.col("id"), F.col("parentid")).alias("scope"),
-                    "domainid", F.col("name").alias("application")).distinct())
+    return distinct_rows(application.where(F.col("status") == "N").select(
+        F.col("id").alias("appid"), scorecard_scope(F.col("id"), F.col("parentid")).alias("scope"),
+        "domainid", F.col("name").alias("application")))
 
 
 def active_components(component: DataFrame) -> DataFrame:
     """``(compid, component)`` of components with status exactly ``N``."""
-    return (component.where(F.col("status") == "N")
-            .select(F.col("id").alias("compid"), F.col("name").alias("component")).distinct())
+    return distinct_rows(component.where(F.col("status") == "N")
+                         .select(F.col("id").alias("compid"), F.col("name").alias("component")))
 
 
 def scope_members(t: DeliveryTables, scopes: DataFrame | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def scope_members(t: DeliveryTables, scopes: DataFrame | None = None) -> DataFra
     versions = active_versions(t.application)
     if scopes is not None:
         versions = versions.join(scopes.select("scope").distinct(), "scope", "left_semi")
-    links = t.application_component.select("appid", "compid").distinct()
+    links = distinct_rows(t.application_component.select("appid", "compid"))
     return links.join(versions, "appid").join(active_components(t.component), "compid")
 
 
@@ -60,7 +60,7 @@ def component_metric_rows(t: DeliveryTables) -> DataFrame:
     All stored names are kept, recognised or not; components without metric
     rows and links to missing ids give nothing.
     """
-    metrics = t.component_metric.distinct().select(F.col("id").alias("compid"), "name", "value")
+    metrics = distinct_rows(t.component_metric).select(F.col("id").alias("compid"), "name", "value")
     return (scope_members(t).join(metrics, "compid")
             .select("scope", "domainid", "appid", "compid", "application", "component", "name", "value"))
 
