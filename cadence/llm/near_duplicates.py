@@ -10,6 +10,7 @@ parts get fresh sketches, until a further round links no more of them.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,6 +54,16 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"size": [len(x) for x in found], "sketch": [order_sketch(x) if len(x) else [] for x in found]})
 
 
+def packed(texts: pd.Series) -> pd.Series:
+    """Compressed texts, to be dealt out to groups: shingles take twice the room and more."""
+    return pd.Series([zlib.compress(t.encode("utf-8", "replace"), 1) for t in texts], dtype=object)
+
+
+def packed_shingles(text: bytes) -> np.ndarray:
+    """The shingles of a packed text."""
+    return shingles(zlib.decompress(text).decode())
+
+
 def linked_texts(texts: list[np.ndarray], classes: list) -> list[tuple[int, int]]:
     """Pairs of similar texts (as shingles) that join all classes of a group which any similar pair joins.
 
@@ -102,7 +113,7 @@ def _link_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links within groups whose texts follow each other."""
     group, keys, classes, texts, found = None, [], [], [], []
     for batch in batches:
-        for bucket, key, held, raw in zip(batch["bucket"], batch["key"], batch["class"], batch["shingles"], strict=True):
+        for bucket, key, held, raw in zip(batch["bucket"], batch["key"], batch["class"], batch["packed"], strict=True):
             if bucket != group:
                 found += [(keys[i], keys[j]) for i, j in linked_texts(texts, classes)] if len(keys) > 1 else []
                 group, keys, classes, texts = bucket, [], [], []
@@ -111,7 +122,7 @@ def _link_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     found = []
             keys.append(key)
             classes.append(held.hex())
-            texts.append(np.frombuffer(raw, np.uint64).copy())
+            texts.append(packed_shingles(raw))
     found += [(keys[i], keys[j]) for i, j in linked_texts(texts, classes)] if len(keys) > 1 else []
     if found:
         yield pd.DataFrame(found, columns=["a", "b"])
@@ -179,26 +190,24 @@ def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     has it; ``texts`` holds ``row``, ``key`` and ``text``. Only texts that share a sketch with another are fetched,
     once, by ``row``: copies of one text have different rows, so they spread over all tasks.
     """
-    def hashed(found: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t).tobytes() for t in found], dtype=object)
-
     def sketched_anew(turn: int) -> Column:
-        def sketch(found: pd.Series) -> pd.Series:
-            return pd.Series([order_sketch(np.frombuffer(x, np.uint64), turn) for x in found], dtype=object)
-        return F.pandas_udf(sketch, "array<bigint>")("shingles")
+        def sketch(found: pd.Series) -> pd.DataFrame:
+            held = [packed_shingles(x) for x in found]
+            return pd.DataFrame({"size": [len(x) for x in held], "sketch": [order_sketch(x, turn) for x in held]})
+        return F.pandas_udf(sketch, "size int, sketch array<bigint>")("packed")
 
     members = _groups(sketches)
     wanted = members.select("row").distinct()
     # Not a semi join: Spark would move that below the bitmap and shuffle all texts.
     texts = stored(_likely_in(texts, wanted).join(wanted, "row").select("key", "text").dropDuplicates(["key"])
-                   .select("key", F.pandas_udf(hashed, "binary")("text").alias("shingles")), "candidate_texts")
+                   .select("key", F.pandas_udf(packed, "binary")("text").alias("packed")), "candidate_texts")
     members, links, turn = members.drop("row"), None, 0
     classes = texts.select("key", F.col("key").alias("class"))
     while True:
         members, parted = _split(members, sketches)
         found = stored(members.select("bucket", "key").join(classes, "key").join(texts, "key")
                        .repartition("bucket").sortWithinPartitions("bucket", "key")
-                       .select("bucket", "key", "class", "shingles").mapInPandas(_link_groups, "a binary, b binary"), "links")
+                       .select("bucket", "key", "class", "packed").mapInPandas(_link_groups, "a binary, b binary"), "links")
         if turn and found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
@@ -208,8 +217,9 @@ def similar_classes(sketches: DataFrame, texts: DataFrame) -> DataFrame:
         if parted is None:
             break
         turn += 1
-        sketches = stored(texts.join(parted, "key", "left_semi").select(
-            "key", (F.octet_length("shingles") / 8).cast("int").alias("size"), sketched_anew(turn).alias("sketch")), "fresh_sketches")
+        sketches = stored(texts.join(parted, "key", "left_semi")
+                          .select("key", sketched_anew(turn).alias("s")).select("key", "s.size", "s.sketch"),
+                          "fresh_sketches")
         members = _groups(sketches)
         mixed = (members.join(classes, "key").groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most"))
                  .where("least != most").select("bucket"))

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -223,6 +224,15 @@ def test_toxicity_learns_from_labels_that_are_half_toxic(spark):
     assert [found[i].score >= 0.5 for i in range(20)] == [False, True] * 10
 
 
+def test_texts_go_to_groups_in_less_room_than_their_shingles():
+    words = "the of and harbour winter letter über quiet river opened under seven lamps before morning came".split()
+    texts = [" ".join(random.Random(i).choices(words, k=400)) for i in range(5)] + ["One", "a\ud800b c"]
+    held = near_duplicates.packed(pd.Series(texts))
+    for text, raw in zip(texts, held, strict=True):
+        assert near_duplicates.packed_shingles(raw).tolist() == shingles.shingles(text).tolist()
+    assert sum(map(len, held)) < sum(shingles.shingles(t).nbytes for t in texts) / 2
+
+
 def test_fingerprints_estimate_shared_shingles(spark):
     texts = [*[prose(i, 200) for i in range(30)], prose(3, 200), *ODD]
     rows = by_id(fingerprints.edited_copies(frame(spark, texts)))
