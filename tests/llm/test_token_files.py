@@ -47,6 +47,19 @@ def test_pieces_encode_like_whole_texts(definition):
         assert np.frombuffer(ids, np.uint32).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2], text
 
 
+def test_words_are_encoded_once_whatever_follows_them(definition):
+    from tokenizers import Tokenizer
+    words = ["stone", "\u00e9t\u00e9", "Weather"]
+    tails = ["", ".", "'s", "\u2019s", "\u2014and", "2nd", ".\nNext"]
+    odd = ["ab\u044f", "e\u0301t", "x\u00b2", "na\u00efve\u01c5\u0250", "\u4e2d\u6587", "_a", "a\x00b"]  # not cut into words and tails
+    pieces = [w + t for w in words for t in tails] + odd
+    encoder, tokenizer = token_files.Encoder(definition, 2), Tokenizer.from_str(definition)
+    texts = [" ".join(pieces), " ".join(reversed(pieces)), *pieces]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, np.uint32).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2], text
+    assert set(words) <= set(encoder.words) and len(encoder.words) <= len(words) + len(odd)
+
+
 def test_documents_read_back_in_order_of_their_ids(spark, definition):
     from tokenizers import Tokenizer
     rng = random.Random(1)
